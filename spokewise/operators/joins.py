@@ -1,0 +1,18 @@
+"""Joins against lookup tables whose size is not known in advance."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast if it has few rows, counting them unless given.
+
+    A larger one is joined by shuffle, where adaptive execution splits the busy keys.
+    """
+    if rows is None:
+        rows = lookup.count()
+    return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup

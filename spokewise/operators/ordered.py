@@ -1,0 +1,80 @@
+"""Running aggregates over ordered groups of any size.
+
+A window function sorts each group in a single task, which one very busy bike or date would
+overwhelm. Here the groups are counted first. Ordinary ones get the plain window. A crowded one
+is cut into consecutive slices; each slice is summarised, the summaries of the earlier slices
+are put in front of it as one extra row, and the same window then runs per slice.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spokewise.operators.joins import broadcast_if_small
+from spokewise.sources.scratch import materialize
+
+SLICE_ROWS_SETTING = "spark.spokewise.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+MAX_SLICES = 20_000
+
+# An aggregate function that can be applied again to its own results, and the value it folds.
+Fold = tuple[Callable[[str], Column], Column]
+
+
+class OrderedGroups:
+    """The groups that ``keys`` form in ``rows``, and in anything of similar size made of them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        crowded = rows.groupBy(*self.keys).count().where(F.col("count") > slice_rows)
+        self._crowded = None
+        if not crowded.isEmpty():
+            crowded = materialize(crowded)
+            groups, size = crowded.agg(F.count("*"), F.sum("count")).first()
+            self._crowded = broadcast_if_small(crowded.drop("count"), groups)
+            self._slices = min(math.ceil(size / slice_rows), MAX_SLICES)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by the keys right away if no group is crowded.
+
+        Later aggregations and windows within the groups then share this one shuffle.
+        """
+        return rows.repartition(*self.keys) if self._crowded is None else rows
+
+    def fold_earlier(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
+        """Add, for each fold, its result over the group's earlier rows; null in the first row."""
+        keys = self.keys
+        rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
+
+        def folded(within: list[str], by: Sequence[str | Column]) -> dict[str, Column]:
+            window = Window.partitionBy(*within).orderBy(*by)
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
+
+        if self._crowded is None:
+            return rows.withColumns(folded(keys, order))
+
+        # Range boundaries come from a sample, so the slice numbers are pinned before reuse.
+        sliced = materialize(
+            rows.join(self._crowded, keys, "left_semi")
+            .repartitionByRange(self._slices, *keys, *order)
+            .withColumn("_slice", F.spark_partition_id())
+        )
+        carried = (
+            sliced.groupBy(*keys, "_slice")
+            .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+            .withColumns({**folded(keys, ["_slice"]), "_carried": F.lit(True)})
+        )
+        return (
+            rows.join(self._crowded, keys, "left_anti")
+            .unionByName(sliced, allowMissingColumns=True)
+            .unionByName(carried, allowMissingColumns=True)
+            .withColumns(folded([*keys, "_slice"], [F.asc_nulls_last("_carried"), *order]))
+            .where(F.col("_carried").isNull())
+            .select(*rows.columns)
+        )

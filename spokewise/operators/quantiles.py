@@ -1,0 +1,49 @@
+"""Exact quantiles of groups too large for one task.
+
+Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory.
+Here equal values are counted first, and the wanted ranks are found by a running sum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokewise.operators.ordered import OrderedGroups
+from spokewise.sources.scratch import materialize
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], value: Column, *more: Column) -> DataFrame:
+    """How often (``rows``) each ``value`` occurs per group, null included, computed once.
+
+    ``more`` adds further aggregates, so that callers need no second pass over the input.
+    """
+    counted = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("rows"), *more)
+    return materialize(counted)
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], **quantiles: float) -> DataFrame:
+    """One row per group of ``value_counts`` that has a non-null value.
+
+    Quantile p of n values is interpolated linearly at position p * (n - 1), counted from 0.
+    """
+    counts = counts.where(F.col("value").isNotNull()).select(*keys, "value", "rows")
+    sizes = counts.groupBy(*keys).agg(F.sum("rows").alias("size"))
+    ranked = OrderedGroups(counts, keys).fold_earlier(
+        counts, ["value"], below=(F.sum, F.col("rows"))
+    )
+    value, last_rank = F.col("value"), F.coalesce("below", F.lit(0)) + F.col("rows") - 1
+
+    def interpolated(quantile: float) -> Column:
+        position = (F.col("size") - 1) * quantile
+        lower = F.min(F.when(last_rank >= F.floor(position), value))
+        upper = F.min(F.when(last_rank >= position, value))
+        return lower + (upper - lower) * F.min(position - F.floor(position))
+
+    return (
+        ranked.join(sizes, list(keys))
+        .groupBy(*keys)
+        .agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
+    )

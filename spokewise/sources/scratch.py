@@ -1,0 +1,41 @@
+"""Intermediate results that survive the loss of an executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokewise.sources.files import join_path
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as the cluster names it.
+
+    Only a local session may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
+            folder = tempfile.mkdtemp(prefix="spokewise-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """The folder that the caller chose, or else a new one within the shared folder."""
+    if chosen is not None:
+        return str(chosen)
+    return join_path(shared_folder(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keep them in the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
