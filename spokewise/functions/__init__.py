@@ -10,3 +10,13 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(**columns: ColumnOrName) -> list[Column]:
+    """Columns under new names, in the order given, for ``select``, ``agg`` and ``struct``."""
+    return [as_column(value).alias(name) for name, value in columns.items()]
+
+
+def each_of(*records: dict[str, ColumnOrName]) -> Column:
+    """Generator: turn every input row into these rows, so that one scan serves them all."""
+    return F.inline(F.array(*(F.struct(*named(**record)) for record in records)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
-WINTER, SPRING, SUMMER, AUTUMN = 1, 2, 3, 4
+SEASON_NAMES = ("winter", "spring", "summer", "autumn")
 MORNING, AFTERNOON, EVENING, NIGHT = 1, 2, 3, 4
 
 
@@ -25,6 +25,10 @@ def midnight_of(time: ColumnOrName) -> Column:
     return date_of(time).cast("timestamp_ntz")
 
 
+def month_start(time: ColumnOrName) -> Column:
+    return F.trunc(date_of(time), "month")
+
+
 def hour_start(time: ColumnOrName) -> Column:
     return midnight_of(time) + F.make_dt_interval(hours=F.hour(time))
 
@@ -34,6 +38,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(19,6)").cast("double")
 
 
+def epoch_second(time: ColumnOrName) -> Column:
+    """Whole seconds since the beginning of year 1."""
+    return (as_column(time) - F.lit("0001-01-01").cast("timestamp_ntz")).cast("long")
+
+
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The number of complete 24-hour periods, which is not the number of midnights."""
     return F.floor((as_column(end) - as_column(start)).cast("long") / SECONDS_PER_DAY)
@@ -75,7 +84,7 @@ def is_weekend(time: ColumnOrName) -> Column:
 
 def time_text(time: ColumnOrName) -> Column:
     """'YYYY-MM-DD HH:MM:SS', fractions cut off."""
-    return F.substring(as_column(time).cast("string"), 1, 19)
+    return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
 def month_key(time: ColumnOrName) -> Column:

@@ -77,7 +77,7 @@ def time_period_label(time: ColumnOrName) -> Column:
 
 
 def age_years(birthyear: ColumnOrName, report_year: int) -> Column:
-    return report_year - as_column(birthyear)
+    return F.try_subtract(F.lit(report_year), birthyear)
 
 
 def age_group_label(age: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, as_column
@@ -32,6 +32,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def share_of_total(part: ColumnOrName, *within: ColumnOrName) -> Column:
+    """``part`` in percent of its sum over a summary's few rows, or over each group of them."""
+    return percent(part, F.sum(part).over(Window.partitionBy(*within)))
+
+
 def margin(profit: ColumnOrName, revenue: ColumnOrName) -> Column:
     """Profit in percent of revenue; 0 unless there is revenue."""
     revenue = as_column(revenue)

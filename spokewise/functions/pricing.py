@@ -25,7 +25,16 @@ def is_subscriber(usertype: ColumnOrName = "usertype") -> Column:
 
 def payer(usertype: ColumnOrName = "usertype") -> Column:
     """Whose fare applies: only a recorded customer pays the customer fare."""
-    return F.when(is_customer(usertype), CUSTOMER).otherwise(SUBSCRIBER)
+    return payer_name(is_customer(usertype))
+
+
+def pays_as_customer(usertype: ColumnOrName = "usertype") -> Column:
+    """The payer as a flag that is never null, which is cheaper to group by than its name."""
+    return as_column(usertype).eqNullSafe("Customer")
+
+
+def payer_name(customer: ColumnOrName = "customer") -> Column:
+    return F.when(as_column(customer), CUSTOMER).otherwise(SUBSCRIBER)
 
 
 def tariff_era(tariff: Tariff) -> Column:
@@ -42,6 +51,11 @@ def base_fee(tariff: Tariff) -> Column:
     return _by_fare(tariff, lambda fare: float(fare.base))
 
 
+def customer_base_fee(tariff: Tariff) -> Column:
+    """The fixed price that a customer would pay for the trip, whoever rode it."""
+    return _by_era(tariff, lambda era: float(era.customer.base))
+
+
 def overtime_fee(tariff: Tariff) -> Column:
     """What a trip's length adds, before the season factor; null without a finite duration."""
     minutes = finite("tripduration") / 60
@@ -61,7 +75,9 @@ def trip_price(tariff: Tariff) -> Column:
 
 
 def started_blocks(minutes_over: Column, block_minutes: float = Fare.block_minutes) -> Column:
-    return F.ceil(minutes_over / block_minutes)
+    """How many blocks have begun; ``ceil`` alone would stop at the largest bigint."""
+    blocks = minutes_over / block_minutes
+    return F.greatest(F.ceil(blocks), blocks)
 
 
 def _by_era(tariff: Tariff, value: Callable[[TariffEra], object]) -> Column:

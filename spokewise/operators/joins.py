@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
+from spokewise.session import BROADCAST_ROWS
 
 
-def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a lookup table for broadcast if it has few rows, counting them unless given.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether every executor can hold a copy. This counts the rows, so pin costly ones first."""
+    return lookup.count() <= BROADCAST_ROWS.of(lookup.sparkSession)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it has few rows.
 
     A larger one is joined by shuffle, where adaptive execution splits the busy keys.
     """
-    if rows is None:
-        rows = lookup.count()
-    return F.broadcast(lookup) if rows <= BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup

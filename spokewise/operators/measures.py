@@ -1,0 +1,36 @@
+"""Figures that can be aggregated in stages."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+
+from spokewise.functions import ColumnOrName
+
+Aggregate = Callable[[ColumnOrName], Column]
+
+
+class Measures:
+    """Named figures, each an aggregate function and the value that one input row contributes.
+
+    The function has to give the same result when it is applied again to its own results, as
+    ``sum``, ``min``, ``max`` and ``bit_or`` do. Totals of fine groups, of earlier loads or of
+    single stream batches can then be merged without going back to the rows.
+    """
+
+    def __init__(self, **figures: tuple[Aggregate, Column]):
+        self.figures = figures
+
+    def __or__(self, other: Measures) -> Measures:
+        return Measures(**(self.figures | other.figures))
+
+    def total(self, rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        """The figures of each group of input rows."""
+        totals = [add(value).alias(name) for name, (add, value) in self.figures.items()]
+        return rows.groupBy(*keys).agg(*totals)
+
+    def merge(self, totals: DataFrame, *keys: ColumnOrName, **more: Column) -> DataFrame:
+        """The figures of each group of earlier totals, and any further aggregates."""
+        merged = {name: add(name) for name, (add, _) in self.figures.items()} | more
+        return totals.groupBy(*keys).agg(*(value.alias(name) for name, value in merged.items()))

@@ -1,80 +1,101 @@
 """Running aggregates over ordered groups of any size.
 
-A window function sorts each group in a single task, which one very busy bike or date would
-overwhelm. Here the groups are counted first. Ordinary ones get the plain window. A crowded one
-is cut into consecutive slices; each slice is summarised, the summaries of the earlier slices
-are put in front of it as one extra row, and the same window then runs per slice.
+A window function sorts each group in a single task, which one very busy bike would overwhelm.
+Here ordinary groups get the plain window. A crowded one is cut into consecutive slices; each
+slice is summarised, the summaries of the earlier slices are put in front of it as one extra
+row, and the same window then runs per slice.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import broadcast_if_small
+from spokewise.functions import ColumnOrName, named
+from spokewise.operators.measures import Measures
+from spokewise.session import SLICE_ROWS
 from spokewise.sources.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.spokewise.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
+# Any group behind this many larger ones holds less than an ordinary task's share of the rows.
+MAX_CROWDED_GROUPS = 2_000
+# How many rows of a barely crowded group the size estimate gets to see.
+PROBE_ROWS = 200
 
-# An aggregate function that can be applied again to its own results, and the value it folds.
-Fold = tuple[Callable[[str], Column], Column]
+
+def in_slices(rows: DataFrame, size: float, *order: ColumnOrName) -> DataFrame:
+    """Cut about ``size`` rows into consecutive ranges, numbered in the column ``slice``.
+
+    Spark picks the boundaries anew whenever it computes the result, so read it only once.
+    """
+    slices = min(math.ceil(size / SLICE_ROWS.of(rows.sparkSession)), MAX_SLICES)
+    return rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
 
 
 class OrderedGroups:
-    """The groups that ``keys`` form in ``rows``, and in anything of similar size made of them."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        crowded = rows.groupBy(*self.keys).count().where(F.col("count") > slice_rows)
-        self._crowded = None
-        if not crowded.isEmpty():
-            crowded = materialize(crowded)
-            groups, size = crowded.agg(F.count("*"), F.sum("count")).first()
-            self._crowded = broadcast_if_small(crowded.drop("count"), groups)
-            self._slices = min(math.ceil(size / slice_rows), MAX_SLICES)
+    """The groups that a non-null ``key`` forms in ``rows``, or in anything made of them.
+
+    Group sizes are estimated once. The estimate only decides how a group is sorted: every row
+    is processed, and the results are the same either way.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        slice_rows = SLICE_ROWS.of(rows.sparkSession)
+        share = min(1.0, PROBE_ROWS / slice_rows)
+        sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
+        largest = sizes.where(F.col("count") > slice_rows * share).orderBy(F.desc("count"))
+        self.key = key
+        self.crowded = {value: seen / share for value, seen in largest.take(MAX_CROWDED_GROUPS)}
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the keys right away if no group is crowded.
+        """Shuffle by the key right away if no group is crowded.
 
         Later aggregations and windows within the groups then share this one shuffle.
         """
-        return rows.repartition(*self.keys) if self._crowded is None else rows
-
-    def fold_earlier(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
-        """Add, for each fold, its result over the group's earlier rows; null in the first row."""
-        keys = self.keys
-        rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
-
-        def folded(within: list[str], by: Sequence[str | Column]) -> dict[str, Column]:
+        return rows if self.crowded else rows.repartition(self.key)
+
+    def with_previous(self, rows: DataFrame, order: Sequence[str], **columns: str) -> DataFrame:
+        """Add columns of the row before, in ascending ``order`` with nulls last, under new names."""
+        by = [F.asc_nulls_last(name) for name in order]
+        if not self.crowded:
+            window = Window.partitionBy(self.key).orderBy(*by)
+            return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
+
+        # The row before is the greatest of the earlier ones, and a maximum can be carried along.
+        rank = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
+        row = F.struct(F.struct(*rank).alias("rank"), *named(**columns))
+        folded = self.fold_earlier(rows, by, Measures(previous=(F.max, row)))
+        return folded.select(*rows.columns, *(f"previous.{name}" for name in columns))
+
+    def fold_earlier(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], measures: Measures
+    ) -> DataFrame:
+        """Add each measure over the group's earlier rows; it is null in the group's first row."""
+        key, figures = self.key, measures.figures
+        rows = rows.withColumns({name: value for name, (_, value) in figures.items()})
+
+        def folded(within: list[str], by: Sequence[ColumnOrName]) -> dict[str, Column]:
             window = Window.partitionBy(*within).orderBy(*by)
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
+            return {name: add(name).over(earlier) for name, (add, _) in figures.items()}
 
-        if self._crowded is None:
-            return rows.withColumns(folded(keys, order))
+        if not self.crowded:
+            return rows.withColumns(folded([key], order))
 
-        # Range boundaries come from a sample, so the slice numbers are pinned before reuse.
-        sliced = materialize(
-            rows.join(self._crowded, keys, "left_semi")
-            .repartitionByRange(self._slices, *keys, *order)
-            .withColumn("_slice", F.spark_partition_id())
-        )
-        carried = (
-            sliced.groupBy(*keys, "_slice")
-            .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-            .withColumns({**folded(keys, ["_slice"]), "_carried": F.lit(True)})
+        is_crowded = F.col(key).isin(list(self.crowded))
+        size = sum(self.crowded.values())
+        sliced = materialize(in_slices(rows.where(is_crowded), size, key, *order))
+        carried = measures.merge(sliced, key, "slice").withColumns(
+            {**folded([key], ["slice"]), "carried": F.lit(True)}
         )
         return (
-            rows.join(self._crowded, keys, "left_anti")
+            rows.where(~is_crowded)
             .unionByName(sliced, allowMissingColumns=True)
             .unionByName(carried, allowMissingColumns=True)
-            .withColumns(folded([*keys, "_slice"], [F.asc_nulls_last("_carried"), *order]))
-            .where(F.col("_carried").isNull())
+            .withColumns(folded([key, "slice"], [F.asc_nulls_last("carried"), *order]))
+            .where(F.col("carried").isNull())
             .select(*rows.columns)
         )

@@ -1,21 +1,31 @@
 """Exact quantiles of groups too large for one task.
 
-Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory.
-Here equal values are counted first, and the wanted ranks are found by a running sum.
+Spark's ``percentile`` holds every distinct value of a group in one task's memory. A quantile
+depends on just two neighbouring values, though, and on how many lie below them. So for large
+groups the narrow range that holds these two is located first, and all other values are moved
+onto its edges. That leaves the quantile as it was and ``percentile`` with few distinct values.
+
+Quantile p of n values is interpolated linearly at position p * (n - 1), counted from 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.ordered import OrderedGroups
+from spokewise.functions import ColumnOrName
+from spokewise.functions.numbers import clamped
+from spokewise.operators.joins import broadcast_if_small
+from spokewise.operators.ordered import in_slices
+from spokewise.session import SLICE_ROWS
 from spokewise.sources.scratch import materialize
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column, *more: Column) -> DataFrame:
+def value_counts(
+    rows: DataFrame, keys: Sequence[ColumnOrName], value: Column, *more: Column
+) -> DataFrame:
     """How often (``rows``) each ``value`` occurs per group, null included, computed once.
 
     ``more`` adds further aggregates, so that callers need no second pass over the input.
@@ -24,26 +34,70 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column, *more: Col
     return materialize(counted)
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], **quantiles: float) -> DataFrame:
-    """One row per group of ``value_counts`` that has a non-null value.
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], *more: Column
+) -> DataFrame:
+    """One row per group, with the named quantiles of its non-null values and ``more`` aggregates.
+
+    ``counts`` has non-null keys, a ``value`` and the number of ``rows`` that it stands for. It
+    is read several times, so it should be pinned, as that of ``value_counts`` is.
+    """
+    sizes = counts.groupBy(*keys).count()
+    largest, size = sizes.agg(F.max("count"), F.sum("count")).first()
+    values = dict.fromkeys(quantiles, F.col("value"))
+    if size and largest > SLICE_ROWS.of(counts.sparkSession):
+        ranges = materialize(_enclosing_ranges(counts, keys, quantiles, size))
+        counts = counts.join(broadcast_if_small(ranges), list(keys), "left")
+        values = {
+            name: clamped(F.col("value"), F.col(f"{name}_low"), F.col(f"{name}_high"))
+            for name in quantiles
+        }
+    exact = [F.percentile(values[name], p, F.col("rows")).alias(name) for name, p in quantiles.items()]
+    return counts.groupBy(*keys).agg(*more, *exact)
+
+
+def count_quantiles(
+    rows: DataFrame, keys: Sequence[str], **quantiles: Sequence[float]
+) -> DataFrame:
+    """Per group, an array of exact quantiles for each named column of trip or station counts.
 
-    Quantile p of n values is interpolated linearly at position p * (n - 1), counted from 0.
+    Different counts that add up to at most n trips number at most the square root of 2n, which
+    is a few million for trillions of trips. No group therefore needs to be narrowed first.
     """
-    counts = counts.where(F.col("value").isNotNull()).select(*keys, "value", "rows")
-    sizes = counts.groupBy(*keys).agg(F.sum("rows").alias("size"))
-    ranked = OrderedGroups(counts, keys).fold_earlier(
-        counts, ["value"], below=(F.sum, F.col("rows"))
+    histogram = rows.groupBy(*keys, *quantiles).agg(F.count("*").alias("rows"))
+    return histogram.groupBy(*keys).agg(
+        *(
+            F.percentile(name, list(wanted), F.col("rows")).alias(f"{name}_quantiles")
+            for name, wanted in quantiles.items()
+        )
     )
-    value, last_rank = F.col("value"), F.coalesce("below", F.lit(0)) + F.col("rows") - 1
-
-    def interpolated(quantile: float) -> Column:
-        position = (F.col("size") - 1) * quantile
-        lower = F.min(F.when(last_rank >= F.floor(position), value))
-        upper = F.min(F.when(last_rank >= position, value))
-        return lower + (upper - lower) * F.min(position - F.floor(position))
-
-    return (
-        ranked.join(sizes, list(keys))
-        .groupBy(*keys)
-        .agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
+
+
+def _enclosing_ranges(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], size: int
+) -> DataFrame:
+    """For each group and quantile, the edges of the one or two slices that decide it."""
+    values = counts.where(F.col("value").isNotNull()).select(*keys, "value", "rows")
+    distinct = values.groupBy(*keys, "value").agg(F.sum("rows").alias("rows"))
+    slices = (
+        in_slices(distinct, size, *keys, "value")
+        .groupBy(*keys, "slice")
+        .agg(F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    group = Window.partitionBy(*keys)
+    slices = slices.withColumns(
+        {
+            "last_position": F.sum("rows").over(group.orderBy("slice")) - 1,
+            "end": F.sum("rows").over(group) - 1,
+        }
     )
+
+    def edge(name: str, position: Column) -> Column:
+        return F.min(F.when(F.col("last_position") >= position, F.col(name)))
+
+    edges = []
+    for name, quantile in quantiles.items():
+        position = F.col("end") * quantile
+        edges.append(edge("low", F.floor(position)).alias(f"{name}_low"))
+        edges.append(edge("high", F.ceil(position)).alias(f"{name}_high"))
+    return slices.groupBy(*keys).agg(*edges)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 DAYS_PER_YEAR = 365.25
 DAYS_PER_BILLING_MONTH = 30
 REPORT_YEAR = 2025
+FEED_YEARS = ("2023", "2024", "2025")
 
 
 @dataclass(frozen=True)
@@ -117,6 +118,10 @@ class FleetPolicy:
     storage_per_month: float = 3.0
     marketing_share: float = 0.10
 
+    @property
+    def labels(self) -> list[str]:
+        return [category.label for category in self.categories]
+
     @property
     def load_quantiles(self) -> list[float]:
         """The quantiles that separate the categories, from the busiest down."""
@@ -143,3 +148,31 @@ class ScenarioGrid:
     maintenance_costs: tuple[float, ...] = (0.10, 0.15, 0.20)
     lifespan_years: float = 2.0
     yearly_fixed_costs: float = 96.0
+
+
+@dataclass(frozen=True)
+class AnomalyRules:
+    """A date is unusual if its demand is ``factor`` times above or below that of its peers.
+
+    Its peers are the same weekday in the ``weeks_around`` weeks before and after it.
+    """
+
+    factor: float = 2.0
+    weeks_around: int = 4
+    min_peers: int = 4
+    min_baseline: float = 1.0
+
+
+@dataclass(frozen=True)
+class PricingAssumptions:
+    """What is believed about customers' response to price before the trips are looked at.
+
+    The spreads are standard deviations: of that belief, and of one time slot around the others.
+    ``step`` is how far a multiplier moves in a slot that gains twice as much as the average one.
+    """
+
+    elasticity: float = -0.4
+    elasticity_spread: float = 0.3
+    slot_spread: float = 0.1
+    cost_per_trip: float = FlatCostPolicy.maintenance_per_trip
+    step: float = 0.1

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,7 @@ class CommitLog:
         """A name that no earlier attempt has used."""
         return f"data-{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, entry: dict[str, Any], live_folders: set[str]) -> None:
+    def commit(self, entry: dict[str, Any], live_folders: Iterable[str] = ()) -> None:
         """Make ``entry`` current; fails if another writer has committed in the meantime."""
         entry = {**entry, "live_folders": sorted(live_folders)}
         text = json.dumps(entry, ensure_ascii=False, indent=1)

@@ -22,6 +22,10 @@ class Folder:
     def child(self, *names: str) -> str:
         return join_path(self.path, *names)
 
+    def address(self) -> str:
+        """Its absolute path with the scheme of its storage."""
+        return self._fs.makeQualified(self._locate("")).toString()
+
     def depth(self) -> int:
         """How many folder names its absolute path has."""
         return self._fs.makeQualified(self._locate("")).depth()

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from spokewise.functions import ColumnOrName
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import Folder
-from spokewise.sources.tables import InputError
+from spokewise.sources.tables import InputError, few_rows, local_rows
 
+SUMMARY_ROWS = 100_000
 # Plain CSV as other tools expect it: doubled quotes, untrimmed values and full-precision times.
 CSV_OPTIONS = {
     "header": True,
@@ -22,8 +22,11 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# With a null marker that no value equals, an empty field is read as null and "" as empty text.
+_CSV_READ_OPTIONS = {"multiLine": True, "nullValue": "\x00null\x00"}
 
 
 class Outputs:
@@ -48,9 +51,11 @@ class Outputs:
         rows.write.options(**CSV_OPTIONS).csv(self.path(name))
         self._register(name, "csv", rows)
 
-    def write_summary(self, name: str, rows: DataFrame) -> None:
-        """Write a table of a few rows, such as one per month, as a single CSV file in order."""
-        self.write_csv(name, rows.coalesce(1))
+    def write_summary(self, name: str, rows: DataFrame, *order: ColumnOrName) -> list[Row]:
+        """Write a few rows, such as one per month, as one CSV file, and return them for reports."""
+        found = few_rows(rows.orderBy(*order) if order else rows, SUMMARY_ROWS, f"rows in {name}")
+        self.write_csv(name, local_rows(self.spark, found, rows.schema).coalesce(1))
+        return found
 
     def write_parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
@@ -65,7 +70,7 @@ class Outputs:
         schema = StructType.fromJson(dataset["schema"])
         reader = self.spark.read.schema(schema).format(dataset["format"])
         if dataset["format"] == "csv":
-            return reader.options(multiLine=True, **CSV_OPTIONS).load(self.path(name))
+            return reader.options(**CSV_OPTIONS, **_CSV_READ_OPTIONS).load(self.path(name))
         return reader.load(self.path(name)).select(*schema.names)
 
     def read_text(self, name: str) -> str:
@@ -99,10 +104,3 @@ def current_outputs(spark: SparkSession, output_dir: str) -> Outputs:
     if outputs is None:
         raise InputError(f"no run has finished in {output_dir}")
     return outputs
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

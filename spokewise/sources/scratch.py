@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.sources.files import join_path
+from spokewise.sources.files import Folder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,13 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-            folder = tempfile.mkdtemp(prefix="spokewise-")
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (current or "").startswith(join_path(Folder(spark, configured).address(), "")):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spokewise-"))
     return context.getCheckpointDir()
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokewise.functions import ColumnOrName
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import join_path
+from spokewise.sources.tables import few_rows, local_rows
 
+MAX_PARTITIONS = 100_000
 _PARTITION = "part"
 
 
@@ -50,10 +53,16 @@ class StoredTable:
             for label in (self.partitions if partitions is None else partitions)
             for folder in self.partitions.get(label, ())
         ]
+        if not paths:
+            return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+        """The existing partitions into which some of the rows would fall."""
+        if not self.partitions:
+            return set()
+        labels = few_rows(rows.select(self.partition).distinct(), MAX_PARTITIONS, "partitions")
+        return {label for (label,) in labels if label in self.partitions}
 
     def commit(self, rows: DataFrame, replace: Iterable[str] = (), **progress: Any) -> None:
         """Drop the partitions ``replace``, add the rows and note the progress, all at once."""
@@ -96,3 +105,9 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def hash_bucket(key: str, buckets: int) -> Column:
     """A partition label for tables whose keys have no useful order."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def text_label(text: ColumnOrName) -> Column:
+    """A partition label for any text: a readable form of its end, made unique by a digest."""
+    readable = F.regexp_replace(F.right(text, F.lit(40)), "[^A-Za-z0-9]+", "-")
+    return F.concat_ws("-", readable, F.substring(F.sha1(text), 1, 16))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from spokewise.sources.files import Folder
 from spokewise.sources.schemas import TABLES
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+CSV_INPUT_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 _SUFFIXES = (".parquet", *CSV_SUFFIXES, "")
 
 
@@ -21,10 +22,12 @@ class InputError(ValueError):
     """An input is missing, or lacks a column that the job needs."""
 
 
-def find_table(spark: SparkSession, data_dir: str, table: str) -> str | None:
+def find_table(
+    spark: SparkSession, data_dir: str, table: str, suffixes: Sequence[str] = _SUFFIXES
+) -> str | None:
     """The path of ``<table>.parquet``, ``<table>.csv`` or ``<table>`` in the data folder."""
     folder = Folder(spark, data_dir)
-    found = (table + suffix for suffix in _SUFFIXES if folder.exists(table + suffix))
+    found = (table + suffix for suffix in suffixes if folder.exists(table + suffix))
     return next(map(folder.child, found), None)
 
 
@@ -55,8 +58,7 @@ def read_path(spark: SparkSession, path: str, table: str, needed: Iterable[str]
     """
     path = str(path).rstrip("/")
     if path.endswith(CSV_SUFFIXES):
-        options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-        rows = spark.read.options(**options).csv(path)
+        rows = spark.read.options(**CSV_INPUT_OPTIONS).csv(path)
     else:
         rows = spark.read.parquet(path)
     require_columns(rows.columns, needed, path)
@@ -76,13 +78,23 @@ def require_columns(present: Iterable[str], needed: Iterable[str], where: str) -
         raise InputError(f"{where} lacks the column(s) {', '.join(missing)}")
 
 
-def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def local_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few constant rows as a DataFrame whose size the optimizer knows."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def few_rows(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch a list that has to be short, such as file names, and refuse if it is not."""
+    found = rows.take(limit + 1)
+    if len(found) > limit:
+        raise InputError(f"expected at most {limit:,} {what}")
+    return found
+
+
 def _as_declared(name: str, found: str, declared: str) -> Column:
     value = F.col(name)
     if found != "string":
