@@ -65,5 +65,8 @@ def one_if(condition: Column) -> Column:
 
 
 def nth(values: Sequence, position: ColumnOrName) -> Column:
-    """The element of a short constant list at ``position``, counted from 1."""
-    return F.element_at(F.lit(list(values)), as_column(position))
+    """The element of a short constant list at ``position``, counted from 1; null for null.
+
+    Plain ``element_at`` takes its result for never null here, and would give the last element.
+    """
+    return F.try_element_at(F.lit(list(values)), as_column(position))

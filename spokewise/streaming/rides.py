@@ -60,7 +60,7 @@ def stream_unique_rides(
         rides,
         output_folder(spark, output_dir, "unique-rides"),
         pace,
-        summarise=lambda batch: greatest_per_key(batch, RIDE_KEY).drop("copies"),
+        summarise=lambda batch: greatest_per_key(batch, RIDE_KEY, ["source_file"]).drop("copies"),
         merge=unseen,
         partition=calendar.month_key("started_at"),
     )
