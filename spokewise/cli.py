@@ -14,12 +14,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from spokewise import catalog
+from spokewise.errors import InputError
 from spokewise.plans import workflow
 from spokewise.session import build_session
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import join_path
 from spokewise.sources.outputs import find_outputs, publishing
-from spokewise.sources.tables import InputError
 
 log = logging.getLogger("spokewise")
 

@@ -35,7 +35,7 @@ def hour_start(time: ColumnOrName) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start`` in seconds, fractions kept."""
-    return (as_column(end) - as_column(start)).cast("decimal(19,6)").cast("double")
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
 def epoch_second(time: ColumnOrName) -> Column:
@@ -43,6 +43,10 @@ def epoch_second(time: ColumnOrName) -> Column:
     return (as_column(time) - F.lit("0001-01-01").cast("timestamp_ntz")).cast("long")
 
 
+def is_midnight(time: ColumnOrName) -> Column:
+    return as_column(time) == midnight_of(time)
+
+
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The number of complete 24-hour periods, which is not the number of midnights."""
     return F.floor((as_column(end) - as_column(start)).cast("long") / SECONDS_PER_DAY)

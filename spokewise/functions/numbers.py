@@ -70,3 +70,9 @@ def nth(values: Sequence, position: ColumnOrName) -> Column:
     Plain ``element_at`` takes its result for never null here, and would give the last element.
     """
     return F.try_element_at(F.lit(list(values)), as_column(position))
+
+
+def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """The inner product of two arrays of doubles."""
+    products = F.zip_with(a, b, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)

@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -14,17 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import calendar, named
-from spokewise.functions.numbers import total
+from spokewise.functions.numbers import dot, total
 from spokewise.operators import bikes
-from spokewise.operators.moments import moments
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.moments import moments
 from spokewise.session import side_by_side
-from spokewise.sources.scratch import materialize
 
 BIKE_FEATURES = ("total_trips", "avg_duration", "unique_stations", "subscriber_ratio")
 HOUR_SHARES = tuple(f"h{hour:02d}" for hour in range(24))
 MIN_DEPARTURES = 10
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 _STARTS = ("k-means||", "k-means||", "random", "random")
+_MAX_STARTS = 40
 _POINTS_PER_TASK = 200_000
 
 
@@ -57,7 +57,9 @@ def station_rhythms(trips: DataFrame, clusters: int = 3, seed: int = 0) -> Clust
     by_hour = F.array(*(total(F.when(F.col("hour") == hour, F.col("count"))) for hour in range(24)))
     stations = hours.groupBy("station_id").agg(*named(departures=F.sum("count"), by_hour=by_hour))
     peak_hour = (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int")
-    shares = {name: F.col("by_hour")[hour] / F.col("departures") for hour, name in enumerate(HOUR_SHARES)}
+    shares = {
+        name: F.col("by_hour")[hour] / F.col("departures") for hour, name in enumerate(HOUR_SHARES)
+    }
     profiles = materialize(
         stations.where(F.col("departures") >= MIN_DEPARTURES).select(
             "station_id", "departures", *named(peak_hour=peak_hour, **shares)
@@ -84,20 +86,28 @@ def k_means(
 
     means = (F.avg(name).alias(name) for name in features)
     centres = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("members"), *means))
-    squares = F.zip_with(point, "centre", lambda own, centre: (own - centre) * (own - centre))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    offset = F.zip_with(point, "centre", lambda own, centre: own - centre)
+    distance = F.sqrt(dot(offset, offset))
     # There is one centre for each of the few clusters.
-    members = assigned.join(F.broadcast(centres.select("cluster", point.alias("centre"))), "cluster")
+    positions = F.broadcast(centres.select("cluster", point.alias("centre")))
+    members = assigned.join(positions, "cluster")
     return Clustering(members.select(*rows.columns, "cluster", distance.alias("distance")), centres)
 
 
 def _best_model(points: DataFrame, clusters: int, needed: int, seed: int) -> KMeansModel:
-    """The tightest of several fits, among those that leave no more clusters empty than they must."""
-    settings = {"k": clusters, "weightCol": "weight", "predictionCol": "cluster", "maxIter": 100}
-    seeds = count(seed)
-    while True:
-        starts = [KMeans(initMode=mode, seed=next(seeds), tol=1e-3, **settings) for mode in _STARTS]
-        models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
-        complete = [model for model in models if sum(map(bool, model.summary.clusterSizes)) >= needed]
-        if complete:
+    """The tightest of several fits, among those that fill the ``needed`` number of clusters."""
+
+    def fit(start: int, mode: str) -> KMeansModel:
+        columns = {"weightCol": "weight", "predictionCol": "cluster"}
+        estimator = KMeans(k=clusters, initMode=mode, seed=start, maxIter=100, tol=1e-3, **columns)
+        return estimator.fit(points)
+
+    def is_complete(model: KMeansModel) -> bool:
+        return sum(size > 0 for size in model.summary.clusterSizes) >= needed
+
+    for first_start in range(seed, seed + _MAX_STARTS, len(_STARTS)):
+        fits = (partial(fit, start, mode) for start, mode in enumerate(_STARTS, first_start))
+        if complete := list(filter(is_complete, side_by_side(points.sparkSession, *fits))):
+            # Equal groupings can differ in the last digits of their cost, which must not decide.
             return min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means filled {needed} clusters")

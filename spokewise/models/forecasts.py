@@ -12,8 +12,8 @@ from spokewise.functions import calendar, each_of, named
 from spokewise.functions.numbers import nth, total
 from spokewise.models.indices import Factor, fit_indices
 from spokewise.operators import demand
-from spokewise.sources.scratch import materialize
-from spokewise.sources.tables import local_rows
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.small import local_rows
 
 FORECAST_YEAR = 2019
 # The weight of a year against the one after it.

@@ -7,22 +7,24 @@ whatever the number of trips, so Spark counts them and NumPy balances them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import MAXYEAR
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import named
-from spokewise.sources.tables import local_rows
+from spokewise.scaling.small import few_rows, local_rows
 
 FACTORS = ("year", "month", "weekday")
+_MAX_CELLS = MAXYEAR * 12 * 7
 _TOLERANCE = 1e-13
 _MAX_SWEEPS = 50_000
 
 
 @dataclass(frozen=True)
 class Factor:
-    """The ``levels`` of a factor in rising order, with the ``trips`` and fitted ``values`` of each."""
+    """The ``levels`` of a factor in rising order, with their ``trips`` and fitted ``values``."""
 
     levels: np.ndarray
     trips: np.ndarray
@@ -37,10 +39,10 @@ def fit_indices(days: DataFrame, memory: float = 1.0) -> dict[str, Factor]:
     """
     date = F.col("trip_date")
     cells = days.groupBy(*named(year=F.year(date), month=F.month(date), weekday=F.weekday(date)))
-    cells = np.array(sorted(cells.agg(F.count("*"), F.sum("trips")).collect()), dtype=np.int64)
-    if not len(cells):
+    counts = few_rows(cells.agg(F.count("*"), F.sum("trips")), _MAX_CELLS, "calendar cells")
+    if not counts:
         return {}
-    *keys, dates, trips = cells.T
+    *keys, dates, trips = np.array(sorted(counts), dtype=np.int64).T
     levels, codes = zip(*(np.unique(key, return_inverse=True) for key in keys), strict=True)
     weight = memory ** (keys[0].max() - keys[0])
     year, month, weekday = _balanced(codes, dates * weight, trips * weight)
@@ -58,18 +60,21 @@ def index_table(days: DataFrame) -> DataFrame:
         for name, factor in fit_indices(days).items()
         for level in zip(factor.levels, factor.trips, factor.values, strict=True)
     ]
-    return local_rows(days.sparkSession, rows, "factor string, level int, trips bigint, value double")
+    schema = "factor string, level int, trips bigint, value double"
+    return local_rows(days.sparkSession, rows, schema)
 
 
-def _balanced(codes: tuple[np.ndarray, ...], dates: np.ndarray, trips: np.ndarray) -> list[np.ndarray]:
+def _balanced(
+    codes: tuple[np.ndarray, ...], dates: np.ndarray, trips: np.ndarray
+) -> list[np.ndarray]:
     """Rescale one factor after the other until fitted and actual sums agree on every level."""
     actual = [np.bincount(code, trips) for code in codes]
     values, fitted = [np.ones(len(sums)) for sums in actual], dates.astype(float)
     for _ in range(_MAX_SWEEPS):
         mismatch = 0.0
         for code, sums, value in zip(codes, actual, values, strict=True):
-            ridden = sums > 0
-            ratio = np.divide(sums, np.bincount(code, fitted), out=np.zeros(len(sums)), where=ridden)
+            ridden, ratio = sums > 0, np.zeros(len(sums))
+            ratio[ridden] = sums[ridden] / np.bincount(code, fitted)[ridden]
             value *= ratio
             fitted *= ratio[code]
             mismatch = max(mismatch, np.abs(ratio[ridden] - 1).max())

@@ -17,9 +17,11 @@ from spokewise.functions import calendar, labels, named, pricing
 from spokewise.functions.numbers import clamped, nth, total
 from spokewise.operators.revenue import usable_plans
 from spokewise.policy import PricingAssumptions, Tariff
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.small import few_rows
 
 _SLOT = ("season", "weekday", "period", "current_multiplier")
+_SLOTS = len(labels.SEASONS) * len(labels.WEEKDAYS) * len(labels.TIME_PERIODS)
 # The hours of the morning, afternoon, evening and night.
 _PERIOD_HOURS = (7, 5, 5, 7)
 
@@ -80,7 +82,8 @@ def elasticities(
         *_SLOT,
         "customer_trips",
         "customer_revenue",
-        *named(elasticity=F.least(own, F.lit(0.0)), elasticity_error=F.sqrt(variance + pooled_variance)),
+        F.least(own, F.lit(0.0)).alias("elasticity"),
+        F.sqrt(variance + pooled_variance).alias("elasticity_error"),
     )
 
 
@@ -134,7 +137,7 @@ def _factor_range(fare_plans: DataFrame, tariff: Tariff) -> tuple[float, float]:
 
 def _rebalanced(slots: DataFrame, low: float, high: float, step: float) -> Column:
     """Move each multiplier with its slot's gain, and shift all so that their average is kept."""
-    found = slots.select("current_multiplier", "gain", "hours").collect()
+    found = few_rows(slots.select("current_multiplier", "gain", "hours"), _SLOTS, "time slots")
     current, gain, hours = np.array(sorted(found), dtype=float).reshape(-1, 3).T
     if not gain.any():
         return F.col("current_multiplier")

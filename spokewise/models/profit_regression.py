@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spokewise.operators import bikes, economics
-from spokewise.operators.moments import moments
 from spokewise.policy import FleetPolicy, Tariff
-from spokewise.sources.tables import local_rows
+from spokewise.scaling.moments import moments
+from spokewise.scaling.small import local_rows
 
 PREDICTORS = ("total_trips", "active_days", "avg_duration", "subscriber_ratio")
 # Predictors whose correlation matrix has an eigenvalue below this are taken to be collinear.

@@ -7,19 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import labels, named, pricing
-from spokewise.functions.numbers import total
+from spokewise.functions.numbers import round_half_even, total
 from spokewise.models.scorecard import (
     UNTRAINED,
     Scorecard,
     Trait,
-    banded,
+    by_magnitude,
     levels_of,
     one_of,
     rider_and_time,
 )
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
 
-_MINUTES = (1, 4, 6, 9, 13, 18, 25, 35, 50, 75, 150, 300)
 # Probabilities that agree to this many decimals count as tied in the area under the curve.
 _AUC_DECIMALS = 4
 
@@ -49,9 +48,10 @@ def predict(model: Scorecard, trips: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve and the accuracy over the labelled ones of the scored trips."""
     probability, customers, subscribers = map(F.col, ("probability", "customers", "subscribers"))
+    rounded = round_half_even("customer_probability", _AUC_DECIMALS)
     steps = (
         scored.where(is_labelled() & F.col("customer_probability").isNotNull())
-        .groupBy((F.rint(F.col("customer_probability") * 10**_AUC_DECIMALS) / 10**_AUC_DECIMALS).alias("probability"))
+        .groupBy(rounded.alias("probability"))
         .agg(
             *named(
                 customers=F.count_if(pricing.is_customer()),
@@ -74,7 +74,7 @@ def quality(scored: DataFrame) -> DataFrame:
 
 def _traits() -> dict[str, Trait]:
     return {
-        "minutes": banded(F.col("tripduration") / 60, _MINUTES),
+        "duration": by_magnitude("tripduration", 180, 18_000, bands=13),
         "same_station": one_of(F.col("from_station_id") == F.col("to_station_id"), [True, False]),
         **rider_and_time(),
     }

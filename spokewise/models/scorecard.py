@@ -11,6 +11,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, as_column, calendar, labels
-from spokewise.functions.numbers import finite
 
 _CELLS_PER_TASK = 50_000
 # The lower limits of the age bands; younger and older riders gave no believable birth year.
@@ -32,6 +32,10 @@ class Trait:
     level: Column
     levels: int
 
+    def unless(self, exception: Column) -> Trait:
+        """The trait with one more level, for the trips to which ``exception`` applies."""
+        return Trait(F.when(exception, self.levels).otherwise(self.level), self.levels + 1)
+
 
 def one_of(value: ColumnOrName, known: Sequence) -> Trait:
     """A level for each known value, and one for everything else."""
@@ -41,9 +45,15 @@ def one_of(value: ColumnOrName, known: Sequence) -> Trait:
 
 def banded(value: ColumnOrName, limits: Sequence[float]) -> Trait:
     """A level below, between and above the rising ``limits``, and one for a missing number."""
-    value = finite(value)
+    value, above = as_column(value), len(limits)
     cases = [(value < limit, level) for level, limit in enumerate(limits)]
-    return Trait(labels.first_match([(value.isNull(), len(limits) + 1), *cases], len(limits)), len(limits) + 2)
+    return Trait(labels.first_match([(value.isNull(), above + 1), *cases], above), above + 2)
+
+
+def by_magnitude(value: ColumnOrName, low: float, high: float, bands: int) -> Trait:
+    """Like ``banded``, for ``bands`` that each are wider than the last by the same factor."""
+    band = F.width_bucket(F.log1p(value), F.lit(math.log1p(low)), F.lit(math.log1p(high)), bands)
+    return Trait(F.coalesce(band.cast("int"), F.lit(bands + 2)), bands + 3)
 
 
 def rider_and_time() -> dict[str, Trait]:
@@ -64,7 +74,7 @@ def levels_of(traits: Mapping[str, Trait]) -> list[Column]:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The ``points`` of every level of every trait; without an ``intercept``, nothing was learned."""
+    """The ``points`` of every trait's levels; without an ``intercept``, nothing was learned."""
 
     intercept: float | None
     points: dict[str, list[float]]
@@ -76,26 +86,11 @@ class Scorecard:
         if not size:
             return UNTRAINED
         # A fixed layout makes the sums, and with them the fit, the same in every run.
-        ordered = cells.repartition(math.ceil(size / _CELLS_PER_TASK), *traits).sortWithinPartitions(
-            *traits, "label"
-        )
-        declared = ordered.select(
-            "label",
-            "weight",
-            *(
-                F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": trait.levels}})
-                for name, trait in traits.items()
-            ),
-        )
-        indicators = [f"{name}_indicators" for name in traits]
-        encoder = OneHotEncoder(inputCols=list(traits), outputCols=indicators, dropLast=False)
-        assembler = VectorAssembler(inputCols=indicators, outputCol="features")
-        model = estimator.fit(assembler.transform(encoder.fit(declared).transform(declared)))
+        spread = cells.repartition(math.ceil(size / _CELLS_PER_TASK), *traits)
+        model = estimator.fit(_with_features(spread.sortWithinPartitions(*traits, "label"), traits))
 
         coefficients = iter(model.coefficients.toArray().round(8).tolist())
-        points = {
-            name: [next(coefficients) for _ in range(trait.levels)] for name, trait in traits.items()
-        }
+        points = {name: list(islice(coefficients, trait.levels)) for name, trait in traits.items()}
         return cls(round(model.intercept, 8), points)
 
     def score(self, traits: Mapping[str, Trait]) -> Column:
@@ -112,3 +107,13 @@ class Scorecard:
 
 
 UNTRAINED = Scorecard(None, {})
+
+
+def _with_features(cells: DataFrame, traits: Mapping[str, Trait]) -> DataFrame:
+    """Add one indicator for every level of every trait, even for levels that no cell has."""
+    for name, trait in traits.items():
+        cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": trait.levels}})
+    indicators = [f"{name}_indicators" for name in traits]
+    encoder = OneHotEncoder(inputCols=list(traits), outputCols=indicators, dropLast=False)
+    assembler = VectorAssembler(inputCols=indicators, outputCol="features")
+    return assembler.transform(encoder.fit(cells).transform(cells))

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import each_of, geo, labels, named
-from spokewise.models.scorecard import Scorecard, Trait, banded, levels_of, one_of, rider_and_time
-from spokewise.operators.joins import broadcast_if_small
+from spokewise.models.scorecard import (
+    Scorecard,
+    Trait,
+    by_magnitude,
+    levels_of,
+    one_of,
+    rider_and_time,
+)
 from spokewise.operators.stations import located
-from spokewise.sources.scratch import materialize
-
-# From 100 metres to 20 kilometres, each band a quarter longer than the last.
-_DISTANCES_M = tuple(100 * 1.25**step for step in range(25))
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import broadcast_if_small
 
 
 def fit(trips: DataFrame, stations: DataFrame) -> Scorecard:
@@ -39,7 +43,8 @@ def errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     median = training.agg(F.percentile_approx("tripduration", 0.5)).scalar()
 
     def miss(method: str, seconds: str) -> dict[str, Column]:
-        return {"method": F.lit(method), "miss": F.abs(F.log(F.col(seconds) / F.col("actual_seconds")))}
+        ratio = F.col(seconds) / F.col("actual_seconds")
+        return {"method": F.lit(method), "miss": F.abs(F.log(ratio))}
 
     misses = scored.withColumn("median_seconds", median).select(
         each_of(miss("model", "predicted_seconds"), miss("baseline", "median_seconds"))
@@ -52,9 +57,8 @@ def errors(scored: DataFrame, training: DataFrame) -> DataFrame:
 def _traits() -> dict[str, Trait]:
     # A round trip is an outing, not a ride of no distance, so it gets a band of its own.
     is_round_trip = F.col("from_station_id") == F.col("to_station_id")
-    distance = F.when(is_round_trip, -1.0).otherwise(F.col("distance_m"))
     return {
-        "distance": banded(distance, (0, *_DISTANCES_M)),
+        "distance": by_magnitude("distance_m", 100, 20_000, bands=24).unless(is_round_trip),
         "usertype": one_of("usertype", list(labels.USER_TYPES)),
         **rider_and_time(),
     }
@@ -65,4 +69,5 @@ def _with_distance(trips: DataFrame, stations: DataFrame) -> DataFrame:
     for end in ("from", "to"):
         renamed = positions.toDF(f"{end}_station_id", f"{end}_lat", f"{end}_lng")
         trips = trips.join(renamed, f"{end}_station_id", "left")
-    return trips.withColumn("distance_m", geo.distance_m("from_lat", "from_lng", "to_lat", "to_lng"))
+    distance = geo.distance_m("from_lat", "from_lng", "to_lat", "to_lng")
+    return trips.withColumn("distance_m", distance)

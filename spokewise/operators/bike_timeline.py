@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spokewise.errors import InputError
 from spokewise.functions import bitsets, calendar, each_of, named
 from spokewise.functions.numbers import finite, one_if
 from spokewise.operators.bikes import with_bike
-from spokewise.operators.measures import Measures
-from spokewise.operators.ordered import OrderedGroups
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.ordered import OrderedGroups
 
 MIN_IDLE = timedelta(days=7)
 SESSION_GAP = timedelta(minutes=60)
@@ -64,9 +65,10 @@ def relocations(trips: DataFrame) -> DataFrame:
     )
     moves = legs.where(F.col("left_station_id") != F.col("from_station_id"))
 
+    gap = F.greatest(calendar.seconds_between("left_at", "starttime"), F.lit(0.0))
     measures = Measures(
         moves=(F.sum, F.lit(1)),
-        gap_seconds=(F.sum, F.greatest(calendar.seconds_between("left_at", "starttime"), F.lit(0.0))),
+        gap_seconds=(F.sum, gap),
         bike_bits=(F.bit_or, bitsets.id_bit("bikeid")),
     )
     pair = ["left_station_id", "found_station_id"]
@@ -109,8 +111,8 @@ def join_sessions(parts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join ``session_parts`` and earlier sessions whose starts lie at most ``gap`` apart."""
     previous_start = F.max("last_start").over(_earlier("session_start"))
     begins = one_if(F.col("session_start") - previous_start > F.lit(gap))
-    so_far = Window.partitionBy("bikeid").orderBy("session_start")
-    numbered = parts.withColumn("begins", begins).withColumn("session", F.sum("begins").over(so_far))
+    number = F.sum("begins").over(Window.partitionBy("bikeid").orderBy("session_start"))
+    numbered = parts.withColumn("begins", begins).withColumn("session", number)
     return _session_measures().merge(numbered, "bikeid", "session").drop("session")
 
 
@@ -128,7 +130,7 @@ def _stretch(time: str, length: timedelta) -> Column:
     """Number the timeline in stretches within which two times are less than ``length`` apart."""
     whole_seconds = int(length.total_seconds())
     if whole_seconds < 1:
-        raise ValueError("a gap must be at least one second long")
+        raise InputError("a gap must be at least one second long")
     return F.floor(calendar.epoch_second(time) / whole_seconds)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, as_column, bitsets, calendar, labels, named, pricing
 from spokewise.functions.numbers import finite, nth, one_if, round_half_even
-from spokewise.operators.measures import Measures
-from spokewise.operators.quantiles import count_quantiles
 from spokewise.policy import FleetPolicy, Subscription, Tariff
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.quantiles import count_quantiles
 
 
 def with_bike(trips: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def subscriber_ratio() -> Column:
 
 
 def subscription_revenue(tariff: Tariff) -> Column:
-    """The fee of every period in which subscribers rode the bike, times their share of its trips."""
+    """The fee of each period in which subscribers rode the bike, times their share of its trips."""
     shares = (
         _periods_ridden(subscription)
         * float(subscription.fee)
@@ -185,12 +185,10 @@ def _subscription_measures(subscription: Subscription) -> Measures:
     month = calendar.month_number("starttime") - first_year * 12
     covered = pricing.is_subscriber() & F.year("starttime").between(first_year, last_year)
     period = F.floor(month / subscription.period_months)
+    block, bit = bitsets.id_block(period), bitsets.id_bit(period)
     bits = {
-        name: (
-            F.bit_or,
-            F.when(covered & (bitsets.id_block(period) == block), bitsets.id_bit(period)).otherwise(0),
-        )
-        for block, name in enumerate(_period_columns(subscription))
+        name: (F.bit_or, F.when(covered & (block == number), bit).otherwise(0))
+        for number, name in enumerate(_period_columns(subscription))
     }
     return Measures(**{f"{subscription.name}_trips": (F.sum, one_if(covered))}, **bits)
 

@@ -75,6 +75,20 @@ def audit(rides: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame
     return counts.withColumn("kept_pct", percent("kept", "rows_read"))
 
 
+def as_trips(rides: DataFrame) -> DataFrame:
+    """``valid_rides`` under the archive's names for what the seasonal profiles rest on."""
+    user_types = {MEMBER: "Subscriber", CASUAL: "Customer"}
+    return rides.select(
+        *named(
+            trip_id="ride_id",
+            starttime="started_at",
+            tripduration="ride_length_seconds",
+            usertype=labels.translated("member_casual", user_types, UNKNOWN_RIDER),
+            gender=F.lit(None).cast("string"),
+        )
+    )
+
+
 def unified_history(
     trips: DataFrame, rides: DataFrame, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:

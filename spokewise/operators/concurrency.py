@@ -1,71 +1,91 @@
 """How many trips are underway at once.
 
-That is a running sum over all starts and stops. To keep it parallel it is built in layers: each
-stretch of time is reduced to its net change and the highest level reached within it, instants
-to minutes and minutes to dates. Only the last sum, over one row per date, runs in a single task.
+That is a running sum over all starts and stops, which nobody wants to sort. Counting them per
+minute shows in which few minutes a date can reach its peak, and only the starts and stops of
+those minutes are then shuffled and put in order, each minute on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import calendar, each_of, named
 from spokewise.functions.numbers import total
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import broadcast_if_small
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
-    """For each date with a trip underway: the peak, when it was first reached, and midnight's level."""
-    events = trips.where(F.col("stoptime") > F.col("starttime")).select(
-        each_of({"at": "starttime", "change": F.lit(1)}, {"at": "stoptime", "change": F.lit(-1)})
+    """For each date with a trip underway: the peak, its first instant and the level at midnight."""
+    ends = each_of({"at": "starttime", "change": F.lit(1)}, {"at": "stoptime", "change": F.lit(-1)})
+    events = (
+        trips.where(F.col("stoptime") > F.col("starttime"))
+        .select(ends)
+        .withColumn("minute", F.floor(calendar.epoch_second("at") / 60))
     )
-    at, change = F.col("at"), F.col("change")
+    minutes = materialize(_promising_minutes(events))
     instants = (
-        events.groupBy("at")
-        .agg(F.sum(change).alias("change"))
-        .withColumns({"rise": change, "at_midnight": F.when(at == calendar.midnight_of(at), change)})
+        events.join(broadcast_if_small(minutes), "minute")
+        .groupBy(*minutes.columns, "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    within_minute = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    days = (
+        instants.withColumn("rise", F.col("rise_before") + within_minute)
+        .groupBy("day", "day_change", "midnight_change")
+        .agg(*named(rise=F.max("rise"), at=F.min_by("at", F.struct(-F.col("rise"), "at"))))
     )
-    minutes = _reduced(instants, F.floor(calendar.epoch_second(at) / 60))
-    eventful = _reduced(minutes, calendar.date_of(at))
+    return _with_levels(days)
+
 
-    by_date = Window.orderBy("stretch")
-    # Each date with events also yields the dates without any that follow it.
-    dates = eventful.withColumns(
+def _promising_minutes(events: DataFrame) -> DataFrame:
+    """The minutes in which a ``day`` may peak, with how far the level has risen before each.
+
+    The level cannot climb higher in a minute than if all of its starts came before its stops.
+    A minute is ruled out if even that stays below the level at which another one ends.
+    """
+    at, change = F.col("at"), F.col("change")
+    minutes = events.groupBy("minute").agg(
+        *named(
+            day=calendar.date_of(F.min(at)),
+            change=F.sum(change),
+            starts=F.count_if(change > 0),
+            at_midnight=total(F.when(calendar.is_midnight(at), change)),
+        )
+    )
+    day = Window.partitionBy("day")
+    running = minutes.withColumns(
         {
-            "closing": F.sum(change).over(by_date),
-            "until": F.coalesce(F.lead("stretch").over(by_date) - 1, "stretch"),
+            "rise_before": F.sum(change).over(day.orderBy("minute")) - change,
+            "day_change": F.sum(change).over(day),
+            "midnight_change": F.sum("at_midnight").over(day),
         }
-    ).select("*", F.explode(F.sequence("stretch", "until")).alias("trip_date"))
+    )
+    return (
+        running.withColumn("reached", F.max(F.col("rise_before") + change).over(day))
+        .where(F.col("rise_before") + F.col("starts") >= F.col("reached"))
+        .select("minute", "rise_before", "day", "day_change", "midnight_change")
+    )
 
-    has_events, opening = F.col("trip_date") == F.col("stretch"), F.col("closing") - change
-    midnight = F.when(has_events, opening + F.col("at_midnight")).otherwise(F.col("closing"))
-    highest = F.when(has_events, opening + F.col("rise"))
-    return dates.select(
-        "trip_date",
-        *named(
-            peak_underway=F.greatest(highest, midnight),
-            peak_at=F.when(highest > midnight, at).otherwise(calendar.midnight_of("trip_date")),
-            underway_at_midnight=midnight,
-        ),
-    ).where(F.col("peak_underway") > 0)
 
+def _with_levels(days: DataFrame) -> DataFrame:
+    """Turn each day's changes into levels, and add the dates on which nothing starts or stops."""
+    # There is one row per date, so the calendar bounds this window.
+    by_day = Window.orderBy("day")
+    dates = days.withColumns(
+        {
+            "closing": F.sum("day_change").over(by_day),
+            "until": F.coalesce(F.lead("day").over(by_day) - 1, "day"),
+        }
+    ).withColumn("trip_date", F.explode(F.sequence("day", "until")))
 
-def _reduced(parts: DataFrame, stretch: Column) -> DataFrame:
-    """Per ``stretch``: its net ``change``, its highest ``rise`` and the first instant ``at`` that."""
-    within = Window.partitionBy("stretch")
-    before = F.sum("change").over(within.orderBy("at")) - F.col("change")
-    rise = F.col("rise")
-    return (
-        parts.withColumn("stretch", stretch)
-        .withColumn("rise", before + rise)
-        .withColumn("is_highest", rise == F.max(rise).over(within))
-        .groupBy("stretch")
-        .agg(
-            *named(
-                change=F.sum("change"),
-                rise=F.max(rise),
-                at=F.min(F.when(F.col("is_highest"), F.col("at"))),
-                at_midnight=total("at_midnight"),
-            )
-        )
+    has_events, closing = F.col("trip_date") == F.col("day"), F.col("closing")
+    opening = closing - F.col("day_change")
+    midnight = F.when(has_events, opening + F.col("midnight_change")).otherwise(closing)
+    highest = F.when(has_events, opening + F.col("rise"))
+    peak_at = F.when(highest > midnight, F.col("at")).otherwise(calendar.midnight_of("trip_date"))
+    peaks = named(
+        peak_underway=F.greatest(highest, midnight), peak_at=peak_at, underway_at_midnight=midnight
     )
+    return dates.select("trip_date", *peaks).where(F.col("peak_underway") > 0)

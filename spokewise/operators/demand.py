@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from spokewise.functions import bitsets, calendar, each_of, labels, named
 from spokewise.functions.numbers import finite, one_if, percent, share_of_total
 from spokewise.operators.cleaning import MEMBER
-from spokewise.operators.measures import Measures
-from spokewise.operators.quantiles import exact_quantiles, value_counts
 from spokewise.policy import REPORT_YEAR, AnomalyRules
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.quantiles import exact_quantiles, value_counts
 
 SAME_WEEKDAY_LAST_YEAR = 364
 
@@ -101,8 +101,8 @@ def period_counts(trips: DataFrame) -> DataFrame:
         ),
         "month": (calendar.month_start("day"), calendar.month_key("first_day")),
     }
-    periods = each_of(*({"grain": F.lit(name), "first_day": day} for name, (day, _) in grains.items()))
-    blocks = measures.merge(dates.select("*", periods), "grain", "first_day", "block")
+    periods = [{"grain": F.lit(name), "first_day": day} for name, (day, _) in grains.items()]
+    blocks = measures.merge(dates.select("*", each_of(*periods)), "grain", "first_day", "block")
     counts = measures.merge(blocks, "grain", "first_day", active_bikes=bitsets.count_ids("bikes"))
     period = labels.first_match(
         [(F.col("grain") == name, key) for name, (_, key) in grains.items()], None

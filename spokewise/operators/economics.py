@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from spokewise.functions import finance, labels, named, pricing
 from spokewise.functions.numbers import margin, nth, percent
 from spokewise.operators import bikes
-from spokewise.operators.joins import is_small
-from spokewise.operators.measures import Measures
 from spokewise.policy import (
     DAYS_PER_BILLING_MONTH,
     DAYS_PER_YEAR,
@@ -17,11 +15,19 @@ from spokewise.policy import (
     FleetPolicy,
     Tariff,
 )
+from spokewise.scaling.joins import is_small
+from spokewise.scaling.measures import Measures
 
 NEEDED_COLUMNS = ("trip_id", "starttime", "bikeid", "tripduration", "from_station_id", "usertype")
 REVENUES = ("trip_revenue", "subscription_revenue")
 FLAT_COSTS = ("maintenance_cost", "insurance_cost", "storage_cost", "depreciation_cost")
-COSTS = ("depreciation_cost", "maintenance_cost", "insurance_cost", "storage_cost", "marketing_cost")
+COSTS = (
+    "depreciation_cost",
+    "maintenance_cost",
+    "insurance_cost",
+    "storage_cost",
+    "marketing_cost",
+)
 STATEMENT_COLUMNS = (
     "bike_id",
     "category",

@@ -11,7 +11,7 @@ from spokewise.operators import bikes
 from spokewise.operators.fleet_summary import ALL
 from spokewise.operators.stations import ROUTE, on_routes
 from spokewise.policy import FleetPolicy
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
 
 # A HyperLogLog sketch with 2^13 registers takes 4 kB and errs by about 1.1%.
 SKETCH_BITS = 13
@@ -36,7 +36,7 @@ def monthly_bike_sketches(trips: DataFrame) -> DataFrame:
 
 
 def active_bikes(sketches: DataFrame) -> DataFrame:
-    """Each station's bikes per month, per year and overall, from ``monthly_bike_sketches`` alone."""
+    """Each station's bikes per month, per year and overall, from ``monthly_bike_sketches``."""
     month = calendar.month_key("month_start")
     periods = F.explode(F.array(month, F.substring_index(month, "-", 1), F.lit(ALL)))
     departures = F.sum("departures")
@@ -50,7 +50,8 @@ def active_bikes(sketches: DataFrame) -> DataFrame:
 
 def duration_percentiles(trips: DataFrame) -> DataFrame:
     """Typical and extreme trip durations per month and payer."""
-    estimates = F.percentile_approx("tripduration", list(DURATION_QUANTILES.values()), RANK_ACCURACY)
+    quantiles = list(DURATION_QUANTILES.values())
+    estimates = F.percentile_approx("tripduration", quantiles, RANK_ACCURACY)
     groups = (
         trips.where(finite("tripduration").isNotNull())
         .groupBy(
@@ -69,7 +70,8 @@ def load_categories(trips: DataFrame, fleet: FleetPolicy = FleetPolicy()) -> Dat
     """Each bike's category by estimated limits, which are shown in rising order as q1, q2, ..."""
     loads = materialize(bikes.bike_totals(trips, bikes.load_measures()))
     quantiles = fleet.load_quantiles
-    (estimates,) = loads.agg(F.percentile_approx("numbered_trips", quantiles, RANK_ACCURACY)).first()
+    sketched = loads.agg(F.percentile_approx("numbered_trips", quantiles, RANK_ACCURACY))
+    (estimates,) = sketched.first()
     limits = [float(limit) for limit in estimates or [0] * len(quantiles)]
     place = bikes.load_category("numbered_trips", limits)
     return loads.select(

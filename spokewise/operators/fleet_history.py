@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from spokewise.functions import calendar, each_of, named, pricing
 from spokewise.functions.numbers import percent, share_of_total, total
 from spokewise.operators import bikes
-from spokewise.operators.quantiles import count_quantiles
 from spokewise.policy import FleetPolicy, Tariff
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.quantiles import count_quantiles
 
 ABSENT = "absent"
 
@@ -56,47 +56,30 @@ def monthly_ledger(
 
 def category_migration(trips: DataFrame, fleet: FleetPolicy = FleetPolicy()) -> DataFrame:
     """How many bikes went from each category to each other, joined or left, year by year."""
-    year = F.col("year")
-    bike_years = materialize(
-        bikes.load_measures().total(
-            bikes.with_bike(trips), "bikeid", F.year("starttime").alias("year")
-        )
-    )
-    every_year = Window.partitionBy()
-    limits = count_quantiles(bike_years, ["year"], numbered_trips=fleet.load_quantiles).withColumns(
-        {"first_year": F.min(year).over(every_year), "last_year": F.max(year).over(every_year)}
-    )
-    quantiles = [F.col("numbered_trips_quantiles")[i] for i in range(len(fleet.load_quantiles))]
-    # The limits have one row per calendar year.
-    classified = bike_years.join(F.broadcast(limits), "year").withColumn(
-        "place", bikes.load_category("numbered_trips", quantiles)
-    )
-
-    by_year = Window.partitionBy("bikeid").orderBy("year")
-    linked = classified.withColumns(
+    year, by_year = F.col("year"), Window.partitionBy("bikeid").orderBy("year")
+    was_present = F.lag(year).over(by_year) == year - 1
+    linked = _yearly_categories(trips, fleet).withColumns(
         {
-            "place_before": F.when(F.lag(year).over(by_year) == year - 1, F.lag("place").over(by_year)),
+            "place_before": F.when(was_present, F.lag("place").over(by_year)),
             "stays": F.lead(year).over(by_year).eqNullSafe(year + 1),
         }
     )
-    steps = linked.select(
-        "first_year",
-        "last_year",
-        each_of(
-            {"year": year, "before": "place_before", "now": "place"},
-            {"year": F.when(~F.col("stays"), year + 1), "before": "place", "now": F.lit(None)},
-        ),
-    ).where((year > F.col("first_year")) & (year <= F.col("last_year")))
+    arrival = {"year": year, "before": "place_before", "now": "place"}
+    departure = {"year": F.when(~F.col("stays"), year + 1), "before": "place", "now": F.lit(None)}
+    moves = (
+        linked.select("first_year", "last_year", each_of(arrival, departure))
+        .where((year > F.col("first_year")) & (year <= F.col("last_year")))
+        .groupBy("year", "before", "now")
+        .count()
+    )
 
     def label(place: str) -> Column:
         return F.coalesce(bikes.category_label(place, fleet), F.lit(ABSENT))
 
-    return (
-        steps.groupBy("year", "before", "now")
-        .count()
-        .select("year", *named(from_category=label("before"), to_category=label("now"), bikes="count"))
-        .withColumn("share_pct", share_of_total("bikes", "year", "from_category"))
+    labelled = moves.select(
+        "year", *named(from_category=label("before"), to_category=label("now"), bikes="count")
     )
+    return labelled.withColumn("share_pct", share_of_total("bikes", "year", "from_category"))
 
 
 def cohort_survival(trips: DataFrame) -> DataFrame:
@@ -136,3 +119,17 @@ def cohort_survival(trips: DataFrame) -> DataFrame:
         "surviving_bikes",
         percent("surviving_bikes", "observed_bikes").alias("survival_pct"),
     )
+
+
+def _yearly_categories(trips: DataFrame, fleet: FleetPolicy) -> DataFrame:
+    """Each bike's category ``place`` per ``year``, and the fleet's first and last year."""
+    year = F.year("starttime").alias("year")
+    bike_years = materialize(bikes.load_measures().total(bikes.with_bike(trips), "bikeid", year))
+    every_year = Window.partitionBy()
+    limits = count_quantiles(bike_years, ["year"], numbered_trips=fleet.load_quantiles).withColumns(
+        {"first_year": F.min("year").over(every_year), "last_year": F.max("year").over(every_year)}
+    )
+    quantiles = [F.col("numbered_trips_quantiles")[i] for i in range(len(fleet.load_quantiles))]
+    place = bikes.load_category("numbered_trips", quantiles)
+    # The limits have one row per calendar year.
+    return bike_years.join(F.broadcast(limits), "year").withColumn("place", place)

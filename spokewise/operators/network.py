@@ -1,62 +1,63 @@
 """Stations as a network: where bikes drift, which stations belong together, and how far apart.
 
 Trips are reduced to one link per route, and all further steps join and group these links. The
-result of every few steps is pinned, so plans stay short and a lost executor costs little.
+result of every step is pinned, so plans stay short and a lost executor costs little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from spokewise.errors import InputError
 from spokewise.functions import named
-from spokewise.functions.numbers import total
+from spokewise.functions.numbers import dot, total
 from spokewise.operators.cleaning import is_plausible
-from spokewise.operators.quantiles import exact_quantiles, value_counts
 from spokewise.operators.stations import ROUTE, on_routes, trip_ends
 from spokewise.policy import CleaningRules
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import is_small
+from spokewise.scaling.ordered import slice_count
+from spokewise.scaling.quantiles import exact_quantiles, value_counts
+from spokewise.scaling.small import few_rows
 
 DAMPING = 0.85
 MIN_TRIPS_PER_LINK = 3
-_RANK_STEPS = 12
-_PATH_STEPS = 5
+_WAVES = 12
 
 
 def flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = 1e-11) -> DataFrame:
     """The weighted PageRank of every station, with a summed error below ``tolerance``.
 
-    The scores are proportional to the solution of x = 1 + damping * inflow(x), in which stations
-    without departures need no special care. Bikes leave their district slowly, so plain
-    iteration would take over a hundred steps; every dozen steps it is therefore extrapolated.
+    One bike starts at each station, and at every step the share ``damping`` of them rides on.
+    A station's ``weight`` sums all waves of bikes that reach it, and the scores are proportional
+    to the weights. The waves would take over a hundred steps to die down, so every dozen steps
+    the rest is extrapolated, and what is still ``pending`` after that starts the next waves.
     """
+    if not 0 <= damping < 1:
+        raise InputError("the damping must be at least 0 and below 1")
     routes = _route_counts(on_routes(trips))
     stations = materialize(_traffic(routes))
     shares = routes.join(stations, F.col("from_station_id") == F.col("station_id")).select(
-        *ROUTE, (F.col("trips") / F.col("departures")).alias("share")
+        *ROUTE, (damping * F.col("trips") / F.col("departures")).alias("share")
     )
 
-    # Each step moves the latest iterates one column to the left and appends a new one.
-    trail = [f"iterate_{step}" for step in range(_RANK_STEPS + 1)]
-    step = named(
-        **{older: _own(newer) for older, newer in pairwise(trail)},
-        **{trail[-1]: 1 + damping * total(F.col("share") * F.col(trail[-1]))},
-    )
-    iterates, weight, error = stations, F.lit(1 / (1 - damping)), 1.0
-    with _with_loops(shares, stations) as links:
+    ranks = stations.select("station_id", *named(weight=F.lit(0.0), pending=F.lit(1.0)))
+    inflow, error = F.sum(F.col("share") * F.col("pending")).alias("pending"), 1.0
+    with _sending(shares, stations) as send:
         while error > tolerance * (1 - damping):
-            start = iterates.select("station_id", *(weight.alias(name) for name in trail))
-            iterates = _spread(links, start, step, _RANK_STEPS)
-            weight, error = _best_estimate(iterates, trail)
+            waves = [ranks]
+            for _ in range(_WAVES):
+                waves.append(materialize(send(waves[-1]).agg(inflow)))
+            ranks, error = _extrapolated(waves)
 
-    weights = iterates.select("station_id", weight.alias("weight"))
-    score = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    return weights.join(stations, "station_id").select(
+    score = F.col("weight") / ranks.agg(F.sum("weight")).scalar()
+    return ranks.join(stations, "station_id").select(
         "station_id", score.alias("score"), "departures", "arrivals"
     )
 
@@ -77,12 +78,9 @@ def catchment_zones(trips: DataFrame) -> DataFrame:
     walks = materialize(stations.withColumns({"ahead": successor, "lowest": F.col("station_id")}))
     while True:
         onward = walks.select(*named(ahead="station_id", further="ahead", zone="lowest"))
+        doubled = named(zone="zone", ahead="further", lowest=F.least("lowest", "zone"))
         walks = materialize(
-            walks.drop("zone")
-            .join(onward, "ahead")
-            .select(
-                *stations.columns, "zone", *named(ahead="further", lowest=F.least("lowest", "zone"))
-            )
+            walks.drop("zone").join(onward, "ahead").select(*stations.columns, *doubled)
         )
         neighbours = walks.select(*named(main_destination="station_id", next_zone="zone"))
         links = walks.join(neighbours, "main_destination")
@@ -98,7 +96,8 @@ def paths_from_hub(
 ) -> DataFrame:
     """The least riding time and the fewest links from the busiest origin to every station.
 
-    A route counts as a link once it has ``min_trips`` trips, and takes their median time.
+    A route counts as a link once it has ``min_trips`` trips, and takes their median time. In
+    every step, only the stations whose figures have just ``improved`` pass them on.
     """
     usable = _between_stations(trips).where(is_plausible("tripduration", rules))
     durations = value_counts(usable, ROUTE, F.col("tripduration"))
@@ -108,16 +107,21 @@ def paths_from_hub(
     stations = materialize(_traffic(routes))
     hub = stations.orderBy(F.desc("departures"), "station_id").limit(1).select("station_id")
 
-    seconds = F.min(F.col("seconds") + F.coalesce("link_seconds", F.lit(0.0)))
-    fewest = F.min(F.col("min_links") + F.when(F.col("is_loop"), 0).otherwise(1))
-    settled = seconds.eqNullSafe(_own("seconds")) & fewest.eqNullSafe(_own("min_links"))
-    step = named(seconds=seconds, min_links=fewest, settled=settled)
-    reached = hub.withColumns({"seconds": F.lit(0.0), "min_links": F.lit(0)})
-    with _with_loops(routes.where(F.col("trips") >= min_trips), stations) as links:
-        while True:
-            reached = _spread(links, reached, step, _PATH_STEPS)
-            if reached.where(~F.col("settled")).isEmpty():
-                break
+    onward = named(
+        seconds=F.min(F.col("seconds") + F.col("link_seconds")), min_links=F.min("min_links") + 1
+    )
+    # A station is first reached by its fewest links, so only its time can improve later.
+    known_seconds = F.min(F.when(F.col("improved").isNotNull(), F.col("seconds")))
+    best = named(
+        seconds=F.min("seconds"),
+        min_links=F.min("min_links"),
+        improved=~F.min("seconds").eqNullSafe(known_seconds),
+    )
+    reached = hub.select("*", *named(seconds=F.lit(0.0), min_links=F.lit(0), improved=F.lit(True)))
+    with _sending(routes.where(F.col("trips") >= min_trips), stations) as send:
+        while not (frontier := reached.where("improved")).isEmpty():
+            offers = reached.unionByName(send(frontier).agg(*onward), allowMissingColumns=True)
+            reached = materialize(offers.groupBy("station_id").agg(*best))
     return stations.join(reached, "station_id", "left").select(
         "station_id", hub.scalar().alias("hub_id"), "seconds", "min_links"
     )
@@ -139,62 +143,78 @@ def _traffic(routes: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _with_loops(links: DataFrame, stations: DataFrame) -> Iterator[DataFrame]:
-    """Cache the links together with one from each station to itself, which carries its state."""
-    loops = stations.select(
-        *named(from_station_id="station_id", to_station_id="station_id", is_loop=F.lit(True))
-    )
-    cached = links.unionByName(loops, allowMissingColumns=True).hint("rebalance").cache()
+def _sending(links: DataFrame, stations: DataFrame) -> Iterator[Callable[[DataFrame], GroupedData]]:
+    """A function that sends one row per station along the links, grouped by where they arrive.
+
+    The links are cached and never move. If the stations are few, their rows are broadcast to
+    links that lie by destination, so that a step needs no shuffle at all.
+    """
+    few_stations = is_small(stations)
+    tasks = slice_count(links.sparkSession, links.count())
+    links = links.repartition(tasks, "to_station_id" if few_stations else "from_station_id").cache()
+
+    def send(rows: DataFrame) -> GroupedData:
+        leaving = rows.withColumnRenamed("station_id", "from_station_id")
+        arriving = links.join(F.broadcast(leaving) if few_stations else leaving, "from_station_id")
+        return arriving.groupBy(F.col("to_station_id").alias("station_id"))
+
     try:
-        cached.count()
-        yield cached
+        yield send
     finally:
-        cached.unpersist()
+        links.unpersist()
 
 
-def _own(column: str) -> Column:
-    """Aggregate: the value that the station itself had before the step."""
-    return F.max(F.when(F.col("is_loop"), F.col(column)))
+def _extrapolated(waves: Sequence[DataFrame]) -> tuple[DataFrame, float]:
+    """The stations' new ``weight`` and ``pending`` bikes, and the ratio of these two in total.
 
+    Stopping before any one wave leaves just that wave pending, so a blend of such stops leaves
+    the same blend of waves. Plain iteration competes with the blend in which they cancel best,
+    which makes sure of progress.
+    """
+    numbered = [wave.withColumn("number", F.lit(number)) for number, wave in enumerate(waves)]
+    by_number = F.map_from_entries(F.collect_list(F.struct("number", "pending")))
+    in_order = F.transform(
+        F.sequence(F.lit(0), F.lit(len(waves) - 1)),
+        lambda number: F.coalesce(F.try_element_at("by_number", number), F.lit(0.0)),
+    )
+    stations = materialize(
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+        .groupBy("station_id")
+        .agg(*named(weight=F.sum("weight"), by_number=by_number))
+        .select("station_id", "weight", in_order.alias("waves"))
+    )
 
-def _spread(links: DataFrame, state: DataFrame, step: Sequence[Column], steps: int) -> DataFrame:
-    """Several times over, send each station's state along its links and aggregate what arrives."""
-    for _ in range(steps):
-        sent = links.join(state.withColumnRenamed("station_id", "from_station_id"), "from_station_id")
-        state = sent.groupBy(F.col("to_station_id").alias("station_id")).agg(*step)
-    return materialize(state)
+    def blended(shares: np.ndarray) -> dict[str, Column]:
+        return {
+            "weight": F.col("weight") + dot("waves", F.lit((1 - shares.cumsum()).tolist())),
+            "pending": dot("waves", F.lit(shares.tolist())),
+        }
+
+    last_wave = np.eye(len(waves))[-1]
+    blends = [blended(last_wave), blended(_cancelling_shares(stations, last_wave))]
+    left = (F.try_divide(F.sum(F.abs(each["pending"])), F.sum(each["weight"])) for each in blends)
+    errors = [abs(error or 0.0) for error in stations.agg(*left).first()]
+    best = int(np.nanargmin(errors))
+    return stations.select("station_id", *named(**blends[best])), errors[best]
 
 
-def _best_estimate(iterates: DataFrame, trail: Sequence[str]) -> tuple[Column, float]:
-    """The blend of the iterates that a further step would change least, and that relative change.
+def _cancelling_shares(stations: DataFrame, last_wave: np.ndarray) -> np.ndarray:
+    """Shares, adding up to 1, in which the ``waves`` have the least sum of squares.
 
-    This is reduced rank extrapolation (Sidi, 2008). The last iterate competes with the blend,
-    so the result is never worse than that of plain iteration.
+    This is reduced rank extrapolation (Sidi, 2008). It needs only the waves' inner products.
     """
-    changes = F.array(*(F.col(newer) - F.col(older) for older, newer in pairwise(trail)))
-    size = len(trail) - 1
+    size = len(last_wave)
     products = (
-        iterates.select(changes.alias("changes"), F.posexplode(changes))
-        .groupBy("pos")
-        .agg(F.array(*(F.sum(F.col("col") * F.col("changes")[i]) for i in range(size))))
+        stations.select("waves", F.posexplode("waves").alias("i", "a"))
+        .select("i", "a", F.posexplode("waves").alias("j", "b"))
+        .groupBy("i", "j")
+        .agg(F.sum(F.col("a") * F.col("b")))
     )
     gram = np.zeros((size, size))
-    for position, sums in products.collect():
-        gram[position] = sums
+    for i, j, product in few_rows(products, size * size, "products of waves"):
+        gram[i, j] = product
     if not gram.diagonal().all():
-        return F.col(trail[-1]), 0.0
-
+        return last_wave
     scale = gram.diagonal() ** -0.5
     shares = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(size), scale)
-    shares = (shares / shares.sum()).tolist()
-
-    def blend(names: Sequence[str]) -> Column:
-        terms = F.zip_with(F.array(*names), F.lit(shares), lambda value, share: value * share)
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-
-    candidates = [(F.col(trail[-2]), F.col(trail[-1])), (blend(trail[:-1]), blend(trail[1:]))]
-    errors = iterates.agg(
-        *(F.sum(F.abs(after - before)) / F.sum(trail[-1]) for before, after in candidates)
-    ).first()
-    best = int(np.nanargmin(errors))
-    return candidates[best][1], errors[best]
+    return shares / shares.sum()

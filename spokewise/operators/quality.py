@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import bitsets, calendar, each_of, named, pricing
 from spokewise.functions.numbers import finite, percent, total
 from spokewise.operators.cleaning import is_plausible
-from spokewise.operators.joins import broadcast_if_small
 from spokewise.policy import CleaningRules
+from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.versions import greatest_per_key
 
-# The dock's duration may differ from the clock times by this much, as early times are whole minutes.
+# Early clock times are whole minutes, so the dock's duration may differ from them by this much.
 CLOCK_TOLERANCE_SECONDS = 60
 # Of several rows with one trip number, the greatest in these columns is the one to keep.
 TRIP_PRECEDENCE = ("stoptime", "starttime", "bikeid", "from_station_id", "to_station_id")
@@ -105,23 +104,6 @@ def audit(
     )
 
 
-def greatest_per_key(
-    rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()
-) -> DataFrame:
-    """Per key without nulls, the whole row that is greatest in ``precedence``, and its ``copies``.
-
-    Nulls are lowest and the other columns break ties, so a retried task picks the same row. As
-    an aggregate, unlike a window, this thins out a much repeated key before the shuffle.
-    """
-    rest = [name for name in rows.columns if name not in (*key, *precedence)]
-    winners = (
-        rows.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(F.max(F.struct(*precedence, *rest)).alias("winner"), F.count("*").alias("copies"))
-    )
-    return winners.select(*key, "winner.*", "copies").select(*rows.columns, "copies")
-
-
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One row per trip number. Rows without a number cannot be matched and all stay."""
     trips = trips.drop("copies")

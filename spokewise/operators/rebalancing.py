@@ -10,10 +10,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.errors import InputError
 from spokewise.functions import calendar, geo
 from spokewise.operators import transport
-from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.stations import ROUTE, located, trip_ends
+from spokewise.scaling.joins import broadcast_if_small
 
 # The planner travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transport)
@@ -37,9 +38,9 @@ def daily_surplus(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def plan_moves(trips: DataFrame, stations: DataFrame, max_detour: float = MAX_DETOUR) -> DataFrame:
-    """Moves that clear every surplus, in at most ``max_detour`` times the fewest bike-kilometres."""
+    """Moves that clear every surplus in at most ``max_detour`` times the fewest bike-kilometres."""
     if max_detour < 1:
-        raise ValueError("no plan is shorter than the shortest one")
+        raise InputError("no plan is shorter than the shortest one")
     # The rows are few and the work per row is high, so the tasks are not left to be sized by bytes.
     tasks = trips.sparkSession.sparkContext.defaultParallelism
     moves = (

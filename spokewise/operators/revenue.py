@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spokewise.functions import bitsets, calendar, each_of, labels, named, pricing
 from spokewise.functions.numbers import finite, nth, share_of_total, total
 from spokewise.operators.fleet_summary import ALL
-from spokewise.operators.measures import Measures
 from spokewise.policy import Tariff
+from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.measures import Measures
 
 # The upper limits, in minutes, of the length classes by which revenue is broken down.
 BRACKET_MINUTES = (30, 60, 90, 180)
@@ -31,8 +32,8 @@ def price_trips(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
 
 def by_season(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """Trips and trip revenue of each season, all years together."""
-    priced = trips.select(*named(season=calendar.season("starttime"), price=pricing.trip_price(tariff)))
-    seasons = priced.groupBy("season").agg(
+    priced = trips.withColumn("price", pricing.trip_price(tariff))
+    seasons = priced.groupBy(calendar.season("starttime").alias("season")).agg(
         *named(trips=F.count("*"), priced_trips=F.count("price"), revenue=total("price"))
     )
     return seasons.select(
@@ -71,7 +72,9 @@ def rollup(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
         cells = cells.withColumn(name, F.explode(F.array(label, F.lit(ALL))))
     blocks = measures.merge(cells, *dimensions, "block")
     return blocks.groupBy(*dimensions).agg(
-        *named(trips=F.sum("trips"), revenue=total("revenue"), active_bikes=bitsets.count_ids("bikes"))
+        F.sum("trips").alias("trips"),
+        total("revenue").alias("revenue"),
+        bitsets.count_ids("bikes").alias("active_bikes"),
     )
 
 
@@ -119,7 +122,8 @@ def reprice(trips: DataFrame, fare_plans: DataFrame, tariff: Tariff = Tariff())
     demand = _timed(trips).groupBy(*alike).agg(F.count("*").alias("trips"))
 
     overtime = F.greatest(F.col("minutes") - F.col("free_minutes"), F.lit(0))
-    price = (F.col("base") + pricing.started_blocks(overtime) * F.col("block_fee")) * F.col("factor")
+    overtime_fee = pricing.started_blocks(overtime) * F.col("block_fee")
+    price = (F.col("base") + overtime_fee) * F.col("factor")
     is_dearer = price - F.col("actual_price") > PRICE_TOLERANCE
 
     def revenue_at(fare: Column) -> Column:
@@ -127,7 +131,7 @@ def reprice(trips: DataFrame, fare_plans: DataFrame, tariff: Tariff = Tariff())
 
     plan_revenue, actual_revenue = revenue_at(price), revenue_at(F.col("actual_price"))
     return (
-        demand.join(_rates(fare_plans), ["customer", "season"])
+        demand.join(broadcast_if_small(_rates(fare_plans)), ["customer", "season"])
         .groupBy("plan_id", "year")
         .agg(
             *named(

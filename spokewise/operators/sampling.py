@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, calendar, labels, named, pricing
 from spokewise.functions.numbers import nth
-from spokewise.operators.measures import Measures
-from spokewise.operators.ordered import OrderedGroups
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.ordered import OrderedGroups
 from spokewise.session import SLICE_ROWS
-from spokewise.sources.scratch import materialize
 
 _STRATA = range(1, 2 * len(labels.SEASONS) + 1)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import bitsets, calendar, each_of, geo, labels, named
 from spokewise.functions.numbers import finite, nth, one_if, percent
-from spokewise.operators.joins import broadcast_if_small
-from spokewise.operators.measures import Measures
-from spokewise.operators.quantiles import exact_quantiles, value_counts
-from spokewise.sources.scratch import materialize
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.quantiles import exact_quantiles, value_counts
 
 ROUTE = ("from_station_id", "to_station_id")
 TOP_ROUTES = 20
@@ -36,6 +36,11 @@ def trip_ends(trips: DataFrame) -> DataFrame:
     return trips.select("*", ends).where(F.col("station_id").isNotNull())
 
 
+def time_at_station() -> Column:
+    """When one of the ``trip_ends`` takes place."""
+    return _at_this_end("starttime", "stoptime")
+
+
 def flow_measures() -> Measures:
     """The departures and arrivals among rows that have a ``departs`` flag."""
     departs = F.col("departs")
@@ -68,18 +73,19 @@ def activity(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def hourly_imbalance(trips: DataFrame) -> DataFrame:
     """How each station fills and drains over the 24 hours of working days and of weekends."""
-    time, day = _at_this_end("starttime", "stoptime"), ["station_id", "is_weekend"]
+    time, day = time_at_station(), ["station_id", "is_weekend"]
     measures = flow_measures()
     clock = named(is_weekend=calendar.is_weekend(time), hour=F.hour(time))
     busy_hours = measures.total(trip_ends(trips), "station_id", *clock)
 
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*measures.figures))))
     flow = F.try_element_at("by_hour", "hour")
+    counts = {name: F.coalesce(flow[name], F.lit(0)) for name in measures.figures}
     hours = (
         busy_hours.groupBy(*day)
         .agg(by_hour.alias("by_hour"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .select(*day, "hour", *(F.coalesce(flow[name], F.lit(0)).alias(name) for name in measures.figures))
+        .select(*day, "hour", *named(**counts))
     )
     same_day = Window.partitionBy(*day)
     lowest_first = same_day.orderBy("running_net", "hour")
@@ -92,7 +98,7 @@ def hourly_imbalance(trips: DataFrame) -> DataFrame:
 
 def name_history(trips: DataFrame) -> DataFrame:
     """Every name that a station has carried in the trips, when, and which one it carries now."""
-    time = _at_this_end("starttime", "stoptime")
+    time = time_at_station()
     name = F.trim(_at_this_end("from_station_name", "to_station_name"))
     names = materialize(
         trip_ends(trips)
@@ -127,7 +133,8 @@ def top_routes(trips: DataFrame, stations: DataFrame, routes: int = TOP_ROUTES)
     )
 
     described = [*key, "position", "trips", "season_trips"]
-    durations = value_counts(rows.join(broadcast_if_small(top), key), described, finite("tripduration"))
+    on_top_routes = rows.join(broadcast_if_small(top), key)
+    durations = value_counts(on_top_routes, described, finite("tripduration"))
     report = exact_quantiles(durations, described, {"median_seconds": 0.5})
     for end in ("from", "to"):
         names = stations.select(
@@ -177,7 +184,8 @@ def with_nearest_station(
         return F.struct(metres.alias("metres"), spot.station.alias("station"))
 
     usable = geo.is_position(latitude, longitude)
-    cube = [F.when(usable, F.floor(metres / edge)) for metres in geo.point_in_space(latitude, longitude)]
+    point = geo.point_in_space(latitude, longitude)
+    cube = [F.when(usable, F.floor(metres / edge)) for metres in point]
     in_reach = F.filter(F.transform("candidates", measured), lambda spot: spot.metres <= within_m)
     return (
         rows.withColumns(dict(zip(axes, cube, strict=True)))

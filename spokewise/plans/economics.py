@@ -9,16 +9,16 @@ from spokewise.operators import (
     chart_series,
     economics,
     fleet_summary,
-    moments,
     revenue,
     seasonality,
     stations,
 )
 from spokewise.plans import reports
 from spokewise.policy import FlatCostPolicy, FleetPolicy, ScenarioGrid, Tariff
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.moments import correlations
 from spokewise.session import side_by_side
-from spokewise.sources.outputs import publishing
-from spokewise.sources.scratch import materialize, output_folder
+from spokewise.sources.outputs import Outputs, output_folder, publishing
 from spokewise.sources.tables import read_table, read_trips
 
 
@@ -29,27 +29,30 @@ def bike_unit_economics(
     tariff: Tariff = Tariff(),
     fleet: FleetPolicy = FleetPolicy(),
     grid: ScenarioGrid = ScenarioGrid(),
+    charts: bool = False,
 ) -> DataFrame:
     """Classify the bikes, price their trips and draw up each bike's profit and return.
 
-    Writes these statements, the summary by category, the sensitivity analysis and a text report,
-    all from one pass over the trips. Returns the statements.
+    Writes these statements, the summary by category, the sensitivity analysis, a text report
+    and, with ``charts``, the data of every fleet chart, all from one pass over the trips.
+    Returns the statements.
     """
     trips = read_trips(spark, data_dir, economics.NEEDED_COLUMNS)
     bikes = economics.unit_economics(trips, tariff, fleet)
+    summaries = {
+        "category_summary": fleet_summary.by_category(bikes).orderBy("category"),
+        "sensitivity_analysis": fleet_summary.scenarios(bikes, grid).orderBy("scenario"),
+    }
     with publishing(spark, output_folder(spark, output_dir, "economics")) as outputs:
         figures, *_ = side_by_side(
             spark,
             lambda: fleet_summary.report_figures(bikes, fleet, grid).collect(),
             lambda: outputs.write_csv("bike_economics_detailed", bikes),
-            lambda: outputs.write_summary(
-                "category_summary", fleet_summary.by_category(bikes), "category"
-            ),
-            lambda: outputs.write_summary(
-                "sensitivity_analysis", fleet_summary.scenarios(bikes, grid), "scenario"
-            ),
+            lambda: outputs.write_summaries(**summaries),
         )
         outputs.write_text("economics_report.txt", reports.economics_report(figures, fleet))
+        if charts:
+            _write_chart_data(outputs, bikes, fleet)
     return bikes
 
 
@@ -67,14 +70,13 @@ def flat_cost_economics(
     """
     trips = read_trips(spark, data_dir, (*economics.NEEDED_COLUMNS, "to_station_id"))
     listed = read_table(spark, data_dir, "stations", ("station_id", "station_name"))
+    seasons = revenue.by_season(trips, tariff).orderBy(F.desc("revenue"))
     with publishing(spark, output_folder(spark, output_dir, "flat-economics")) as outputs:
         bikes, *_ = side_by_side(
             spark,
             lambda: materialize(economics.flat_economics(trips, tariff, costs)),
             lambda: outputs.write_csv("station_activity", stations.activity(trips, listed)),
-            lambda: outputs.write_summary(
-                "seasonal_economics", revenue.by_season(trips, tariff), F.desc("revenue")
-            ),
+            lambda: outputs.write_summary("seasonal_economics", seasons),
         )
         priced = bikes.withColumn("bike_price", F.lit(costs.list_price))
         headline, structure, _ = side_by_side(
@@ -202,7 +204,7 @@ def metric_correlations(
 ) -> DataFrame:
     """How the main per-bike figures move together, for a heat map."""
     bikes = _statements(spark, data_dir, tariff, fleet)
-    return moments.correlations(bikes, chart_series.CORRELATED_METRICS)
+    return correlations(bikes, chart_series.CORRELATED_METRICS)
 
 
 def category_profit_spread(
@@ -245,6 +247,28 @@ def roi_load_series(
     return chart_series.return_by_load(_statements(spark, data_dir, tariff, fleet), fleet)
 
 
+def category_profit_bubbles(
+    spark: SparkSession,
+    data_dir: str,
+    tariff: Tariff = Tariff(),
+    fleet: FleetPolicy = FleetPolicy(),
+) -> DataFrame:
+    """Each category's number of bikes against their mean profit, for a bubble chart."""
+    return chart_series.profit_bubbles(_statements(spark, data_dir, tariff, fleet))
+
+
+def _write_chart_data(outputs: Outputs, bikes: DataFrame, fleet: FleetPolicy) -> None:
+    outputs.write_csv("roi_load_series", chart_series.return_by_load(bikes, fleet))
+    outputs.write_summaries(
+        metric_correlations=correlations(bikes, chart_series.CORRELATED_METRICS),
+        category_profit_spread=chart_series.profit_boxes(bikes),
+        average_bike_waterfall=chart_series.waterfall(bikes),
+        category_radar_scores=chart_series.radar_scores(bikes, fleet.labels[:-1]),
+        category_profit_bubbles=chart_series.profit_bubbles(bikes),
+        category_flavor_summary=fleet_summary.by_category_and_flavor(bikes),
+    )
+
+
 def _statements(
     spark: SparkSession, data_dir: str, tariff: Tariff, fleet: FleetPolicy
 ) -> DataFrame:

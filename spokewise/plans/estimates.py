@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import estimates, sampling
 from spokewise.policy import FleetPolicy
-from spokewise.sources.outputs import publishing
-from spokewise.sources.scratch import output_folder
+from spokewise.sources.outputs import output_folder, publishing
 from spokewise.sources.tables import read_trips
 
 
@@ -47,5 +46,6 @@ def stratified_trip_sample(
     spark: SparkSession, data_dir: str, one_in: int = 100, seed: int = 0
 ) -> DataFrame:
     """A repeatable weighted sample of trips in which every season and payer is represented."""
-    trips = read_trips(spark, data_dir).select("trip_id", "starttime", "stoptime", "bikeid", "usertype")
+    columns = ("trip_id", "starttime", "stoptime", "bikeid", "usertype")
+    trips = read_trips(spark, data_dir, columns).select(*columns)
     return sampling.by_season_and_payer(trips, one_in, seed).drop("usertype")

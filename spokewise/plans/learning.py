@@ -20,8 +20,7 @@ from spokewise.models import (
 from spokewise.models.scorecard import Scorecard
 from spokewise.operators import cleaning, demand
 from spokewise.policy import CleaningRules, FleetPolicy, PricingAssumptions, Tariff
-from spokewise.sources.outputs import Outputs, current_outputs, publishing
-from spokewise.sources.scratch import output_folder
+from spokewise.sources.outputs import Outputs, current_outputs, output_folder, publishing
 from spokewise.sources.tables import read_table, read_trips
 
 log = logging.getLogger(__name__)
@@ -40,7 +39,7 @@ def daily_demand_forecast(
     output_dir: str | None = None,
     year: int = forecasts.FORECAST_YEAR,
 ) -> DataFrame:
-    """Forecast a year's daily trips from earlier years; writes the ``forecast`` and its ``errors``."""
+    """Forecast a year's daily trips from earlier years; writes ``forecast`` and ``errors``."""
     forecast = forecasts.daily_forecast(read_trips(spark, data_dir), year)
     return _publish_forecast(forecast, "trips", output_folder(spark, output_dir, "daily-forecast"))
 
@@ -188,5 +187,5 @@ def _publish_forecast(forecast: DataFrame, quantity: str, output_dir: str) -> Da
 
 def _publish_clusters(found: clusters.Clustering, output_dir: str) -> DataFrame:
     with publishing(found.centres.sparkSession, output_dir) as outputs:
-        outputs.write_summary("centres", found.centres, "cluster")
+        outputs.write_summary("centres", found.centres.orderBy("cluster"))
     return found.members

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import bike_timeline, quality
 from spokewise.policy import CleaningRules
-from spokewise.sources.outputs import publishing
-from spokewise.sources.scratch import output_folder
+from spokewise.sources.outputs import output_folder, publishing
 from spokewise.sources.tables import read_table, read_trips
 
 
@@ -20,7 +19,8 @@ def trip_quality_audit(
     spark: SparkSession, data_dir: str, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Per year, how many rows break each assumption of the seasonality and economics jobs."""
-    return quality.audit(read_trips(spark, data_dir), read_table(spark, data_dir, "stations"), rules)
+    stations = read_table(spark, data_dir, "stations")
+    return quality.audit(read_trips(spark, data_dir), stations, rules)
 
 
 def deduplicate_trips(

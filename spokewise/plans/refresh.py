@@ -11,13 +11,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.errors import InputError
 from spokewise.functions import labels, named
 from spokewise.operators import bikes, economics
 from spokewise.policy import FleetPolicy, Tariff
 from spokewise.sources.files import Folder
-from spokewise.sources.outputs import find_outputs, publishing
-from spokewise.sources.scratch import output_folder
-from spokewise.sources.tables import InputError, read_trips
+from spokewise.sources.outputs import find_outputs, output_folder, publishing
+from spokewise.sources.tables import read_trips
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,9 @@ def apply_load(
 
 
 def _with_change(now: DataFrame, before: DataFrame) -> DataFrame:
-    previous = before.select("bike_id", *named(previous_category="category", previous_profit="profit"))
+    previous = before.select(
+        "bike_id", *named(previous_category="category", previous_profit="profit")
+    )
     was = F.col("previous_category")
     change = labels.first_match(
         [(was.isNull(), "new"), (was != F.col("category"), "reclassified")], "same"

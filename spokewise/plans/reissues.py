@@ -6,6 +6,7 @@ therefore be started again, with the same ``output_dir``, and takes up what is l
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import named
 from spokewise.operators import cleaning
-from spokewise.operators.quality import greatest_per_key
 from spokewise.policy import CleaningRules
+from spokewise.scaling.small import few_rows, local_rows
+from spokewise.scaling.versions import greatest_per_key
 from spokewise.sources.files import join_path
-from spokewise.sources.scratch import output_folder
+from spokewise.sources.outputs import output_folder
 from spokewise.sources.stored import MAX_PARTITIONS, StoredTable, text_label
-from spokewise.sources.tables import few_rows, local_rows, read_table
+from spokewise.sources.tables import read_table
 
 # Of several versions of a ride, the greatest in these columns is the current one.
 RIDE_PRECEDENCE = ("delivered_at", "source_file", "ended_at", "started_at")
 
+# When a file was delivered, as text, and which file it was.
+Delivery = tuple[str, str]
+
 
 def reload_reissued_months(
     spark: SparkSession,
@@ -44,7 +49,7 @@ def reload_reissued_months(
     if not table.exists:
         is_valid = cleaning.is_plausible(cleaning.ride_length(), rules)
         counts = rides.groupBy("source_file").agg(F.count_if(is_valid))
-        table.commit(valid, first_rides=dict(_per_file(counts)), deliveries={})
+        table.commit(valid, gather=False, first_rides=dict(_per_file(counts)), deliveries={})
     _replace_files(table, reissues, rules)
     return _describe_files(table)
 
@@ -69,15 +74,12 @@ def upsert_reissued_rides(
     offered = _per_file(reissues.select(_delivery(), "source_file").distinct())
     pending = sorted(set(map(tuple, offered)) - merged)
 
-    if pending or not table.exists:
-        unseen = _rows_of(reissues, pending)
-        _set_aside(unseen if table.exists else unseen.unionByName(rides), folder)
     if not table.exists:
+        _set_aside(rides, folder)
         table.commit(first, merged=[])
-    for _, simultaneous in groupby(pending, key=itemgetter(0)):
-        deliveries = list(simultaneous)
-        merged.update(deliveries)
-        _merge(table, _rows_of(reissues, deliveries), rules, merged=sorted(merged))
+    if pending:
+        _set_aside(_rows_of(reissues, pending), folder)
+        _merge(table, reissues, pending, rules)
 
     current = table.read().where(~F.col("removed"))
     return current.select(
@@ -102,21 +104,19 @@ def _per_file(rows: DataFrame) -> list:
     return few_rows(rows, MAX_PARTITIONS, "monthly files and deliveries")
 
 
-def _rows_of(reissues: DataFrame, deliveries: list[tuple[str, str]]) -> DataFrame:
-    """The rows of some of the few deliveries, each given by its time and its file."""
+def _rows_of(reissues: DataFrame, deliveries: list[Delivery]) -> DataFrame:
+    """The rows of some deliveries, whose number ``_per_file`` has checked."""
     keys = [(datetime.fromisoformat(time), file) for time, file in deliveries]
-    wanted = local_rows(reissues.sparkSession, keys, "delivered_at timestamp_ntz, source_file string")
-    return reissues.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*reissues.columns)
+    schema = "delivered_at timestamp_ntz, source_file string"
+    wanted = F.broadcast(local_rows(reissues.sparkSession, keys, schema))
+    return reissues.join(wanted, wanted.columns, "left_semi").select(*reissues.columns)
 
 
 def _replace_files(table: StoredTable, reissues: DataFrame, rules: CleaningRules) -> None:
     held = table.progress["deliveries"]
     latest = reissues.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
-    newer = {
-        partition: (time, file)
-        for time, file, partition in _per_file(latest.select(_delivery(), "source_file", table.partition))
-        if time > held.get(file, "")
-    }
+    offered = _per_file(latest.select(_delivery(), "source_file", table.partition))
+    newer = {label: (time, file) for time, file, label in offered if time > held.get(file, "")}
     if newer:
         rows = cleaning.valid_rides(_rows_of(reissues, list(newer.values())), rules)
         applied = {file: time for time, file in newer.values()}
@@ -146,15 +146,30 @@ def _current_versions(versions: DataFrame, rules: CleaningRules) -> DataFrame:
     return measured.withColumn("removed", ~is_valid)
 
 
-def _merge(table: StoredTable, delivered: DataFrame, rules: CleaningRules, **progress) -> None:
-    """Rewrite the delivered files and those that hold an earlier version of one of their rides."""
-    ids = delivered.select("ride_id").dropna().distinct()
-    earlier = table.read().join(ids, "ride_id", "left_semi").select("source_file")
-    table.rewrite(
-        table.partitions_of(earlier.union(delivered.select("source_file"))),
-        lambda stored: _current_versions(stored.select(*delivered.columns).union(delivered), rules),
-        **progress,
-    )
+def _merge(
+    table: StoredTable, reissues: DataFrame, pending: list[Delivery], rules: CleaningRules
+) -> None:
+    """Merge the deliveries from the earliest on, with one commit for each time of delivery."""
+    affected = _affected_partitions(table, _rows_of(reissues, pending))
+    for time, simultaneous in groupby(pending, key=itemgetter(0)):
+        deliveries = list(simultaneous)
+        stored = table.read(affected[time]).select(*reissues.columns)
+        current = _current_versions(stored.union(_rows_of(reissues, deliveries)), rules)
+        table.commit(current, affected[time], merged=[*table.progress["merged"], *deliveries])
+
+
+def _affected_partitions(table: StoredTable, delivered: DataFrame) -> dict[str, set[str]]:
+    """Per time of delivery, the partitions that hold or will hold a version of one of its rides.
+
+    One scan of the stored ids serves all deliveries.
+    """
+    versions = delivered.select("ride_id", "source_file", "delivered_at").dropna().distinct()
+    homes = table.read().select("ride_id", "source_file").union(versions.drop("delivered_at"))
+    files = versions.drop("source_file").join(homes, "ride_id").drop("ride_id").distinct()
+    affected = defaultdict(set)
+    for time, label in _per_file(files.select(_delivery(), table.partition)):
+        affected[time].add(label)
+    return affected
 
 
 def _set_aside(rows: DataFrame, folder: str) -> None:
@@ -162,7 +177,7 @@ def _set_aside(rows: DataFrame, folder: str) -> None:
     unidentified = rows.where(F.col("ride_id").isNull())
     label = text_label(F.coalesce(_delivery(), F.lit("first")))
     table = StoredTable(rows.sparkSession, join_path(folder, "unidentified"), rows.schema, label)
-    table.rewrite(
-        table.partitions_of(unidentified),
-        lambda stored: stored.exceptAll(unidentified).union(unidentified),
-    )
+    touched = table.partitions_of(unidentified)
+    if touched:
+        unidentified = table.read(touched).exceptAll(unidentified).union(unidentified)
+    table.commit(unidentified, touched)

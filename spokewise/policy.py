@@ -1,13 +1,15 @@
 """The business rules as plain values: cleaning bounds, tariffs, fleet classes and costs.
 
-Every operator takes the rule it needs as an argument, with the operator's real figures as
-default. Use ``dataclasses.replace`` to try out another figure. Money is in dollars.
+Every job takes the rules it needs as arguments, with the figures in force as default. Use
+``dataclasses.replace`` to try out another figure. Money is in dollars.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from spokewise.errors import InputError
+
 DAYS_PER_YEAR = 365.25
 DAYS_PER_BILLING_MONTH = 30
 REPORT_YEAR = 2025
@@ -66,7 +68,7 @@ class Subscription:
 class Tariff:
     """All fares and fees. A trip that no dated era covers is priced by ``standing_era``."""
 
-    # The operator's price list: day passes, overtime fees and subscriptions.
+    # The price list: day passes, overtime fees and subscriptions.
     dated_eras: tuple[TariffEra, ...] = (
         TariffEra(
             "early",
@@ -163,6 +165,23 @@ class AnomalyRules:
     min_baseline: float = 1.0
 
 
+@dataclass(frozen=True)
+class ServiceHours:
+    """A station is closed for ``hours_needed`` on end, between the crew's two clock hours."""
+
+    hours_needed: int = 3
+    shift_start: int = 8
+    shift_end: int = 18
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.shift_start < self.shift_start + self.hours_needed <= self.shift_end <= 24:
+            raise InputError("the hours needed must fit into a shift within one day")
+
+    @property
+    def possible_starts(self) -> range:
+        return range(self.shift_start, self.shift_end - self.hours_needed + 1)
+
+
 @dataclass(frozen=True)
 class PricingAssumptions:
     """What is believed about customers' response to price before the trips are looked at.

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
-import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.sources.files import Folder, join_path
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if configured:
-        if not (current or "").startswith(join_path(Folder(spark, configured).address(), "")):
+        if not (current and _lies_in(current, configured)):
             context.setCheckpointDir(configured)
     elif current is None:
         if context.master != "local" and not context.master.startswith("local["):
@@ -29,14 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The folder that the caller chose, or else a new one within the shared folder."""
-    if chosen is not None:
-        return str(chosen)
-    return join_path(shared_folder(spark), f"{job}-{uuid.uuid4().hex[:12]}")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, keep them in the shared folder and cut their lineage."""
+    """Pin the rows: compute them once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _lies_in(address: str, folder: str) -> bool:
+    """Whether Spark's full address is that of a subfolder of ``folder``, however that is spelt."""
+    parent = posixpath.dirname(urlsplit(address).path)
+    return parent.endswith(posixpath.normpath(urlsplit(folder).path or "/"))

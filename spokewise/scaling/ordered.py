@@ -11,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, named
-from spokewise.operators.measures import Measures
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.measures import Measures
 from spokewise.session import SLICE_ROWS
-from spokewise.sources.scratch import materialize
 
 MAX_SLICES = 20_000
 # Any group behind this many larger ones holds less than an ordinary task's share of the rows.
@@ -26,12 +26,17 @@ MAX_CROWDED_GROUPS = 2_000
 PROBE_ROWS = 200
 
 
+def slice_count(spark: SparkSession, size: float) -> int:
+    """Over how many tasks to spread about ``size`` rows."""
+    return max(1, min(math.ceil(size / SLICE_ROWS.of(spark)), MAX_SLICES))
+
+
 def in_slices(rows: DataFrame, size: float, *order: ColumnOrName) -> DataFrame:
     """Cut about ``size`` rows into consecutive ranges, numbered in the column ``slice``.
 
     Spark picks the boundaries anew whenever it computes the result, so read it only once.
     """
-    slices = min(math.ceil(size / SLICE_ROWS.of(rows.sparkSession)), MAX_SLICES)
+    slices = slice_count(rows.sparkSession, size)
     return rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
 
 
@@ -58,7 +63,7 @@ class OrderedGroups:
         return rows if self.crowded else rows.repartition(self.key)
 
     def with_previous(self, rows: DataFrame, order: Sequence[str], **columns: str) -> DataFrame:
-        """Add columns of the row before, in ascending ``order`` with nulls last, under new names."""
+        """Add columns of the row before, in rising ``order`` with nulls last, under new names."""
         by = [F.asc_nulls_last(name) for name in order]
         if not self.crowded:
             window = Window.partitionBy(self.key).orderBy(*by)

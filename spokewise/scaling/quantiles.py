@@ -15,12 +15,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName
+from spokewise.functions import ColumnOrName, named
 from spokewise.functions.numbers import clamped
-from spokewise.operators.joins import broadcast_if_small
-from spokewise.operators.ordered import in_slices
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.ordered import in_slices
 from spokewise.session import SLICE_ROWS
-from spokewise.sources.scratch import materialize
 
 
 def value_counts(
@@ -52,8 +52,8 @@ def exact_quantiles(
             name: clamped(F.col("value"), F.col(f"{name}_low"), F.col(f"{name}_high"))
             for name in quantiles
         }
-    exact = [F.percentile(values[name], p, F.col("rows")).alias(name) for name, p in quantiles.items()]
-    return counts.groupBy(*keys).agg(*more, *exact)
+    exact = {name: F.percentile(values[name], p, F.col("rows")) for name, p in quantiles.items()}
+    return counts.groupBy(*keys).agg(*more, *named(**exact))
 
 
 def count_quantiles(

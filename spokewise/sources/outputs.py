@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from spokewise.functions import ColumnOrName
+from spokewise.errors import InputError
+from spokewise.scaling.checkpoints import shared_folder
+from spokewise.scaling.small import few_rows, local_rows
+from spokewise.session import side_by_side
 from spokewise.sources.commits import CommitLog
-from spokewise.sources.files import Folder
-from spokewise.sources.tables import InputError, few_rows, local_rows
+from spokewise.sources.files import Folder, join_path
 
 SUMMARY_ROWS = 100_000
 # Plain CSV as other tools expect it: doubled quotes, untrimmed values and full-precision times.
@@ -51,12 +55,17 @@ class Outputs:
         rows.write.options(**CSV_OPTIONS).csv(self.path(name))
         self._register(name, "csv", rows)
 
-    def write_summary(self, name: str, rows: DataFrame, *order: ColumnOrName) -> list[Row]:
+    def write_summary(self, name: str, rows: DataFrame) -> list[Row]:
         """Write a few rows, such as one per month, as one CSV file, and return them for reports."""
-        found = few_rows(rows.orderBy(*order) if order else rows, SUMMARY_ROWS, f"rows in {name}")
+        found = few_rows(rows, SUMMARY_ROWS, f"rows in {name}")
         self.write_csv(name, local_rows(self.spark, found, rows.schema).coalesce(1))
         return found
 
+    def write_summaries(self, **summaries: DataFrame) -> dict[str, list[Row]]:
+        """``write_summary`` for several at once."""
+        writes = (partial(self.write_summary, name, rows) for name, rows in summaries.items())
+        return dict(zip(summaries, side_by_side(self.spark, *writes), strict=True))
+
     def write_parquet(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
         self._register(name, "parquet", rows)
@@ -80,6 +89,13 @@ class Outputs:
         self.datasets[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
 
 
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """The folder that the caller chose, or else a new one within the shared folder."""
+    if chosen is not None:
+        return str(chosen)
+    return join_path(shared_folder(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
 @contextmanager
 def publishing(spark: SparkSession, output_dir: str, **details: Any) -> Iterator[Outputs]:
     """Write a job's outputs; they become the current ones if the block ends without error."""

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokewise.errors import InputError
 from spokewise.functions import ColumnOrName
+from spokewise.scaling.small import few_rows, local_rows
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import join_path
-from spokewise.sources.tables import few_rows, local_rows
 
 MAX_PARTITIONS = 100_000
+# A partition that has been appended to this often is rewritten in one piece by the next commit.
+MAX_FOLDERS = 32
 _PARTITION = "part"
 
 
@@ -64,19 +67,27 @@ class StoredTable:
         labels = few_rows(rows.select(self.partition).distinct(), MAX_PARTITIONS, "partitions")
         return {label for (label,) in labels if label in self.partitions}
 
-    def commit(self, rows: DataFrame, replace: Iterable[str] = (), **progress: Any) -> None:
-        """Drop the partitions ``replace``, add the rows and note the progress, all at once."""
-        folder = self._log.new_data_folder()
-        (
-            rows.select(*self.schema.names)
-            .withColumn(_PARTITION, self.partition)
-            # Merges small partitions into few files and splits a huge one over many tasks.
-            .hint("rebalance", F.col(_PARTITION))
-            .write.partitionBy(_PARTITION)
-            .parquet(self._log.folder.child(folder))
-        )
+    def commit(
+        self, rows: DataFrame, replace: Iterable[str] = (), gather: bool = True, **progress: Any
+    ) -> None:
+        """Drop the partitions ``replace``, add the rows and note the progress, all at once.
+
+        ``gather`` shuffles each partition's rows into few files, splitting a huge one over many
+        tasks. Rows that are read more or less partition by partition can do without.
+        """
+        scattered = {label for label, held in self.partitions.items() if len(held) >= MAX_FOLDERS}
         replace = set(replace)
-        partitions = {k: list(v) for k, v in self.partitions.items() if k not in replace}
+        rows = rows.select(*self.schema.names)
+        if scattered - replace:
+            rows = rows.union(self.read(scattered - replace))
+        rows = rows.withColumn(_PARTITION, self.partition)
+        if gather:
+            rows = rows.hint("rebalance", F.col(_PARTITION))
+        folder = self._log.new_data_folder()
+        rows.write.partitionBy(_PARTITION).parquet(self._log.folder.child(folder))
+
+        kept = self.partitions.keys() - replace - scattered
+        partitions = {label: list(self.partitions[label]) for label in sorted(kept)}
         for name in self._log.folder.names(join_path(folder, f"{_PARTITION}=*")):
             partitions.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(folder)
         self._log.commit(
@@ -88,18 +99,13 @@ class StoredTable:
             live_folders={name for names in partitions.values() for name in names},
         )
 
-    def rewrite(
-        self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame], **progress: Any
-    ) -> None:
-        """Replace the rows of some partitions by what ``change`` makes of them."""
-        partitions = set(partitions)
-        self.commit(change(self.read(partitions)), partitions, **progress)
-
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a stored table, for readers that know nothing but its folder."""
-    schema = StructType.fromJson(CommitLog(spark, path).latest["schema"])
-    return StoredTable(spark, path, schema, F.lit(None)).read()
+    schema = CommitLog(spark, path).latest.get("schema")
+    if schema is None:
+        raise InputError(f"{path} holds no stored table")
+    return StoredTable(spark, path, StructType.fromJson(schema), F.lit(None)).read()
 
 
 def hash_bucket(key: str, buckets: int) -> Column:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from spokewise.errors import InputError
 from spokewise.sources.files import Folder
 from spokewise.sources.schemas import TABLES
 
@@ -18,10 +16,6 @@ CSV_INPUT_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mod
 _SUFFIXES = (".parquet", *CSV_SUFFIXES, "")
 
 
-class InputError(ValueError):
-    """An input is missing, or lacks a column that the job needs."""
-
-
 def find_table(
     spark: SparkSession, data_dir: str, table: str, suffixes: Sequence[str] = _SUFFIXES
 ) -> str | None:
@@ -78,29 +72,13 @@ def require_columns(present: Iterable[str], needed: Iterable[str], where: str) -
         raise InputError(f"{where} lacks the column(s) {', '.join(missing)}")
 
 
-def local_rows(
-    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
-    """A few constant rows as a DataFrame whose size the optimizer knows."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def few_rows(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a list that has to be short, such as file names, and refuse if it is not."""
-    found = rows.take(limit + 1)
-    if len(found) > limit:
-        raise InputError(f"expected at most {limit:,} {what}")
-    return found
-
-
 def _as_declared(name: str, found: str, declared: str) -> Column:
     value = F.col(name)
     if found != "string":
         return value.cast(declared)
     # Exports write whole numbers as '1985.0' and long durations as '1,783.0'.
     noise = {"int": r"\.0\z", "bigint": r"\.0\z", "double": ","}.get(declared)
-    parsed = (F.regexp_replace(value, noise, "") if noise else value).try_cast(declared)
+    readings = [value, F.regexp_replace(value, noise, "")] if noise else [value]
+    parsed = (reading.try_cast(declared) for reading in readings)
     complaint = F.concat(F.lit(f"column {name}: not a {declared}: "), value)
-    return F.when(value.isNotNull(), F.coalesce(parsed, F.raise_error(complaint)))
+    return F.when(value.isNotNull(), F.coalesce(*parsed, F.raise_error(complaint)))

@@ -12,7 +12,7 @@ _PACKAGE = Path(__file__).parent
 
 
 def load(*more_folders: Path) -> dict[str, str]:
-    """The statements by name. Where one says ``{other}``, that statement is put in as a subquery."""
+    """The statements by name. Where one says ``{other}``, that one is put in as a subquery."""
     folders = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql", *more_folders)
     texts = {
         path.stem: path.read_text(encoding="utf-8")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from spokewise.functions import calendar, each_of, named
 from spokewise.functions.numbers import percent
 from spokewise.operators import cleaning, stations
-from spokewise.operators.quality import greatest_per_key
 from spokewise.policy import CleaningRules
-from spokewise.sources.scratch import output_folder
+from spokewise.scaling.versions import greatest_per_key
+from spokewise.sources.outputs import output_folder
 from spokewise.sources.stored import StoredTable
 from spokewise.streaming import runner
 from spokewise.streaming.runner import Pace

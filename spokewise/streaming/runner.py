@@ -51,7 +51,8 @@ def append_rows(output_dir: str, pace: Pace, **streams: DataFrame) -> list[DataF
     with ExitStack() as running:
         queries = []
         for name, stream in streams.items():
-            writer = stream.writeStream.format("parquet").option("path", join_path(output_dir, name))
+            path = join_path(output_dir, name)
+            writer = stream.writeStream.format("parquet").option("path", path)
             queries.append(running.enter_context(_started(writer, output_dir, name, pace)))
         _wait_for(queries)
     return [

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from spokewise.functions import calendar, named, pricing
 from spokewise.functions.numbers import total
 from spokewise.operators import bike_timeline, bikes, economics
-from spokewise.operators.measures import Measures
 from spokewise.policy import Tariff
-from spokewise.sources.scratch import output_folder
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.small import few_rows
+from spokewise.sources.outputs import output_folder
 from spokewise.sources.stored import MAX_PARTITIONS, StoredTable, hash_bucket
-from spokewise.sources.tables import few_rows
 from spokewise.streaming import runner
 from spokewise.streaming.runner import Pace
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import bitsets, calendar, finance, geo, labels, numbers, pricing
 from spokewise.policy import Fare, Tariff, TariffEra
-from spokewise.sources.tables import local_rows
+from spokewise.scaling.small import local_rows
 from tests.tables import at, frame, trip
 
 
