@@ -5,6 +5,10 @@ from pathlib import Path
 
 import duckdb
 
+from spokewise import sql_statements
+
+STATEMENTS = sql_statements.load()
+
 
 def run_sql(statement, data_dir):
     """The column names and rows of a statement over the tables of a data folder."""
@@ -16,6 +20,13 @@ def run_sql(statement, data_dir):
         return result.columns, result.fetchall()
 
 
+def assert_as_stated(result, name, data_dir):
+    """The DataFrame has the columns and rows that the SQL of that name gives for the folder."""
+    columns, expected = run_sql(STATEMENTS[name], data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, expected)
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Either side is a DataFrame or any rows."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -16,6 +16,11 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Hundreds of tiny queries never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=384m -XX:+UseParallelGC"
+            ),
+            "spark.driver.memory": "2g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

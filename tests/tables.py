@@ -1,5 +1,6 @@
 """Building small input tables. All rows here are made up for the tests."""
 
+import csv
 import math
 import random
 import uuid
@@ -86,6 +87,24 @@ def write(folder, files=1, **tables):
     return str(folder)
 
 
+def write_csv(path, rows):
+    """Write the rows as one CSV file, with the columns in the order of the first row."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, rows[0].keys())
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def read_csv(folder):
+    """The rows of a written CSV dataset as another tool would read them."""
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def read(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
