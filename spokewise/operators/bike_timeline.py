@@ -1,7 +1,7 @@
 """What shows when each bike's trips are put in order: overlaps, moves, rests and bursts.
 
 No task ever sorts all trips of a crowded bike. Rests and bursts first reduce the trips to
-stretches of time too short to hide a gap; overlaps and moves use ``OrderedGroups``.
+stretches of time too short to hide a gap; overlaps and moves use ``within_groups``.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from spokewise.functions import bitsets, calendar, each_of, named
 from spokewise.functions.numbers import finite, one_if
 from spokewise.operators.bikes import with_bike
 from spokewise.scaling.measures import Measures
-from spokewise.scaling.ordered import OrderedGroups
+from spokewise.scaling.ordered import Groups, within_groups
 
 MIN_IDLE = timedelta(days=7)
 SESSION_GAP = timedelta(minutes=60)
+_INTERVAL = ("bikeid", "starttime", "stoptime")
+_LEG = ("starttime", "stoptime", "from_station_id", "to_station_id")
 
 
 def overlaps(trips: DataFrame) -> DataFrame:
@@ -28,43 +30,13 @@ def overlaps(trips: DataFrame) -> DataFrame:
     No pairs are formed. An interval overlaps all that start before it stops, except itself and
     those that have stopped by the time it starts; both numbers are running counts.
     """
-    interval = ["bikeid", "starttime", "stoptime"]
-    rows = with_bike(trips).where(F.col("stoptime") > F.col("starttime")).select(*interval)
-    timelines = OrderedGroups(rows, "bikeid")
-    intervals = timelines.gathered(rows).groupBy(*interval).agg(F.count("*").alias("source_rows"))
-
-    starts = F.col("starts")
-    events = intervals.select(
-        "*",
-        each_of(
-            {"time": "starttime", "starts": F.lit(True)},
-            {"time": "stoptime", "starts": F.lit(False)},
-        ),
-    )
-    counts = Measures(started=(F.sum, one_if(starts)), stopped=(F.sum, one_if(~starts)))
-    # At one instant stops come before starts, so intervals that only touch do not count.
-    events = timelines.fold_earlier(events, ["time", "starts"], counts)
-    others = F.sum(F.when(starts, -F.col("stopped")).otherwise(F.col("started") - 1))
-    return (
-        events.groupBy(*interval)
-        .agg(*named(overlap_count=others, source_rows=F.max("source_rows")))
-        .where(F.col("overlap_count") > 0)
-    )
+    intervals = with_bike(trips).where(F.col("stoptime") > F.col("starttime")).select(*_INTERVAL)
+    return within_groups(intervals, "bikeid", _overlapping)
 
 
 def relocations(trips: DataFrame) -> DataFrame:
     """Per pair of stations, how often a bike left at the first was next taken from the second."""
-    leg = ["starttime", "stoptime", "from_station_id", "to_station_id"]
-    rows = with_bike(trips).select("bikeid", *leg)
-    timelines = OrderedGroups(rows, "bikeid")
-    legs = timelines.with_previous(
-        timelines.gathered(rows).distinct(),
-        leg,
-        left_station_id="to_station_id",
-        left_at="stoptime",
-    )
-    moves = legs.where(F.col("left_station_id") != F.col("from_station_id"))
-
+    moves = within_groups(with_bike(trips).select("bikeid", *_LEG), "bikeid", _after_a_move)
     gap = F.greatest(calendar.seconds_between("left_at", "starttime"), F.lit(0.0))
     measures = Measures(
         moves=(F.sum, F.lit(1)),
@@ -116,6 +88,31 @@ def join_sessions(parts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return _session_measures().merge(numbered, "bikeid", "session").drop("session")
 
 
+def _overlapping(intervals: DataFrame, timelines: Groups) -> DataFrame:
+    ends = each_of(
+        {"time": "starttime", "starts": F.lit(True)}, {"time": "stoptime", "starts": F.lit(False)}
+    )
+    events = intervals.groupBy(*_INTERVAL).agg(F.count("*").alias("source_rows")).select("*", ends)
+    starts = F.col("starts")
+    counts = Measures(started=(F.sum, one_if(starts)), stopped=(F.sum, one_if(~starts)))
+    others = F.sum(F.when(starts, -F.col("stopped")).otherwise(F.col("started") - 1))
+    # At one instant stops come before starts, so intervals that only touch do not count.
+    return (
+        timelines.fold_earlier(events, ["time", "starts"], counts)
+        .groupBy(*_INTERVAL)
+        .agg(*named(overlap_count=others, source_rows=F.max("source_rows")))
+        .where(F.col("overlap_count") > 0)
+    )
+
+
+def _after_a_move(legs: DataFrame, timelines: Groups) -> DataFrame:
+    """The legs that begin at another station than the one their bike was left at."""
+    linked = timelines.with_previous(
+        legs.distinct(), _LEG, left_station_id="to_station_id", left_at="stoptime"
+    )
+    return linked.where(F.col("left_station_id") != F.col("from_station_id"))
+
+
 def _session_measures() -> Measures:
     return Measures(
         session_start=(F.min, F.col("starttime")),

@@ -99,6 +99,8 @@ def heavy_routes(trips: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     counts = (
         routes.groupBy("merge_group")
         .agg(*named(sketch=sketch, total_trips=F.count("*")))
+        # Without a key, a task that has no sketches would hand on one that cannot be read.
+        .groupBy(F.lit(ALL))
         .agg(*named(sketch=merged, total_trips=F.sum("total_trips")))
         .select("total_trips", F.inline(frequent))
     )

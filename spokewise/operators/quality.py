@@ -10,7 +10,7 @@ from spokewise.functions.numbers import finite, percent, total
 from spokewise.operators.cleaning import is_plausible
 from spokewise.policy import CleaningRules
 from spokewise.scaling.joins import broadcast_if_small
-from spokewise.scaling.versions import greatest_per_key
+from spokewise.scaling.versions import without_repeats
 
 # Early clock times are whole minutes, so the dock's duration may differ from them by this much.
 CLOCK_TOLERANCE_SECONDS = 60
@@ -106,6 +106,4 @@ def audit(
 
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One row per trip number. Rows without a number cannot be matched and all stay."""
-    trips = trips.drop("copies")
-    unnumbered = trips.where(F.col("trip_id").isNull()).withColumn("copies", F.lit(1).cast("long"))
-    return greatest_per_key(trips, ["trip_id"], TRIP_PRECEDENCE).unionByName(unnumbered)
+    return without_repeats(trips.drop("copies"), "trip_id", TRIP_PRECEDENCE)

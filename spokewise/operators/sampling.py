@@ -17,7 +17,7 @@ from spokewise.functions import ColumnOrName, calendar, labels, named, pricing
 from spokewise.functions.numbers import nth
 from spokewise.scaling.checkpoints import materialize
 from spokewise.scaling.measures import Measures
-from spokewise.scaling.ordered import OrderedGroups
+from spokewise.scaling.ordered import within_groups
 from spokewise.session import SLICE_ROWS
 
 _STRATA = range(1, 2 * len(labels.SEASONS) + 1)
@@ -37,8 +37,9 @@ def by_season_and_payer(trips: DataFrame, one_in: int = 100, seed: int = 0) -> D
     ]
 
     candidates = materialize(_with_priority_below(rows, nth(cutoffs, "stratum"), seed))
-    ranked = OrderedGroups(candidates, "stratum").fold_earlier(
-        candidates, ["priority"], Measures(ahead=(F.sum, F.lit(1)))
+    ahead = Measures(ahead=(F.sum, F.lit(1)))
+    ranked = within_groups(
+        candidates, "stratum", lambda some, strata: strata.fold_earlier(some, ["priority"], ahead)
     )
     size, quota = nth(sizes, "stratum").cast("long"), nth(quotas, "stratum")
     return ranked.where(F.coalesce("ahead", F.lit(0)) < quota).select(

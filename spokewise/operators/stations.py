@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from spokewise.functions import bitsets, calendar, each_of, geo, labels, named
 from spokewise.functions.numbers import finite, nth, one_if, percent
 from spokewise.scaling.checkpoints import materialize
-from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.joins import broadcast_if_small, is_small
 from spokewise.scaling.measures import Measures
 from spokewise.scaling.quantiles import exact_quantiles, value_counts
 
 ROUTE = ("from_station_id", "to_station_id")
 TOP_ROUTES = 20
 WALKING_DISTANCE_M = 300.0
+_CUBE = ("cube_x", "cube_y", "cube_z")
 
 
 def on_routes(trips: DataFrame) -> DataFrame:
@@ -167,33 +168,37 @@ def with_nearest_station(
     touches. A row is compared only with the list of its own cube, and rows are never grouped,
     so it does not matter how many of them share a spot.
     """
-    edge = 2 * within_m
-    spots = located(stations).groupBy("latitude", "longitude").agg(
-        F.min(F.struct("station_id", "station_name")).alias("station")
-    )
-    axes = ["cube_x", "cube_y", "cube_z"]
-    for axis, metres in zip(axes, geo.point_in_space("latitude", "longitude"), strict=True):
-        reach = F.sequence(F.floor((metres - within_m) / edge), F.floor((metres + within_m) / edge))
-        spots = spots.withColumn(axis, F.explode(reach))
-    cubes = spots.groupBy(*axes).agg(
-        F.collect_list(F.struct("latitude", "longitude", "station")).alias("candidates")
-    )
+    cubes = _stations_by_cube(stations, within_m)
+    usable, point = geo.is_position(latitude, longitude), geo.point_in_space(latitude, longitude)
+    own_cube = [F.when(usable, _cube(metres, within_m)) for metres in point]
 
     def measured(spot: Column) -> Column:
         metres = geo.distance_m(latitude, longitude, spot.latitude, spot.longitude)
         return F.struct(metres.alias("metres"), spot.station.alias("station"))
 
-    usable = geo.is_position(latitude, longitude)
-    point = geo.point_in_space(latitude, longitude)
-    cube = [F.when(usable, F.floor(metres / edge)) for metres in point]
     in_reach = F.filter(F.transform("candidates", measured), lambda spot: spot.metres <= within_m)
     return (
-        rows.withColumns(dict(zip(axes, cube, strict=True)))
-        .join(broadcast_if_small(materialize(cubes)), axes, "left")
+        rows.withColumns(dict(zip(_CUBE, own_cube, strict=True)))
+        .join(F.broadcast(cubes) if is_small(stations) else cubes, list(_CUBE), "left")
         .withColumn("nearest", F.array_min(in_reach))
         .select(*rows.columns, "nearest.station.*", F.col("nearest.metres").alias("distance_m"))
     )
 
 
+def _stations_by_cube(stations: DataFrame, within_m: float) -> DataFrame:
+    """The ``candidates`` of each cube: one station for every spot within a short walk of it."""
+    first_station = F.min(F.struct("station_id", "station_name")).alias("station")
+    spots = located(stations).groupBy("latitude", "longitude").agg(first_station)
+    for axis, metres in zip(_CUBE, geo.point_in_space("latitude", "longitude"), strict=True):
+        reach = F.sequence(_cube(metres - within_m, within_m), _cube(metres + within_m, within_m))
+        spots = spots.withColumn(axis, F.explode(reach))
+    candidates = F.collect_list(F.struct("latitude", "longitude", "station"))
+    return spots.groupBy(*_CUBE).agg(candidates.alias("candidates"))
+
+
+def _cube(metres: Column, within_m: float) -> Column:
+    return F.floor(metres / (2 * within_m))
+
+
 def _at_this_end(departure_column: str, arrival_column: str) -> Column:
     return F.when(F.col("departs"), F.col(departure_column)).otherwise(F.col(arrival_column))

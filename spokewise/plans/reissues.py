@@ -1,4 +1,4 @@
-"""Keeping the stored rides current when monthly files are delivered again.
+"""Keeping the stored rides current when monthly files are added or delivered again.
 
 Rows and the note of which deliveries they reflect change in one commit. A run that stops can
 therefore be started again, with the same ``output_dir``, and takes up what is left.
@@ -7,29 +7,21 @@ therefore be started again, with the same ``output_dir``, and takes up what is l
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import datetime
 from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions import named
-from spokewise.operators import cleaning
+from spokewise.operators import cleaning, deliveries
+from spokewise.operators.deliveries import FIRST, Delivery, delivery_time
 from spokewise.policy import CleaningRules
 from spokewise.scaling.small import few_rows, local_rows
-from spokewise.scaling.versions import greatest_per_key
 from spokewise.sources.files import join_path
 from spokewise.sources.outputs import output_folder
 from spokewise.sources.stored import MAX_PARTITIONS, StoredTable, text_label
 from spokewise.sources.tables import read_table
 
-# Of several versions of a ride, the greatest in these columns is the current one.
-RIDE_PRECEDENCE = ("delivered_at", "source_file", "ended_at", "started_at")
-
-# When a file was delivered, as text, and which file it was.
-Delivery = tuple[str, str]
-
 
 def reload_reissued_months(
     spark: SparkSession,
@@ -39,17 +31,14 @@ def reload_reissued_months(
 ) -> DataFrame:
     """Store the valid rides by monthly file, and replace each file by its latest delivery.
 
-    Only reissued files are written again. Returns, per file, the delivery that it holds and its
-    rides before and after.
+    Only new and reissued files are written. Returns, per file, the delivery that it holds and
+    its rides before and after.
     """
     rides, reissues = _read_feed(spark, data_dir)
-    valid = cleaning.valid_rides(rides, rules)
     folder = join_path(output_folder(spark, output_dir, "monthly-rides"), "rides")
-    table = StoredTable(spark, folder, valid.schema, text_label("source_file"))
-    if not table.exists:
-        is_valid = cleaning.is_plausible(cleaning.ride_length(), rules)
-        counts = rides.groupBy("source_file").agg(F.count_if(is_valid))
-        table.commit(valid, gather=False, first_rides=dict(_per_file(counts)), deliveries={})
+    schema = cleaning.valid_rides(rides, rules).schema
+    table = StoredTable(spark, folder, schema, text_label("source_file"))
+    _add_new_files(table, rides, rules)
     _replace_files(table, reissues, rules)
     return _describe_files(table)
 
@@ -67,19 +56,18 @@ def upsert_reissued_rides(
     Returns the rides that are not removed.
     """
     rides, reissues = _read_feed(spark, data_dir)
-    folder = output_folder(spark, output_dir, "current-rides")
-    first = _current_versions(rides, rules)
-    table = StoredTable(spark, join_path(folder, "rides"), first.schema, text_label("source_file"))
-    merged = {tuple(delivery) for delivery in table.progress.get("merged", ())}
-    offered = _per_file(reissues.select(_delivery(), "source_file").distinct())
-    pending = sorted(set(map(tuple, offered)) - merged)
+    feed, folder = rides.union(reissues), output_folder(spark, output_dir, "current-rides")
+    schema = deliveries.judged(feed, rules).schema
+    table = StoredTable(spark, join_path(folder, "rides"), schema, text_label("source_file"))
+    offered = _per_file(feed.select(delivery_time(), "source_file").distinct())
 
+    if pending := _unmerged(table, offered):
+        _set_aside(deliveries.rows_of(feed, pending), join_path(folder, "unidentified"))
     if not table.exists:
-        _set_aside(rides, folder)
-        table.commit(first, merged=[])
-    if pending:
-        _set_aside(_rows_of(reissues, pending), folder)
-        _merge(table, reissues, pending, rules)
+        first = [delivery for delivery in pending if delivery.time == FIRST]
+        table.commit(deliveries.current_versions(rides, rules), merged=first)
+    if pending := _unmerged(table, offered):
+        _merge(table, feed, pending, rules)
 
     current = table.read().where(~F.col("removed"))
     return current.select(
@@ -95,32 +83,32 @@ def _read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return rides, read_table(spark, data_dir, "ride_reissues", rides.columns).select(*rides.columns)
 
 
-def _delivery() -> Column:
-    """The time of a delivery as text, which sorts like the time and can be noted in a commit."""
-    return F.col("delivered_at").cast("string")
-
-
-def _per_file(rows: DataFrame) -> list:
+def _per_file(rows: DataFrame) -> list[Row]:
     return few_rows(rows, MAX_PARTITIONS, "monthly files and deliveries")
 
 
-def _rows_of(reissues: DataFrame, deliveries: list[Delivery]) -> DataFrame:
-    """The rows of some deliveries, whose number ``_per_file`` has checked."""
-    keys = [(datetime.fromisoformat(time), file) for time, file in deliveries]
-    schema = "delivered_at timestamp_ntz, source_file string"
-    wanted = F.broadcast(local_rows(reissues.sparkSession, keys, schema))
-    return reissues.join(wanted, wanted.columns, "left_semi").select(*reissues.columns)
+def _add_new_files(table: StoredTable, rides: DataFrame, rules: CleaningRules) -> None:
+    """Store the first deliveries not seen before, unless a reissue has overtaken them."""
+    known, held = table.progress.get("first_rides", {}), table.progress.get("deliveries", {})
+    unseen = rides.where(~F.col("source_file").isin(list(known)))
+    is_valid = cleaning.is_plausible(cleaning.ride_length(), rules)
+    counts = dict(_per_file(unseen.groupBy("source_file").agg(F.count_if(is_valid))))
+    if counts or not table.exists:
+        rows = cleaning.valid_rides(unseen.where(~F.col("source_file").isin(list(held))), rules)
+        table.commit(rows, gather=False, first_rides=known | counts, deliveries=held)
 
 
 def _replace_files(table: StoredTable, reissues: DataFrame, rules: CleaningRules) -> None:
     held = table.progress["deliveries"]
     latest = reissues.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
-    offered = _per_file(latest.select(_delivery(), "source_file", table.partition))
-    newer = {label: (time, file) for time, file, label in offered if time > held.get(file, "")}
+    offered = _per_file(latest.select(table.partition, delivery_time(), "source_file"))
+    newer = {
+        label: Delivery(time, file) for label, time, file in offered if time > held.get(file, FIRST)
+    }
     if newer:
-        rows = cleaning.valid_rides(_rows_of(reissues, list(newer.values())), rules)
+        rows = cleaning.valid_rides(deliveries.rows_of(reissues, list(newer.values())), rules)
         applied = {file: time for time, file in newer.values()}
-        table.commit(rows, replace=newer, deliveries=held | applied)
+        table.commit(rows, replace=newer, gather=False, deliveries=held | applied)
 
 
 def _describe_files(table: StoredTable) -> DataFrame:
@@ -139,44 +127,32 @@ def _describe_files(table: StoredTable) -> DataFrame:
     return files.join(stored, "source_file", "left").fillna(0)
 
 
-def _current_versions(versions: DataFrame, rules: CleaningRules) -> DataFrame:
-    winners = greatest_per_key(versions, ["ride_id"], RIDE_PRECEDENCE).drop("copies")
-    is_valid = cleaning.is_plausible("ride_length_seconds", rules).eqNullSafe(True)
-    measured = winners.withColumn("ride_length_seconds", cleaning.ride_length())
-    return measured.withColumn("removed", ~is_valid)
+def _unmerged(table: StoredTable, offered: list[Row]) -> list[Delivery]:
+    merged = map(Delivery._make, table.progress.get("merged", ()))
+    return sorted(set(map(Delivery._make, offered)).difference(merged))
 
 
 def _merge(
-    table: StoredTable, reissues: DataFrame, pending: list[Delivery], rules: CleaningRules
+    table: StoredTable, feed: DataFrame, pending: list[Delivery], rules: CleaningRules
 ) -> None:
     """Merge the deliveries from the earliest on, with one commit for each time of delivery."""
-    affected = _affected_partitions(table, _rows_of(reissues, pending))
-    for time, simultaneous in groupby(pending, key=itemgetter(0)):
-        deliveries = list(simultaneous)
-        stored = table.read(affected[time]).select(*reissues.columns)
-        current = _current_versions(stored.union(_rows_of(reissues, deliveries)), rules)
-        table.commit(current, affected[time], merged=[*table.progress["merged"], *deliveries])
-
-
-def _affected_partitions(table: StoredTable, delivered: DataFrame) -> dict[str, set[str]]:
-    """Per time of delivery, the partitions that hold or will hold a version of one of its rides.
-
-    One scan of the stored ids serves all deliveries.
-    """
-    versions = delivered.select("ride_id", "source_file", "delivered_at").dropna().distinct()
-    homes = table.read().select("ride_id", "source_file").union(versions.drop("delivered_at"))
-    files = versions.drop("source_file").join(homes, "ride_id").drop("ride_id").distinct()
+    files = deliveries.affected_files(table.read(), deliveries.rows_of(feed, pending))
     affected = defaultdict(set)
-    for time, label in _per_file(files.select(_delivery(), table.partition)):
+    for time, label in _per_file(files.select(delivery_time(), table.partition)):
         affected[time].add(label)
-    return affected
+
+    for time, group in groupby(pending, key=lambda delivery: delivery.time):
+        simultaneous = list(group)
+        delivered = deliveries.rows_of(feed, simultaneous)
+        current = deliveries.updated(table.read(affected[time]), delivered, rules)
+        merged = [*table.progress["merged"], *simultaneous]
+        table.commit(current, affected[time], gather=False, merged=merged)
 
 
-def _set_aside(rows: DataFrame, folder: str) -> None:
+def _set_aside(rows: DataFrame, path: str) -> None:
     """Store the rows without a ride id, in place of any that their deliveries have left before."""
     unidentified = rows.where(F.col("ride_id").isNull())
-    label = text_label(F.coalesce(_delivery(), F.lit("first")))
-    table = StoredTable(rows.sparkSession, join_path(folder, "unidentified"), rows.schema, label)
+    table = StoredTable(rows.sparkSession, path, rows.schema, text_label(delivery_time()))
     touched = table.partitions_of(unidentified)
     if touched:
         unidentified = table.read(touched).exceptAll(unidentified).union(unidentified)

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current and _lies_in(current, configured)):
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spokewise-"))
     return context.getCheckpointDir()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
-from spokewise.functions import ColumnOrName
+from spokewise.functions import ColumnOrName, named
 
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -32,5 +32,12 @@ class Measures:
 
     def merge(self, totals: DataFrame, *keys: ColumnOrName, **more: Column) -> DataFrame:
         """The figures of each group of earlier totals, and any further aggregates."""
-        merged = {name: add(name) for name, (add, _) in self.figures.items()} | more
-        return totals.groupBy(*keys).agg(*(value.alias(name) for name, value in merged.items()))
+        return totals.groupBy(*keys).agg(*named(**self.merged(), **more))
+
+    def merged(self) -> dict[str, Column]:
+        """The aggregates that combine earlier totals."""
+        return {name: add(name) for name, (add, _) in self.figures.items()}
+
+    def of_each(self, rows: DataFrame) -> DataFrame:
+        """Add the totals of every input row on its own."""
+        return rows.withColumns({name: value for name, (_, value) in self.figures.items()})

@@ -9,9 +9,9 @@ row, and the same window then runs per slice.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import ColumnOrName, named
@@ -40,67 +40,81 @@ def in_slices(rows: DataFrame, size: float, *order: ColumnOrName) -> DataFrame:
     return rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
 
 
-class OrderedGroups:
-    """The groups that a non-null ``key`` forms in ``rows``, or in anything made of them.
+class Groups:
+    """Groups of rows by a non-null ``key``, each of which one task can sort."""
 
-    Group sizes are estimated once. The estimate only decides how a group is sorted: every row
-    is processed, and the results are the same either way.
-    """
-
-    def __init__(self, rows: DataFrame, key: str):
-        slice_rows = SLICE_ROWS.of(rows.sparkSession)
-        share = min(1.0, PROBE_ROWS / slice_rows)
-        sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
-        largest = sizes.where(F.col("count") > slice_rows * share).orderBy(F.desc("count"))
+    def __init__(self, key: str):
         self.key = key
-        self.crowded = {value: seen / share for value, seen in largest.take(MAX_CROWDED_GROUPS)}
-
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the key right away if no group is crowded.
-
-        Later aggregations and windows within the groups then share this one shuffle.
-        """
-        return rows if self.crowded else rows.repartition(self.key)
 
     def with_previous(self, rows: DataFrame, order: Sequence[str], **columns: str) -> DataFrame:
         """Add columns of the row before, in rising ``order`` with nulls last, under new names."""
-        by = [F.asc_nulls_last(name) for name in order]
-        if not self.crowded:
-            window = Window.partitionBy(self.key).orderBy(*by)
-            return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
+        window = Window.partitionBy(self.key).orderBy(*map(F.asc_nulls_last, order))
+        return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
+
+    def fold_earlier(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], measures: Measures
+    ) -> DataFrame:
+        """Add each measure over the group's earlier rows; it is null in the group's first row."""
+        return _folded(measures.of_each(rows), [self.key], order, measures)
+
 
+class CrowdedGroups(Groups):
+    """Groups that hold about ``size`` rows together and have to be sorted in slices."""
+
+    def __init__(self, key: str, size: float):
+        super().__init__(key)
+        self.size = size
+
+    def with_previous(self, rows: DataFrame, order: Sequence[str], **columns: str) -> DataFrame:
         # The row before is the greatest of the earlier ones, and a maximum can be carried along.
         rank = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
         row = F.struct(F.struct(*rank).alias("rank"), *named(**columns))
+        by = [F.asc_nulls_last(name) for name in order]
         folded = self.fold_earlier(rows, by, Measures(previous=(F.max, row)))
         return folded.select(*rows.columns, *(f"previous.{name}" for name in columns))
 
     def fold_earlier(
         self, rows: DataFrame, order: Sequence[ColumnOrName], measures: Measures
     ) -> DataFrame:
-        """Add each measure over the group's earlier rows; it is null in the group's first row."""
-        key, figures = self.key, measures.figures
-        rows = rows.withColumns({name: value for name, (_, value) in figures.items()})
-
-        def folded(within: list[str], by: Sequence[ColumnOrName]) -> dict[str, Column]:
-            window = Window.partitionBy(*within).orderBy(*by)
-            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: add(name).over(earlier) for name, (add, _) in figures.items()}
-
-        if not self.crowded:
-            return rows.withColumns(folded([key], order))
-
-        is_crowded = F.col(key).isin(list(self.crowded))
-        size = sum(self.crowded.values())
-        sliced = materialize(in_slices(rows.where(is_crowded), size, key, *order))
-        carried = measures.merge(sliced, key, "slice").withColumns(
-            {**folded([key], ["slice"]), "carried": F.lit(True)}
-        )
-        return (
-            rows.where(~is_crowded)
-            .unionByName(sliced, allowMissingColumns=True)
-            .unionByName(carried, allowMissingColumns=True)
-            .withColumns(folded([key, "slice"], [F.asc_nulls_last("carried"), *order]))
-            .where(F.col("carried").isNull())
-            .select(*rows.columns)
+        sliced = materialize(in_slices(rows, self.size, self.key, *order))
+        summaries = measures.total(sliced, self.key, "slice")
+        carried = _folded(summaries, [self.key], ["slice"], measures)
+        both = measures.of_each(sliced).unionByName(
+            carried.withColumn("carried", F.lit(True)), allowMissingColumns=True
         )
+        folded = _folded(both, [self.key, "slice"], [F.asc_nulls_last("carried"), *order], measures)
+        return folded.where(F.col("carried").isNull()).drop("slice", "carried")
+
+
+def within_groups(
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Apply ``compute`` to the rows of the ordinary groups and to those of the crowded ones.
+
+    Ordinary groups are shuffled by their key up front, so all aggregations and windows within
+    them share this one shuffle. Group sizes are estimated, but that only decides which way a
+    group takes: every row is processed, and both ways give the same result.
+    """
+    sizes = crowded_sizes(rows, key)
+    is_crowded = F.col(key).isin(list(sizes))
+    ordinary = compute(rows.where(~is_crowded).repartition(key), Groups(key))
+    if not sizes:
+        return ordinary
+    crowded = compute(rows.where(is_crowded), CrowdedGroups(key, sum(sizes.values())))
+    return ordinary.unionByName(crowded)
+
+
+def crowded_sizes(rows: DataFrame, key: str) -> dict[object, float]:
+    """The estimated size of each group that has more rows than a slice."""
+    slice_rows = SLICE_ROWS.of(rows.sparkSession)
+    share = min(1.0, PROBE_ROWS / slice_rows)
+    sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    largest = sizes.where(F.col("count") > slice_rows * share).orderBy(F.desc("count"))
+    return {value: seen / share for value, seen in largest.take(MAX_CROWDED_GROUPS)}
+
+
+def _folded(
+    rows: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
+) -> DataFrame:
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: each.over(earlier) for name, each in measures.merged().items()})

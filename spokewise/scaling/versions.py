@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import is_small
+
 
 def greatest_per_key(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()
@@ -23,3 +26,19 @@ def greatest_per_key(
         .agg(F.max(F.struct(*precedence, *rest)).alias("winner"), F.count("*").alias("copies"))
     )
     return winners.select(*key, "winner.*", "copies").select(*rows.columns, "copies")
+
+
+def without_repeats(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+    """``greatest_per_key`` for tables whose keys are mostly unique. Rows without a key all stay.
+
+    The keys alone show which are repeated. If these are few, only their rows are shuffled.
+    """
+    keys = rows.select(key).dropna().groupBy(key).count()
+    repeated = materialize(keys.where(F.col("count") > 1).select(key))
+    if is_small(repeated):
+        single = rows.join(F.broadcast(repeated), key, "left_anti")
+        contested = rows.join(F.broadcast(repeated), key, "left_semi").select(*rows.columns)
+    else:
+        single, contested = rows.where(F.col(key).isNull()), rows
+    single = single.withColumn("copies", F.lit(1))
+    return greatest_per_key(contested, [key], precedence).unionByName(single)

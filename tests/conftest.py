@@ -36,6 +36,8 @@ def as_if_huge(spark):
         SLICE_ROWS.name: 7,
         BROADCAST_ROWS.name: 1,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        # Keeps the rows spread over many tasks, some of them empty.
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -64,6 +64,7 @@ def station(station_id, latitude, longitude):
         "station_name": f"Station {station_id}",
         "latitude": latitude,
         "longitude": longitude,
+        "docks": station_id if station_id < 5 else None,
     }
 
 
@@ -109,7 +110,11 @@ def read(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
-_NAMES = (None, "", "  ", "Quay", " Quay ", "QUAY", "Quay\t", 'Mill, "Old"', "Площадь", "a\\", "a\r\nb")
+_NAMES = (
+    *(None, "", "  ", "Quay", " Quay ", "QUAY", "Quay\t"),
+    *('Mill, "Old"', "Площадь", "a\\", "a\r\nb"),
+)
+_USER_TYPES = (*["Subscriber"] * 4, "Customer", "Customer", "Customer ", None)
 _STATION_IDS = (None, -1, 0, 1, 1, 1, 2, 2, 3, 4, 63, 64, 65, 700, 2**62)
 _SECONDS = (
     *(-90.5, -0.5, 0, 59, 59.9, 60, 179.999, 180, 600, 777.25, 1800, 1800.001, 3599, 3600, 3601),
@@ -123,12 +128,13 @@ def awkward_tables(seed=7):
     draw = random.Random(seed)
     rides = _awkward_rides(draw, 240)
     delivered = ("2024-06-01", "2024-06-01 00:00:00.5", "2025-01-01")
+    never_listed = ride("new", source_file="2026/only reissued.csv")
     return {
         "trips": _awkward_trips(draw, 420),
         "rides": rides,
         "ride_reissues": [
             row | {"delivered_at": at(draw.choice(delivered))}
-            for row in [*_awkward_rides(draw, 60), ride("new", source_file="2026/only reissued.csv")]
+            for row in [*_awkward_rides(draw, 60), never_listed]
             if row["source_file"] != "2023/202303-rides.csv"
         ],
         "stations": [
@@ -157,7 +163,16 @@ def awkward_tables(seed=7):
 
 def _awkward_time(draw, dates):
     hours = draw.choice((0, 1, 2, 2.5, 4, 5, 12, 17, 22, 24, 168, 169))
-    return at(draw.choice(dates)) + timedelta(hours=hours, microseconds=draw.choice((0, 0, 0, -1, 1)))
+    on_the_dot = at(draw.choice(dates)) + timedelta(hours=hours)
+    return on_the_dot + timedelta(microseconds=draw.choice((0, 0, 0, -1, 1)))
+
+
+def _awkward_bike(draw):
+    return draw.choice((1, draw.choice((None, -64, 0, 2**63 - 1)), draw.randrange(58, 70)))
+
+
+def _awkward_duration(draw, seconds):
+    return draw.choice((*[seconds] * 5, seconds + 60, 500, draw.choice(_ODD_NUMBERS)))
 
 
 def _awkward_trips(draw, count):
@@ -174,13 +189,13 @@ def _awkward_trips(draw, count):
                 _awkward_time(draw, dates),
                 seconds,
                 trip_id=draw.choice((None, 5, *draw.sample(range(-20, 400), 8))),
-                bikeid=draw.choice((1, draw.choice((None, -64, 0, 2**63 - 1)), draw.randrange(58, 70))),
-                tripduration=draw.choice((*[seconds] * 5, seconds + 60, 500, draw.choice(_ODD_NUMBERS))),
+                bikeid=_awkward_bike(draw),
+                tripduration=_awkward_duration(draw, seconds),
                 from_station_id=draw.choice(_STATION_IDS),
                 from_station_name=draw.choice(_NAMES),
                 to_station_id=draw.choice((*_STATION_IDS, 900)),
                 to_station_name=draw.choice(_NAMES),
-                usertype=draw.choice((*["Subscriber"] * 4, "Customer", "Customer", "Customer ", None)),
+                usertype=draw.choice(_USER_TYPES),
                 gender=draw.choice(("Male", "Male", "Female", "male", None)),
                 birthyear=draw.choice((1888, 1960, 1961, 1990, 1990, 2000, 2001, 2007, 2008, 2031)),
             )
@@ -194,8 +209,10 @@ def _awkward_rides(draw, count):
     dates = ("2023-01-01", "2023-03-12", "2023-11-05", "2024-06-01")
     files = ("2023/202303-rides.csv", "2024/a b%20.csv", "2024/A B%20.csv", "no folder", "")
     spots = (
-        *((44.0, -33.0), (44.001, -33.0005), (44.00269, -33.0), (43.99731, -33.0), (43.9973, -33.0)),
-        *((0.0, -179.9995), (90.0, -170.0), (0.0, 0.0), (None, 1.0), (math.nan, 1.0), (44.0, 327.0)),
+        *((44.0, -33.0), (44.001, -33.0005)),
+        *((44.00269, -33.0), (43.99731, -33.0), (43.9973, -33.0)),
+        *((0.0, -179.9995), (90.0, -170.0), (0.0, 0.0)),
+        *((None, 1.0), (math.nan, 1.0), (44.0, 327.0)),
     )
     rows = []
     for _ in range(count):

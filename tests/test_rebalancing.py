@@ -62,7 +62,8 @@ def check_plan(spark, data_dir, max_detour):
     assert len({move[:3] for move in moves}) == len(moves)
     for day, origin, destination, bikes, distance in moves:
         assert 0 < bikes <= min(surplus[day][origin], -surplus[day][destination])
-        assert distance == pytest.approx(kilometres(positions[origin], positions[destination]), 1e-9)
+        direct = kilometres(positions[origin], positions[destination])
+        assert distance == pytest.approx(direct, 1e-9)
         surplus[day].update({origin: -bikes, destination: bikes})
     assert not any(left for day in surplus.values() for left in day.values())
     assert sum(move.bikes * move.distance_km for move in moves) <= least * max_detour * (1 + 1e-9)
