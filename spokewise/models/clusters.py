@@ -25,6 +25,14 @@ MIN_DEPARTURES = 10
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 _STARTS = ("k-means||", "k-means||", "random", "random")
 _MAX_STARTS = 40
+_SETTINGS = {
+    "weightCol": "weight",
+    "predictionCol": "cluster",
+    "maxIter": 100,
+    "tol": 1e-3,
+    # The block solver fails on a start that has found fewer centres than it was asked for.
+    "solver": "row",
+}
 _POINTS_PER_TASK = 200_000
 
 
@@ -75,11 +83,12 @@ def k_means(
     """Cluster pinned rows by ``point``, an array of doubles made of their ``features``."""
     distinct = rows.groupBy(*features).agg(F.count("*").alias("weight"))
     size, vector = distinct.count(), array_to_vector(point).alias("features")
-    if size:
+    clusters = min(clusters, size)
+    if clusters > 1:
         # A fixed layout makes the starting centres the same in every run.
         points = distinct.repartition(math.ceil(size / _POINTS_PER_TASK), *features)
         points = materialize(points.sortWithinPartitions(*features).select(vector, "weight"))
-        model = _best_model(points, clusters, min(clusters, size), seed)
+        model = _best_model(points, clusters, seed)
         assigned = model.transform(rows.select("*", vector))
     else:
         assigned = rows.withColumn("cluster", F.lit(0))
@@ -94,20 +103,18 @@ def k_means(
     return Clustering(members.select(*rows.columns, "cluster", distance.alias("distance")), centres)
 
 
-def _best_model(points: DataFrame, clusters: int, needed: int, seed: int) -> KMeansModel:
-    """The tightest of several fits, among those that fill the ``needed`` number of clusters."""
+def _best_model(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """The tightest of several fits, among those that leave no cluster empty."""
 
     def fit(start: int, mode: str) -> KMeansModel:
-        columns = {"weightCol": "weight", "predictionCol": "cluster"}
-        estimator = KMeans(k=clusters, initMode=mode, seed=start, maxIter=100, tol=1e-3, **columns)
-        return estimator.fit(points)
+        return KMeans(k=clusters, initMode=mode, seed=start, **_SETTINGS).fit(points)
 
     def is_complete(model: KMeansModel) -> bool:
-        return sum(size > 0 for size in model.summary.clusterSizes) >= needed
+        return sum(size > 0 for size in model.summary.clusterSizes) == clusters
 
     for first_start in range(seed, seed + _MAX_STARTS, len(_STARTS)):
         fits = (partial(fit, start, mode) for start, mode in enumerate(_STARTS, first_start))
         if complete := list(filter(is_complete, side_by_side(points.sparkSession, *fits))):
             # Equal groupings can differ in the last digits of their cost, which must not decide.
             return min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means filled {needed} clusters")
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means filled {clusters} clusters")

@@ -19,7 +19,7 @@ from spokewise.scaling.small import few_rows, local_rows
 FACTORS = ("year", "month", "weekday")
 _MAX_CELLS = MAXYEAR * 12 * 7
 _TOLERANCE = 1e-13
-_MAX_SWEEPS = 50_000
+_MAX_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Factor:
 
 
 def fit_indices(days: DataFrame, memory: float = 1.0) -> dict[str, Factor]:
-    """Fit ``demand.daily_trips`` by iterative proportional fitting; empty if there are no dates.
+    """Fit the three factors to ``demand.daily_trips``; empty if there are no dates.
 
     Month and weekday indices each average 1. Every year weighs ``memory`` times as much as the
     next, so a value below 1 favours the recent pattern.
@@ -67,17 +67,29 @@ def index_table(days: DataFrame) -> DataFrame:
 def _balanced(
     codes: tuple[np.ndarray, ...], dates: np.ndarray, trips: np.ndarray
 ) -> list[np.ndarray]:
-    """Rescale one factor after the other until fitted and actual sums agree on every level."""
-    actual = [np.bincount(code, trips) for code in codes]
-    values, fitted = [np.ones(len(sums)) for sums in actual], dates.astype(float)
-    for _ in range(_MAX_SWEEPS):
-        mismatch = 0.0
-        for code, sums, value in zip(codes, actual, values, strict=True):
-            ridden, ratio = sums > 0, np.zeros(len(sums))
-            ratio[ridden] = sums[ridden] / np.bincount(code, fitted)[ridden]
-            value *= ratio
-            fitted *= ratio[code]
-            mismatch = max(mismatch, np.abs(ratio[ridden] - 1).max())
-        if mismatch < _TOLERANCE:
+    """Each factor's values, for cells that lie on the levels ``codes``; 0 where no trips are."""
+    ridden = [np.bincount(code, trips) > 0 for code in codes]
+    indicators = [code[:, None] == np.flatnonzero(some) for code, some in zip(codes, ridden)]
+    design = np.hstack(indicators).astype(float)
+    in_play = design.sum(axis=1) == len(codes)
+    values = np.zeros(sum(map(len, ridden)))
+    values[np.concatenate(ridden)] = _poisson_fit(design[in_play], dates[in_play], trips[in_play])
+    return np.split(values, np.cumsum([len(some) for some in ridden[:-1]]))
+
+
+def _poisson_fit(design: np.ndarray, dates: np.ndarray, trips: np.ndarray) -> np.ndarray:
+    """The multipliers under which fitted and actual trips agree on every level.
+
+    Rescaling one factor after the other stalls where a level rests on a single stray date, so
+    this is Newton's method on their logarithms, with steps short enough not to overshoot.
+    """
+    actual, logs = trips @ design, np.zeros(design.shape[1])
+    for _ in range(_MAX_STEPS):
+        fitted = dates * np.exp(design @ logs)
+        sums = fitted @ design
+        if np.abs(sums / actual - 1).max() < _TOLERANCE:
             break
-    return values
+        curvature = (design.T * fitted) @ design / sums[:, None]
+        step, *_ = np.linalg.lstsq(curvature, actual / sums - 1, rcond=None)
+        logs += step / max(1.0, np.abs(design @ step).max())
+    return np.exp(logs)

@@ -31,11 +31,11 @@ def delivery_time() -> Column:
 
 
 def rows_of(feed: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The rows of some deliveries. Naming their files too lets Parquet skip the other months."""
-    files = sorted({delivery.file for delivery in deliveries})
+    """The rows of some deliveries. Naming times and files apart lets Spark skip other input."""
+    times, files = (sorted(set(values)) for values in zip(*deliveries, strict=True))
     names = ["/".join(delivery) for delivery in deliveries]
-    is_named = F.concat_ws("/", delivery_time(), "source_file").isin(names)
-    return feed.where(F.col("source_file").isin(files) & is_named)
+    candidates = feed.where(delivery_time().isin(times) & F.col("source_file").isin(files))
+    return candidates.where(F.concat_ws("/", delivery_time(), "source_file").isin(names))
 
 
 def judged(versions: DataFrame, rules: CleaningRules) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.errors import InputError
 from spokewise.sources.files import Folder
+from spokewise.sources.outputs import find_outputs
 from spokewise.sources.schemas import TABLES
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
@@ -19,10 +20,16 @@ _SUFFIXES = (".parquet", *CSV_SUFFIXES, "")
 def find_table(
     spark: SparkSession, data_dir: str, table: str, suffixes: Sequence[str] = _SUFFIXES
 ) -> str | None:
-    """The path of ``<table>.parquet``, ``<table>.csv`` or ``<table>`` in the data folder."""
+    """The path of ``<table>.parquet``, ``<table>.csv`` or ``<table>`` in the data folder.
+
+    The folder may also be the output of a job that has written a Parquet table of that name.
+    """
     folder = Folder(spark, data_dir)
-    found = (table + suffix for suffix in suffixes if folder.exists(table + suffix))
-    return next(map(folder.child, found), None)
+    for suffix in suffixes:
+        if folder.exists(table + suffix):
+            return folder.child(table + suffix)
+    outputs = find_outputs(spark, data_dir) if ".parquet" in suffixes else None
+    return outputs.path(table) if outputs and table in outputs.datasets else None
 
 
 def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:

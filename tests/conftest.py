@@ -6,6 +6,14 @@ import pytest
 from spokewise.session import BROADCAST_ROWS, SLICE_ROWS, build_session
 from tests import tables
 
+# With these settings small tables take the ways meant for very large ones, spread over many tasks.
+AS_IF_HUGE = {
+    SLICE_ROWS.name: 7,
+    BROADCAST_ROWS.name: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,18 +39,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Lower the size limits, so that small tables take the ways meant for very large ones."""
-    settings = {
-        SLICE_ROWS.name: 7,
-        BROADCAST_ROWS.name: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        # Keeps the rows spread over many tasks, some of them empty.
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    for name, value in settings.items():
+    for name, value in AS_IF_HUGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_HUGE:
         spark.conf.unset(name)
 
 
