@@ -1,15 +1,20 @@
-"""Every job and query by name, for the command line."""
+"""Every job and query by name, with its parameters, for the command line."""
 
 from __future__ import annotations
 
+import dataclasses
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from spokewise import plans, streaming
+from spokewise.errors import InputError
 
 Plan = Callable[..., DataFrame]
 
@@ -29,8 +34,58 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
+def description(plan: Plan) -> str:
+    return inspect.getdoc(plan).replace("``", "")
+
+
+def settings(plan: Plan) -> dict[str, Any]:
+    """The default of every parameter, and of every field where a parameter is a policy."""
+    found = {}
+    for name, value in arguments(plan).items():
+        if dataclasses.is_dataclass(value):
+            found |= {f"{name}.{field}": default for field, default in vars(value).items()}
+        else:
+            found[name] = value
+    return found
+
+
+def arguments(plan: Plan, changes: Sequence[str] = ()) -> dict[str, Any]:
+    """The plan's optional arguments, with some ``settings`` changed by 'NAME=VALUE' texts."""
+    parameters = inspect.signature(plan).parameters.values()
+    values = {each.name: each.default for each in parameters if each.default is not each.empty}
+    for change in changes:
+        path, _, text = change.partition("=")
+        values = _changed(values, path.split("."), text)
+    return values
+
+
 def _is_plan(value: object) -> bool:
     if not inspect.isfunction(value):
         return False
     parameters = inspect.signature(value).parameters.values()
     return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+
+
+def _changed(values: dict[str, Any], path: Sequence[str], text: str) -> dict[str, Any]:
+    name, *rest = path
+    if name not in values:
+        raise InputError(f"cannot set '{name}'; there are: {', '.join(values) or 'no parameters'}")
+    old = values[name]
+    if dataclasses.is_dataclass(old):
+        new = dataclasses.replace(old, **_changed(vars(old), rest or [""], text))
+    elif rest:
+        raise InputError(f"'{name}' has no fields")
+    else:
+        new = _parsed(text, like=old)
+    return values | {name: new}
+
+
+def _parsed(text: str, like: Any) -> Any:
+    """Text stays text, a time span is given in seconds, and anything else as JSON."""
+    if like is None or isinstance(like, str):
+        return text
+    try:
+        value = json.loads(text)
+    except json.JSONDecodeError:
+        raise InputError(f"'{text}' is no number or JSON list") from None
+    return timedelta(seconds=value) if isinstance(like, timedelta) else value

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
-import inspect
-import json
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import SparkSession
 
 from spokewise import catalog
 from spokewise.errors import InputError
 from spokewise.plans import workflow
+from spokewise.policy import FEED_YEARS, REPORT_YEAR
 from spokewise.session import build_session
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import join_path
@@ -45,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spokewise", description="Bike-share analytics on Spark.")
     parser.add_argument("--master", help="such as 'local[8]'; leave it out under spark-submit")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run consolidation, seasonality and economics")
@@ -52,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rides", help="the folder of the rides' year folders, if it is another")
     run.add_argument("--output", required=True)
     run.add_argument("--jobs", nargs="+", choices=workflow.JOBS, default=list(workflow.JOBS))
+    run.add_argument("--years", nargs="+", default=FEED_YEARS, help="the year folders to combine")
+    run.add_argument("--report-year", type=int, default=REPORT_YEAR, help="the year of the ages")
     run.add_argument("--force", action="store_true", help="also redo jobs that have finished")
     run.set_defaults(command=_run)
 
@@ -71,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list all jobs and queries").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="explain one of them and its parameters")
+    describe.add_argument("name", choices=catalog.all_plans(), metavar="NAME")
+    describe.set_defaults(command=_describe)
+
     stale = commands.add_parser("superseded", help="list the data that later runs have replaced")
     stale.add_argument("folder", help="a job's output folder, or a stored table within it")
     stale.set_defaults(command=_superseded)
@@ -78,9 +81,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
+    spark = _session(options)
     counts = workflow.run_all_jobs(
-        spark, options.input, options.output, options.jobs, options.rides, options.force
+        spark,
+        options.input,
+        options.output,
+        jobs=options.jobs,
+        rides_dir=options.rides,
+        years=options.years,
+        report_year=options.report_year,
+        force=options.force,
     )
     counts.show(truncate=False)
     for job in options.jobs:
@@ -89,12 +99,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     plan = catalog.all_plans()[options.name]
-    arguments = _with_settings(plan, options.set)
+    arguments = catalog.arguments(plan, options.set)
     writes_outputs = "output_dir" in arguments
     if writes_outputs:
         arguments["output_dir"] = options.output
 
-    spark = build_session(options.master)
+    spark = _session(options)
     result = plan(spark, options.input, **arguments)
     if options.output and not writes_outputs:
         with publishing(spark, options.output) as outputs:
@@ -107,49 +117,27 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, plan in catalog.all_plans().items():
-        print(f"{name:30}{inspect.getdoc(plan).splitlines()[0].replace('``', '')}")
+        print(f"{name:30}{catalog.description(plan).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    plan = catalog.all_plans()[options.name]
+    print(catalog.description(plan), end="\n\n")
+    for name, value in catalog.settings(plan).items():
+        print(f"  {name} = {value}")
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    for path in CommitLog(build_session(options.master), options.folder).superseded():
+    for path in CommitLog(_session(options), options.folder).superseded():
         print(path)
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
+    return spark
+
+
 def _print_location(spark: SparkSession, output_dir: str) -> None:
     outputs = find_outputs(spark, output_dir)
     print("outputs:", outputs.folder.path if outputs else output_dir)
-
-
-def _with_settings(plan: catalog.Plan, settings: Sequence[str]) -> dict[str, Any]:
-    """The plan's optional arguments, changed as the 'NAME=VALUE' settings say."""
-    parameters = inspect.signature(plan).parameters.values()
-    arguments = {each.name: each.default for each in parameters if each.default is not each.empty}
-    for setting in settings:
-        path, _, text = setting.partition("=")
-        arguments = _changed(arguments, path.split("."), text)
-    return arguments
-
-
-def _changed(values: dict[str, Any], path: Sequence[str], text: str) -> dict[str, Any]:
-    name, *rest = path
-    if name not in values:
-        raise InputError(f"cannot set '{name}'; there are: {', '.join(values) or 'no parameters'}")
-    old = values[name]
-    if dataclasses.is_dataclass(old):
-        new = dataclasses.replace(old, **_changed(vars(old), rest or [""], text))
-    elif rest:
-        raise InputError(f"'{name}' has no fields")
-    else:
-        new = _parsed(text, like=old)
-    return values | {name: new}
-
-
-def _parsed(text: str, like: Any) -> Any:
-    """Text stays text, a time span is given in seconds, and anything else as JSON."""
-    if like is None or isinstance(like, str):
-        return text
-    try:
-        value = json.loads(text)
-    except json.JSONDecodeError:
-        raise InputError(f"'{text}' is no number or JSON list") from None
-    return timedelta(seconds=value) if isinstance(like, timedelta) else value

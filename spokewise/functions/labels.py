@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName, as_column, calendar
+from spokewise.functions import ColumnOrName, as_column, calendar, first_match
 from spokewise.functions.numbers import finite, nth
 
 # Calendar labels, each in calendar order.
@@ -45,13 +45,8 @@ WIDE_REACH = "Межстанционный"
 SUBSCRIBER_BIKE = "Подписочный"
 MIXED_USE = "Разнообразный"
 
-
-def first_match(cases: list[tuple[Column, object]], default: object) -> Column:
-    """The value of the first case whose condition holds; a null condition does not."""
-    chain = F
-    for condition, value in cases:
-        chain = chain.when(condition, value)
-    return chain.otherwise(default) if cases else F.lit(default)
+# What a subtotal shows in a column that it sums over.
+ALL = "all"
 
 
 def translated(value: ColumnOrName, labels: Mapping[str, str], default: str) -> Column:

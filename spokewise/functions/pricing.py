@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName, as_column, calendar
-from spokewise.functions.labels import first_match
+from spokewise.functions import ColumnOrName, as_column, calendar, first_match
 from spokewise.functions.numbers import finite, nth
 from spokewise.policy import Fare, Tariff, TariffEra
 

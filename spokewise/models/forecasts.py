@@ -50,33 +50,10 @@ def station_forecast(trips: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     for day, count in _predict(demand.ridden_dates(departures), year).items():
         system[day.month - 1] += count
 
-    month, january = F.col("month"), year * 12
-    counts = materialize(
-        departures.groupBy(
-            *named(station_id="from_station_id", month=calendar.month_number("starttime"))
-        ).agg(F.count("*").alias("own"))
-    )
-    since_opening = (
-        counts.where(month < january)
-        .groupBy("station_id")
-        .agg(F.explode(F.sequence(F.min(month), F.lit(january + 11))).alias("month"))
-        .join(counts, ["station_id", "month"], "left")
-        .join(counts.groupBy("month").agg(F.sum("own").alias("all")), "month", "left")
-    )
-    weight = F.when(month < january, F.pow(F.lit(MEMORY), (january - month) / 12))
-    by_month = since_opening.groupBy("station_id", (month % 12 + 1).alias("month_num")).agg(
-        *named(
-            actual_departures=total(F.when(month >= january, F.col("own"))),
-            last_year=total(F.when(month.between(january - 12, january - 1), F.col("own"))),
-            own=total(weight * F.col("own")),
-            all=total(weight * F.col("all")),
-        )
-    )
-
     station = Window.partitionBy("station_id")
     share = F.try_divide(F.sum("own").over(station), F.sum("all").over(station))
     pattern = (F.col("own") + PATTERN_DEPARTURES) / (share * F.col("all") + PATTERN_DEPARTURES)
-    return by_month.select(
+    return _station_months(departures, year).select(
         "station_id",
         "month_num",
         "actual_departures",
@@ -100,6 +77,35 @@ def errors(forecast: DataFrame, quantity: str) -> DataFrame:
     )
 
 
+def _station_months(departures: DataFrame, year: int) -> DataFrame:
+    """Per station and ``month_num``, its departures in ``year`` and in the ``last_year`` before.
+
+    ``own`` and ``all`` are its own and the whole system's departures from its opening until
+    ``year``, with older ones weighing less.
+    """
+    month, january = F.col("month"), year * 12
+    keys = named(station_id="from_station_id", month=calendar.month_number("starttime"))
+    counts = materialize(departures.groupBy(*keys).agg(F.count("*").alias("own")))
+    # The system has one row per calendar month.
+    system = F.broadcast(counts.groupBy("month").agg(F.sum("own").alias("all")))
+    since_opening = (
+        counts.where(month < january)
+        .groupBy("station_id")
+        .agg(F.explode(F.sequence(F.min(month), F.lit(january + 11))).alias("month"))
+        .join(counts, ["station_id", "month"], "left")
+        .join(system, "month", "left")
+    )
+    weight = F.when(month < january, F.pow(F.lit(MEMORY), (january - month) / 12))
+    return since_opening.groupBy("station_id", (month % 12 + 1).alias("month_num")).agg(
+        *named(
+            actual_departures=total(F.when(month >= january, F.col("own"))),
+            last_year=total(F.when(month.between(january - 12, january - 1), F.col("own"))),
+            own=total(weight * F.col("own")),
+            all=total(weight * F.col("all")),
+        )
+    )
+
+
 def _predict(ridden: DataFrame, year: int) -> dict[date, float]:
     """The trips of every date of ``year``, from the ``demand.ridden_dates`` before it alone."""
     history = demand.with_quiet_dates(ridden.where(F.year("trip_date") < year))

@@ -29,56 +29,19 @@ _PERIOD_HOURS = (7, 5, 5, 7)
 def elasticities(
     trips: DataFrame, tariff: Tariff = Tariff(), assumed: PricingAssumptions = PricingAssumptions()
 ) -> DataFrame:
-    """Per slot, the customers' trips and revenue, their ``elasticity`` and its standard error."""
-    is_customer = pricing.is_customer()
-    years = trips.groupBy(
-        *named(
-            season=calendar.season("starttime"),
-            weekday=F.weekday("starttime") + 1,
-            period=calendar.time_period(F.hour("starttime")),
-            current_multiplier=pricing.season_factor(tariff),
-            year=F.year("starttime"),
-            log_price=F.log(pricing.customer_base_fee(tariff)),
-        )
-    ).agg(
-        *named(
-            customers=F.count_if(is_customer),
-            subscribers=F.count_if(pricing.is_subscriber()),
-            revenue=total(F.when(is_customer, pricing.trip_price(tariff))),
-        )
-    )
-
-    # Half a trip keeps empty counts usable; the weight is the log ratio's inverse variance.
-    customers, subscribers = F.col("customers") + 0.5, F.col("subscribers") + 0.5
-    weight, slot = 1 / (1 / customers + 1 / subscribers), Window.partitionBy(*_SLOT)
-    mean_price = F.sum(weight * F.col("log_price")).over(slot) / F.sum(weight).over(slot)
-    contrast = F.col("contrast")
-    slots = (
-        years.withColumn("contrast", F.col("log_price") - mean_price)
-        .groupBy(*_SLOT)
-        .agg(
-            *named(
-                customer_trips=F.sum("customers"),
-                customer_revenue=F.sum("revenue"),
-                evidence=total(weight * contrast * contrast),
-                response=total(weight * contrast * F.log(customers / subscribers)),
-            )
-        )
-    )
+    """Per slot, the customers' trips and revenue, their ``elasticity`` and its standard error.
 
-    def belief(prior: Column | float, spread: float, evidence: Column, response: Column):
-        precision = spread**-2 + evidence
-        return (prior * spread**-2 + response) / precision, 1 / precision
-
-    everywhere = Window.partitionBy()
-    pooled, pooled_variance = belief(
+    A higher price is never taken to attract riders, so an estimate above 0 counts as 0.
+    """
+    evidence, response, everywhere = F.col("evidence"), F.col("response"), Window.partitionBy()
+    pooled, pooled_variance = _belief(
         assumed.elasticity,
         assumed.elasticity_spread,
-        F.sum("evidence").over(everywhere),
-        F.sum("response").over(everywhere),
+        F.sum(evidence).over(everywhere),
+        F.sum(response).over(everywhere),
     )
-    own, variance = belief(pooled, assumed.slot_spread, F.col("evidence"), F.col("response"))
-    return slots.select(
+    own, variance = _belief(pooled, assumed.slot_spread, evidence, response)
+    return _slot_evidence(_slot_years(trips, tariff)).select(
         *_SLOT,
         "customer_trips",
         "customer_revenue",
@@ -127,6 +90,49 @@ def recommend_multipliers(
     )
 
 
+def _slot_years(trips: DataFrame, tariff: Tariff) -> DataFrame:
+    """Per slot and year, the customers' price, both kinds of trips and the customers' fares."""
+    is_customer = pricing.is_customer()
+    keys = named(
+        season=calendar.season("starttime"),
+        weekday=F.weekday("starttime") + 1,
+        period=calendar.time_period(F.hour("starttime")),
+        current_multiplier=pricing.season_factor(tariff),
+        year=F.year("starttime"),
+        log_price=F.log(pricing.customer_base_fee(tariff)),
+    )
+    totals = named(
+        customers=F.count_if(is_customer),
+        subscribers=F.count_if(pricing.is_subscriber()),
+        revenue=total(F.when(is_customer, pricing.trip_price(tariff))),
+    )
+    return trips.groupBy(*keys).agg(*totals)
+
+
+def _slot_evidence(years: DataFrame) -> DataFrame:
+    """Per slot, the sums of a weighted regression whose slope is ``response`` / ``evidence``."""
+    # Half a trip keeps empty counts usable; the weight is the log ratio's inverse variance.
+    customers, subscribers = F.col("customers") + 0.5, F.col("subscribers") + 0.5
+    weight, slot = 1 / (1 / customers + 1 / subscribers), Window.partitionBy(*_SLOT)
+    mean_price = F.sum(weight * F.col("log_price")).over(slot) / F.sum(weight).over(slot)
+    contrast = F.col("contrast")
+    sums = named(
+        customer_trips=F.sum("customers"),
+        customer_revenue=F.sum("revenue"),
+        evidence=total(weight * contrast * contrast),
+        response=total(weight * contrast * F.log(customers / subscribers)),
+    )
+    return years.withColumn("contrast", F.col("log_price") - mean_price).groupBy(*_SLOT).agg(*sums)
+
+
+def _belief(
+    prior: Column | float, spread: float, evidence: Column, response: Column
+) -> tuple[Column, Column]:
+    """The mean and variance of a slope, once a normal prior has met the regression's sums."""
+    precision = spread**-2 + evidence
+    return (prior * spread**-2 + response) / precision, 1 / precision
+
+
 def _factor_range(fare_plans: DataFrame, tariff: Tariff) -> tuple[float, float]:
     """The lowest and highest positive season factor of the tariff and the candidate plans."""
     factors = usable_plans(fare_plans).select(F.explode(F.array("summer_factor", "winter_factor")))

@@ -18,7 +18,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName, as_column, calendar, labels
+from spokewise.functions import ColumnOrName, as_column, calendar, first_match, labels
 
 _CELLS_PER_TASK = 50_000
 # The lower limits of the age bands; younger and older riders gave no believable birth year.
@@ -40,14 +40,14 @@ class Trait:
 def one_of(value: ColumnOrName, known: Sequence) -> Trait:
     """A level for each known value, and one for everything else."""
     cases = [(as_column(value) == each, level) for level, each in enumerate(known)]
-    return Trait(labels.first_match(cases, len(known)), len(known) + 1)
+    return Trait(first_match(cases, len(known)), len(known) + 1)
 
 
 def banded(value: ColumnOrName, limits: Sequence[float]) -> Trait:
     """A level below, between and above the rising ``limits``, and one for a missing number."""
     value, above = as_column(value), len(limits)
     cases = [(value < limit, level) for level, limit in enumerate(limits)]
-    return Trait(labels.first_match([(value.isNull(), above + 1), *cases], above), above + 2)
+    return Trait(first_match([(value.isNull(), above + 1), *cases], above), above + 2)
 
 
 def by_magnitude(value: ColumnOrName, low: float, high: float, bands: int) -> Trait:

@@ -18,9 +18,8 @@ from spokewise.models.scorecard import (
     one_of,
     rider_and_time,
 )
-from spokewise.operators.stations import located
+from spokewise.operators.stations import at_both_ends, located
 from spokewise.scaling.checkpoints import materialize
-from spokewise.scaling.joins import broadcast_if_small
 
 
 def fit(trips: DataFrame, stations: DataFrame) -> Scorecard:
@@ -65,9 +64,6 @@ def _traits() -> dict[str, Trait]:
 
 
 def _with_distance(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    positions = broadcast_if_small(located(stations).select("station_id", "latitude", "longitude"))
-    for end in ("from", "to"):
-        renamed = positions.toDF(f"{end}_station_id", f"{end}_lat", f"{end}_lng")
-        trips = trips.join(renamed, f"{end}_station_id", "left")
+    positions = located(stations).select("station_id", *named(lat="latitude", lng="longitude"))
     distance = geo.distance_m("from_lat", "from_lng", "to_lat", "to_lng")
-    return trips.withColumn("distance_m", distance)
+    return at_both_ends(trips, positions).withColumn("distance_m", distance)

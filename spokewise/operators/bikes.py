@@ -13,7 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName, as_column, bitsets, calendar, labels, named, pricing
+from spokewise.functions import (
+    ColumnOrName,
+    as_column,
+    bitsets,
+    calendar,
+    first_match,
+    labels,
+    named,
+    pricing,
+)
 from spokewise.functions.numbers import finite, nth, one_if, round_half_even
 from spokewise.policy import FleetPolicy, Subscription, Tariff
 from spokewise.scaling.checkpoints import materialize
@@ -121,7 +130,7 @@ def allocate_subscriptions(trips: DataFrame, tariff: Tariff = Tariff()) -> DataF
 def load_category(trips: ColumnOrName, limits: Sequence[Column | float]) -> Column:
     """The place, from 1, of the first of the falling ``limits`` that the trip count exceeds."""
     above = [(as_column(trips) > limit, place) for place, limit in enumerate(limits, 1)]
-    return labels.first_match(above, len(limits) + 1)
+    return first_match(above, len(limits) + 1)
 
 
 def category_label(place: ColumnOrName, fleet: FleetPolicy) -> Column:
@@ -144,7 +153,7 @@ def with_classes(bikes: DataFrame, fleet: FleetPolicy) -> DataFrame:
     classes = {"category": category_label("category_place", fleet)}
     if flavored:
         (wide_reach,) = limits.unique_stations_quantiles or [0]
-        classes["flavor"] = labels.first_match(
+        classes["flavor"] = first_match(
             [
                 (avg_duration() > fleet.long_trip_seconds, labels.LONG_TRIPS),
                 (F.col("unique_stations") > wide_reach, labels.WIDE_REACH),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import ColumnOrName, as_column, calendar, labels, named
+from spokewise.functions import ColumnOrName, as_column, calendar, first_match, labels, named
 from spokewise.functions.numbers import percent
 from spokewise.policy import CleaningRules
 
@@ -43,7 +43,7 @@ def clean(rides: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame
 def with_outcome(rides: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Keep every ride, and add its filing year, its length and what the rules make of it."""
     length = F.col("ride_length_seconds")
-    outcome = labels.first_match(
+    outcome = first_match(
         [
             (length.isNull(), "missing_time"),
             (length < rules.min_seconds, "too_short"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import bitsets, calendar, each_of, labels, named
+from spokewise.functions import bitsets, calendar, each_of, first_match, labels, named
 from spokewise.functions.numbers import finite, one_if, percent, share_of_total
 from spokewise.operators.cleaning import MEMBER
 from spokewise.policy import REPORT_YEAR, AnomalyRules
@@ -73,7 +73,7 @@ def anomalies(days: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFram
         .where(F.col("baseline") >= rules.min_baseline)
     )
     count, baseline = F.col("trips"), F.col("baseline")
-    direction = labels.first_match(
+    direction = first_match(
         [(count < baseline / rules.factor, "low"), (count > baseline * rules.factor, "high")], None
     )
     flagged = compared.withColumns({"ratio": F.try_divide(count, baseline), "direction": direction})
@@ -104,7 +104,7 @@ def period_counts(trips: DataFrame) -> DataFrame:
     periods = [{"grain": F.lit(name), "first_day": day} for name, (day, _) in grains.items()]
     blocks = measures.merge(dates.select("*", each_of(*periods)), "grain", "first_day", "block")
     counts = measures.merge(blocks, "grain", "first_day", active_bikes=bitsets.count_ids("bikes"))
-    period = labels.first_match(
+    period = first_match(
         [(F.col("grain") == name, key) for name, (_, key) in grains.items()], None
     )
     return counts.select(

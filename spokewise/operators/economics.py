@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import finance, labels, named, pricing
+from spokewise.functions import finance, first_match, named, pricing
 from spokewise.functions.numbers import margin, nth, percent
 from spokewise.operators import bikes
 from spokewise.policy import (
@@ -144,7 +144,7 @@ def payback_months() -> Column:
 
 def payback(economics: DataFrame) -> DataFrame:
     """Each bike's payback time, and how that compares with its lifespan."""
-    status = labels.first_match(
+    status = first_match(
         [
             (F.col("profit") <= 0, "never"),
             (F.col("profit") >= F.col("bike_price"), "paid_back"),

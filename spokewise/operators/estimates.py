@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import calendar, named, pricing
+from spokewise.functions.labels import ALL
 from spokewise.functions.numbers import clamped, finite
 from spokewise.operators import bikes
-from spokewise.operators.fleet_summary import ALL
 from spokewise.operators.stations import ROUTE, on_routes
 from spokewise.policy import FleetPolicy
 from spokewise.scaling.checkpoints import materialize

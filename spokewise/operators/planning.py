@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import calendar, labels, named, pricing
+from spokewise.functions import calendar, first_match, labels, named, pricing
 from spokewise.functions.numbers import clamped, nth, percent
 from spokewise.operators.stations import time_at_station, trip_ends
 from spokewise.policy import ServiceHours, Tariff
@@ -124,4 +124,4 @@ def _yearly_fee(tariff: Tariff) -> Column:
         (F.col("year").between(*offer.years), offer.fee * 12 / offer.period_months)
         for offer in tariff.subscriptions
     ]
-    return labels.first_match(fees, None)
+    return first_match(fees, None)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spokewise.functions import bitsets, calendar, each_of, named, pricing
 from spokewise.functions.numbers import finite, percent, total
 from spokewise.operators.cleaning import is_plausible
+from spokewise.operators.stations import at_both_ends
 from spokewise.policy import CleaningRules
-from spokewise.scaling.joins import broadcast_if_small
 from spokewise.scaling.versions import without_repeats
 
 # Early clock times are whole minutes, so the dock's duration may differ from them by this much.
@@ -61,17 +61,32 @@ def audit(
     trips: DataFrame, stations: DataFrame, rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
     """Per start year and rule, how many rows break that assumption of the analyses."""
-    listed = broadcast_if_small(stations.select("station_id"))
-    checked = trips
-    for end in ("from", "to"):
-        lookup = listed.select(
-            F.col("station_id").alias(f"{end}_station_id"), F.lit(True).alias(f"{end}_listed")
-        )
-        checked = checked.join(lookup, f"{end}_station_id", "left")
+    trips, faults = trips.withColumn("year", F.year("starttime")), _faults(rules)
+    counts = {rule: F.count_if(fault) for rule, fault in faults.items()}
+    checked = at_both_ends(trips, stations.select("station_id", F.lit(True).alias("listed")))
+    years = checked.groupBy("year").agg(*named(checked_rows=F.count("*"), **counts))
+
+    # Rows with a repeated number are what is left over, so no count is joined back to the rows.
+    repeated = F.col("checked_rows") - F.col("null_trip_id") - F.coalesce("unique_rows", F.lit(0))
+    return (
+        years.join(_uniquely_numbered(trips), "year", "left")
+        .withColumn("repeated_trip_id", repeated)
+        .unpivot(["year", "checked_rows"], [*faults, "repeated_trip_id"], "rule", "failed_rows")
+        .select("year", "rule", "checked_rows", "failed_rows")
+        .withColumn("failed_pct", percent("failed_rows", "checked_rows"))
+    )
+
+
+def deduplicate(trips: DataFrame) -> DataFrame:
+    """One row per trip number. Rows without a number cannot be matched and all stay."""
+    return without_repeats(trips.drop("copies"), "trip_id", TRIP_PRECEDENCE)
+
 
-    seconds, year = finite("tripduration"), F.year("starttime")
+def _faults(rules: CleaningRules) -> dict[str, Column]:
+    """The rules that a row can break on its own."""
+    seconds = finite("tripduration")
     clock_gap = F.abs(seconds - calendar.seconds_between("starttime", "stoptime"))
-    faults = {
+    return {
         "null_trip_id": F.col("trip_id").isNull(),
         "null_bikeid": F.col("bikeid").isNull(),
         "missing_duration": seconds.isNull(),
@@ -81,29 +96,15 @@ def audit(
         "unknown_usertype": ~(pricing.is_subscriber() | pricing.is_customer()).eqNullSafe(True),
         "unknown_station": F.col("from_listed").isNull() | F.col("to_listed").isNull(),
     }
-    years = checked.groupBy(year.alias("year")).agg(
-        F.count("*").alias("checked_rows"),
-        *(F.count_if(fault).alias(rule) for rule, fault in faults.items()),
-    )
 
-    # Rows with a repeated number are what is left over, so no count is joined back to the rows.
-    numbers = trips.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
-    unique = (
-        numbers.agg(*named(copies=F.count("*"), year=F.min(year)))
+
+def _uniquely_numbered(trips: DataFrame) -> DataFrame:
+    """Per ``year``, the ``unique_rows`` whose trip number no other row of any year has."""
+    return (
+        trips.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(*named(copies=F.count("*"), year=F.min("year")))
         .where(F.col("copies") == 1)
         .groupBy("year")
         .agg(F.count("*").alias("unique_rows"))
     )
-    repeated = F.col("checked_rows") - F.col("null_trip_id") - F.coalesce("unique_rows", F.lit(0))
-    return (
-        years.join(unique, "year", "left")
-        .withColumn("repeated_trip_id", repeated)
-        .unpivot(["year", "checked_rows"], [*faults, "repeated_trip_id"], "rule", "failed_rows")
-        .select("year", "rule", "checked_rows", "failed_rows")
-        .withColumn("failed_pct", percent("failed_rows", "checked_rows"))
-    )
-
-
-def deduplicate(trips: DataFrame) -> DataFrame:
-    """One row per trip number. Rows without a number cannot be matched and all stay."""
-    return without_repeats(trips.drop("copies"), "trip_id", TRIP_PRECEDENCE)

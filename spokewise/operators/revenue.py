@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import bitsets, calendar, each_of, labels, named, pricing
+from spokewise.functions import bitsets, calendar, each_of, first_match, labels, named, pricing
+from spokewise.functions.labels import ALL
 from spokewise.functions.numbers import finite, nth, share_of_total, total
-from spokewise.operators.fleet_summary import ALL
 from spokewise.policy import Tariff
 from spokewise.scaling.joins import broadcast_if_small
 from spokewise.scaling.measures import Measures
@@ -30,12 +30,20 @@ def price_trips(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     )
 
 
-def by_season(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
-    """Trips and trip revenue of each season, all years together."""
-    priced = trips.withColumn("price", pricing.trip_price(tariff))
-    seasons = priced.groupBy(calendar.season("starttime").alias("season")).agg(
-        *named(trips=F.count("*"), priced_trips=F.count("price"), revenue=total("price"))
+def season_totals(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
+    """The trips and fares of each season, all years together."""
+    totals = named(
+        trips=F.count("*"),
+        numbered_trips=F.count("trip_id"),
+        priced_trips=F.count("price"),
+        revenue=total("price"),
     )
+    priced = trips.withColumn("price", pricing.trip_price(tariff))
+    return priced.groupBy(calendar.season("starttime").alias("season")).agg(*totals)
+
+
+def by_season(seasons: DataFrame) -> DataFrame:
+    """The ``season_totals`` with their labels, revenue per trip and share of all revenue."""
     return seasons.select(
         nth(labels.SEASONS, "season").alias("season_ru"),
         "trips",
@@ -81,7 +89,7 @@ def rollup(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
 def by_bracket(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """Base fees, overtime fees and revenue by era, payer and length class."""
     minutes = F.col("tripduration") / 60
-    bracket = labels.first_match(
+    bracket = first_match(
         [(minutes <= limit, f"up_to_{limit}") for limit in BRACKET_MINUTES],
         f"over_{BRACKET_MINUTES[-1]}",
     )

@@ -28,6 +28,15 @@ def located(stations: DataFrame) -> DataFrame:
     return stations.where(geo.is_position("latitude", "longitude"))
 
 
+def at_both_ends(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the stations' columns twice, as ``from_...`` and ``to_...``; null for unlisted ones."""
+    stations = broadcast_if_small(stations)
+    for end in ("from", "to"):
+        renamed = stations.toDF(*(f"{end}_{name}" for name in stations.columns))
+        trips = trips.join(renamed, f"{end}_station_id", "left")
+    return trips
+
+
 def trip_ends(trips: DataFrame) -> DataFrame:
     """A departure and an arrival for every trip, each only if it names its station."""
     ends = each_of(
@@ -137,13 +146,8 @@ def top_routes(trips: DataFrame, stations: DataFrame, routes: int = TOP_ROUTES)
     on_top_routes = rows.join(broadcast_if_small(top), key)
     durations = value_counts(on_top_routes, described, finite("tripduration"))
     report = exact_quantiles(durations, described, {"median_seconds": 0.5})
-    for end in ("from", "to"):
-        names = stations.select(
-            F.col("station_id").alias(f"{end}_station_id"),
-            F.col("station_name").alias(f"{end}_name"),
-        )
-        report = report.join(names, f"{end}_station_id", "left")
-    return report.select(
+    names = stations.select("station_id", F.col("station_name").alias("name"))
+    return at_both_ends(report, names).select(
         nth(labels.SEASONS, "season").alias("season_ru"),
         "position",
         *ROUTE,

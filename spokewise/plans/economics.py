@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators import (
-    chart_series,
-    economics,
-    fleet_summary,
-    revenue,
-    seasonality,
-    stations,
-)
+from spokewise.operators import chart_series, economics, fleet_summary, revenue, stations
 from spokewise.plans import reports
 from spokewise.policy import FlatCostPolicy, FleetPolicy, ScenarioGrid, Tariff
 from spokewise.scaling.checkpoints import materialize
@@ -70,19 +63,20 @@ def flat_cost_economics(
     """
     trips = read_trips(spark, data_dir, (*economics.NEEDED_COLUMNS, "to_station_id"))
     listed = read_table(spark, data_dir, "stations", ("station_id", "station_name"))
-    seasons = revenue.by_season(trips, tariff).orderBy(F.desc("revenue"))
     with publishing(spark, output_folder(spark, output_dir, "flat-economics")) as outputs:
-        bikes, *_ = side_by_side(
+        bikes, seasons, _ = side_by_side(
             spark,
             lambda: materialize(economics.flat_economics(trips, tariff, costs)),
+            lambda: materialize(revenue.season_totals(trips, tariff)),
             lambda: outputs.write_csv("station_activity", stations.activity(trips, listed)),
-            lambda: outputs.write_summary("seasonal_economics", seasons),
         )
         priced = bikes.withColumn("bike_price", F.lit(costs.list_price))
-        headline, structure, _ = side_by_side(
+        by_season = revenue.by_season(seasons).orderBy(F.desc("revenue"))
+        headline, structure, *_ = side_by_side(
             spark,
-            lambda: fleet_summary.headline(priced, seasonality.seasonal_swing(trips)).first(),
+            lambda: fleet_summary.headline(priced, seasons).first(),
             lambda: fleet_summary.money_structure(bikes, economics.FLAT_COSTS).collect(),
+            lambda: outputs.write_summary("seasonal_economics", by_season),
             lambda: outputs.write_csv("bike_economics_detailed", bikes),
         )
         outputs.write_text("flat_cost_report.txt", reports.flat_cost_report(headline, structure))
@@ -151,7 +145,7 @@ def fleet_headline(
     """Mean profit and margin, profitable share, payback time and seasonal swing in one row."""
     trips = read_trips(spark, data_dir)
     bikes = economics.profit_and_loss(trips, tariff, fleet)
-    return fleet_summary.headline(bikes, seasonality.seasonal_swing(trips))
+    return fleet_summary.headline(bikes, revenue.season_totals(trips, tariff))
 
 
 def revenue_cost_structure(

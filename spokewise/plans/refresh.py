@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.errors import InputError
-from spokewise.functions import labels, named
+from spokewise.functions import first_match, named
 from spokewise.operators import bikes, economics
 from spokewise.policy import FleetPolicy, Tariff
 from spokewise.sources.files import Folder
@@ -77,7 +77,7 @@ def _with_change(now: DataFrame, before: DataFrame) -> DataFrame:
         "bike_id", *named(previous_category="category", previous_profit="profit")
     )
     was = F.col("previous_category")
-    change = labels.first_match(
+    change = first_match(
         [(was.isNull(), "new"), (was != F.col("category"), "reclassified")], "same"
     )
     return now.join(previous, "bike_id", "left").withColumn("change", change)

@@ -25,7 +25,7 @@ def subscription_allocation(
 
 def seasonal_economics(spark: SparkSession, data_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
     """Trips and trip revenue of each season."""
-    return revenue.by_season(read_trips(spark, data_dir), tariff)
+    return revenue.by_season(revenue.season_totals(read_trips(spark, data_dir), tariff))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str, tariff: Tariff = Tariff()) -> DataFrame:

@@ -67,6 +67,14 @@ def test_a_new_monthly_file_makes_consolidation_due(spark, command, tmp_path, ou
     assert capsys.readouterr().out.split() == [replaced]
 
 
+def test_other_years_can_be_combined(spark, command, tmp_path, output_dir):
+    assert command("run", "--jobs", CONSOLIDATION, "--years", "2026") == cli.BAD_INPUT
+    tables.write_csv(tmp_path / "in" / "2026" / "202601-rides.csv", [tables.ride("later")])
+    assert command("run", "--jobs", CONSOLIDATION, "--years", "2026") == 0
+    (ride,) = current_outputs(spark, output_dir / CONSOLIDATION).read("rides_combined").collect()
+    assert (ride.ride_id, ride.year) == ("later", "2026")
+
+
 def test_unfit_input_stops_all_jobs_before_any_writes(spark, tmp_path, output_dir):
     tables.write_csv(tmp_path / "2024" / "202405-rides.csv", [tables.ride()])
     tables.write_csv(tmp_path / "trips.csv", [{"trip_id": 1}])
@@ -94,3 +102,8 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == catalog.all_plans().keys()
+
+
+def test_a_plan_is_described_with_its_settings(capsys):
+    assert cli.main(["describe", "clean_rides"]) == 0
+    assert "rules.min_seconds = 180" in capsys.readouterr().out
