@@ -37,7 +37,7 @@ def reload_reissued_months(
     rides, reissues = _read_feed(spark, data_dir)
     folder = join_path(output_folder(spark, output_dir, "monthly-rides"), "rides")
     schema = cleaning.valid_rides(rides, rules).schema
-    table = StoredTable(spark, folder, schema, text_label("source_file"))
+    table = StoredTable(spark, folder, schema, text_label("source_file"), rules)
     _add_new_files(table, rides, rules)
     _replace_files(table, reissues, rules)
     return _describe_files(table)
@@ -58,7 +58,7 @@ def upsert_reissued_rides(
     rides, reissues = _read_feed(spark, data_dir)
     feed, folder = rides.union(reissues), output_folder(spark, output_dir, "current-rides")
     schema = deliveries.judged(feed, rules).schema
-    table = StoredTable(spark, join_path(folder, "rides"), schema, text_label("source_file"))
+    table = StoredTable(spark, join_path(folder, "rides"), schema, text_label("source_file"), rules)
     offered = _per_file(feed.select(delivery_time(), "source_file").distinct())
 
     if pending := _unmerged(table, offered):

@@ -26,14 +26,25 @@ class StoredTable:
 
     ``partition`` gives each row a short label of letters, digits and dashes, such as its month.
     A commit lists the folders that make up each partition, so rows of other partitions are
-    neither read nor written when some are replaced.
+    neither read nor written when some are replaced. ``built_with`` holds the parameters that the
+    rows depend on; a table cannot be continued with other ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column,
+        built_with: object = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.partition = partition.cast("string")
         self._log = CommitLog(spark, path)
+        self._built_with = self._log.latest.get("built_with", repr(built_with))
+        if built_with is not None and repr(built_with) != self._built_with:
+            raise InputError(f"{path} was built with other parameters: {self._built_with}")
 
     @property
     def exists(self) -> bool:
@@ -93,6 +104,7 @@ class StoredTable:
         self._log.commit(
             {
                 "schema": self.schema.jsonValue(),
+                "built_with": self._built_with,
                 "partitions": partitions,
                 "progress": {**self.progress, **progress},
             },

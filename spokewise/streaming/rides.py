@@ -63,6 +63,7 @@ def stream_unique_rides(
         summarise=lambda batch: greatest_per_key(batch, RIDE_KEY, ["source_file"]).drop("copies"),
         merge=unseen,
         partition=calendar.month_key("started_at"),
+        built_with=rules,
     )
     return stored.select(*RIDE_KEY, "ride_length_seconds", "source_file")
 
@@ -94,6 +95,7 @@ def stream_station_hourly_flow(
         summarise=lambda batch: with_net(flow.total(batch, *key)),
         merge=runner.combining(lambda hours: with_net(flow.merge(hours, *key))),
         partition=calendar.month_key("hour_start"),
+        built_with=rules,
     )
 
 
@@ -122,4 +124,6 @@ def stream_month_profile(
         off_station_pct=percent("off_station", "rides"),
     )
     folder = output_folder(spark, output_dir, "month-profile")
-    return runner.replace_each_batch(months, folder, pace, lambda state: state.select(*profile))
+    return runner.replace_each_batch(
+        months, folder, pace, present=lambda state: state.select(*profile), built_with=rules
+    )

@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokewise.errors import InputError
 from spokewise.sources.files import Folder, join_path
 from spokewise.sources.schemas import TABLES, ddl
 from spokewise.sources.stored import StoredTable
 from spokewise.sources.tables import CSV_INPUT_OPTIONS, CSV_SUFFIXES, locate_table
 
-TABLE_FOLDER = "table"
+TABLE_FOLDER, PROGRESS_FOLDER = "table", "_progress"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Every state partition costs files in every batch, and a row per day needs few.
 _STATE_PARTITIONS = 4
 
+Merge = Callable[[StoredTable, DataFrame], tuple[DataFrame, Iterable[str]]]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,8 +69,9 @@ def merge_batches(
     output_dir: str,
     pace: Pace,
     summarise: Callable[[DataFrame], DataFrame],
-    merge: Callable[[StoredTable, DataFrame], tuple[DataFrame, Iterable[str]]],
+    merge: Merge,
     partition: Column,
+    built_with: object,
 ) -> DataFrame:
     """Keep a stored table current, and return its rows.
 
@@ -75,12 +79,13 @@ def merge_batches(
     to add and the partitions they replace. The batch's number is committed along with them, so
     a batch that Spark repeats after a stop is recognised and left out.
     """
-    spark = stream.sparkSession
-    path = join_path(output_dir, TABLE_FOLDER)
-    table = StoredTable(spark, path, summarise(stream).schema, partition)
+    table = _table(summarise(stream), output_dir, partition, built_with)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number > table.progress.get("batch", -1):
+        due = table.progress.get("batch", -1) + 1
+        if number > due:
+            raise InputError(f"the table in {output_dir} lacks earlier batches of its stream")
+        if number == due:
             table.commit(*merge(table, summarise(batch)), batch=number)
 
     with _started(stream.writeStream.foreachBatch(apply), output_dir, TABLE_FOLDER, pace) as query:
@@ -88,9 +93,7 @@ def merge_batches(
     return table.read()
 
 
-def combining(
-    combine: Callable[[DataFrame], DataFrame],
-) -> Callable[[StoredTable, DataFrame], tuple[DataFrame, Iterable[str]]]:
+def combining(combine: Callable[[DataFrame], DataFrame]) -> Merge:
     """The usual merge: ``combine`` a batch's totals with the stored ones of their partitions."""
 
     def merge(table: StoredTable, totals: DataFrame) -> tuple[DataFrame, Iterable[str]]:
@@ -101,12 +104,15 @@ def combining(
 
 
 def replace_each_batch(
-    totals: DataFrame, output_dir: str, pace: Pace, present: Callable[[DataFrame], DataFrame]
+    totals: DataFrame,
+    output_dir: str,
+    pace: Pace,
+    present: Callable[[DataFrame], DataFrame],
+    built_with: object,
 ) -> DataFrame:
     """Store what ``present`` makes of a streaming aggregate with few rows, and return it."""
     spark = totals.sparkSession
-    path = join_path(output_dir, TABLE_FOLDER)
-    table = StoredTable(spark, path, present(totals).schema, F.lit("all"))
+    table = _table(present(totals), output_dir, F.lit("all"), built_with)
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda state, number: table.commit(present(state), table.partitions, batch=number)
     )
@@ -118,12 +124,20 @@ def replace_each_batch(
     return table.read()
 
 
+def _table(like: DataFrame, output_dir: str, partition: Column, built_with: object) -> StoredTable:
+    spark, path = like.sparkSession, join_path(output_dir, TABLE_FOLDER)
+    table = StoredTable(spark, path, like.schema, partition, built_with)
+    if table.exists and not Folder(spark, output_dir).exists(PROGRESS_FOLDER):
+        raise InputError(f"{output_dir} lacks its {PROGRESS_FOLDER}, so files would be read twice")
+    return table
+
+
 @contextmanager
 def _started(
     writer: DataStreamWriter, output_dir: str, name: str, pace: Pace
 ) -> Iterator[StreamingQuery]:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = join_path(output_dir, "_progress", name)
+    checkpoint = join_path(output_dir, PROGRESS_FOLDER, name)
     query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
         yield query

@@ -19,8 +19,7 @@ from spokewise.streaming import runner
 from spokewise.streaming.runner import Pace
 
 WINDOW_DAYS = 7
-# Part of the stored layout: a table that exists cannot be continued with another number.
-_BIKE_BUCKETS = 16
+BIKE_BUCKETS = 16
 
 
 def stream_rolling_revenue(
@@ -49,7 +48,7 @@ def stream_rolling_revenue(
         )
 
     folder = output_folder(spark, output_dir, "rolling-revenue")
-    return runner.replace_each_batch(days, folder, pace, windows)
+    return runner.replace_each_batch(days, folder, pace, present=windows, built_with=tariff)
 
 
 def stream_bike_economics(
@@ -58,8 +57,12 @@ def stream_bike_economics(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     tariff: Tariff = Tariff(),
+    buckets: int = BIKE_BUCKETS,
 ) -> DataFrame:
-    """Keep every bike's trips, service time, revenues and last known station current."""
+    """Keep every bike's trips, service time, revenues and last known station current.
+
+    A batch rewrites the ``buckets`` that hold its bikes, so give a very large fleet more of them.
+    """
     last_stop = F.struct("stoptime", "to_station_id")
     measures = bikes.earning_measures(tariff) | Measures(last_stop=(F.max, last_stop))
 
@@ -73,7 +76,8 @@ def stream_bike_economics(
         pace,
         summarise=lambda batch: described(bikes.bike_totals(batch, measures)),
         merge=runner.combining(lambda totals: described(measures.merge(totals, "bikeid"))),
-        partition=hash_bucket("bikeid", _BIKE_BUCKETS),
+        partition=hash_bucket("bikeid", buckets),
+        built_with=(tariff, buckets),
     )
     return stored.select(
         "bikeid",
@@ -111,6 +115,7 @@ def stream_bike_sessions(
         summarise=lambda batch: bike_timeline.session_parts(batch, gap),
         merge=merge,
         partition=_month_span("session_start", "last_start"),
+        built_with=gap,
     )
 
 
