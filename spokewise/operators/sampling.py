@@ -18,7 +18,7 @@ from spokewise.functions.numbers import nth
 from spokewise.scaling.checkpoints import materialize
 from spokewise.scaling.measures import Measures
 from spokewise.scaling.ordered import within_groups
-from spokewise.session import SLICE_ROWS
+from spokewise.scaling.versions import numbered_copies
 
 _STRATA = range(1, 2 * len(labels.SEASONS) + 1)
 
@@ -57,23 +57,19 @@ def _with_priority_below(rows: DataFrame, cutoff: Column, seed: int) -> DataFram
     """The rows whose ``priority`` is below the cutoff; equal rows get independent priorities.
 
     The lowest priority among a row's copies is drawn directly, so most rows are dropped before
-    their copies are numbered. The copies of a much repeated row are numbered by many tasks.
+    their copies are numbered.
     """
 
     def uniform(*more: ColumnOrName) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, *more), 11) / 2.0**53
 
-    copies, lowest, first = F.col("count"), F.col("lowest"), F.col("first_copy")
-    batch = SLICE_ROWS.of(rows.sparkSession)
+    copies, lowest = F.col("count"), F.col("lowest")
     priority = F.when(F.col("copy") == 0, lowest).otherwise(lowest + (1 - lowest) * uniform("copy"))
-    return (
+    promising = (
         rows.groupBy(*rows.columns)
         .count()
         .withColumn("lowest", -F.expm1(F.log1p(-uniform()) / copies))
         .where(lowest < cutoff)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(batch))))
-        .repartition("lowest", "first_copy")
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + batch, copies) - 1)))
-        .select(*rows.columns, priority.alias("priority"))
-        .where(F.col("priority") < cutoff)
     )
+    drawn = numbered_copies(promising, copies).select(*rows.columns, priority.alias("priority"))
+    return drawn.where(F.col("priority") < cutoff)

@@ -1,14 +1,15 @@
-"""Choosing one row among those that share a key."""
+"""Rows that occur more than once: choosing one of them, and restoring counted copies."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.scaling.checkpoints import materialize
 from spokewise.scaling.joins import is_small
+from spokewise.session import SLICE_ROWS
 
 
 def greatest_per_key(
@@ -42,3 +43,18 @@ def without_repeats(rows: DataFrame, key: str, precedence: Sequence[str]) -> Dat
         single, contested = rows.where(F.col(key).isNull()), rows
     single = single.withColumn("copies", F.lit(1))
     return greatest_per_key(contested, [key], precedence).unionByName(single)
+
+
+def numbered_copies(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row as often as ``copies`` says, numbered from 0 in ``copy``.
+
+    The copies of a much repeated row are made by many tasks.
+    """
+    batch, first = SLICE_ROWS.of(rows.sparkSession), F.col("first_copy")
+    return (
+        rows.where(copies > 0)
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(batch))))
+        .repartition(*rows.columns, "first_copy")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + batch, copies) - 1)))
+        .drop("first_copy")
+    )
