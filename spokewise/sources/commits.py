@@ -50,3 +50,8 @@ class CommitLog:
             for name in self.folder.names("data-*")
             if name not in live and int(name.split("-")[1]) <= self.version
         ]
+
+
+def has_commits(spark: SparkSession, path: str) -> bool:
+    folder = Folder(spark, path)
+    return not folder.is_file() and folder.exists(_COMMITS)

@@ -126,6 +126,6 @@ def hash_bucket(key: str, buckets: int) -> Column:
 
 
 def text_label(text: ColumnOrName) -> Column:
-    """A partition label for any text: a readable form of its end, made unique by a digest."""
+    """A partition label for any text: a readable form of its end, made unique by a hash."""
     readable = F.regexp_replace(F.right(text, F.lit(40)), "[^A-Za-z0-9]+", "-")
-    return F.concat_ws("-", readable, F.substring(F.sha1(text), 1, 16))
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(text)))

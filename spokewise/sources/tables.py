@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.errors import InputError
+from spokewise.sources.commits import has_commits
 from spokewise.sources.files import Folder
 from spokewise.sources.outputs import find_outputs
 from spokewise.sources.schemas import TABLES
+from spokewise.sources.stored import read_stored
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 CSV_INPUT_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
@@ -51,7 +53,7 @@ def read_trips(spark: SparkSession, data_dir: str, needed: Iterable[str] = ()) -
 
 
 def read_path(spark: SparkSession, path: str, table: str, needed: Iterable[str] = ()) -> DataFrame:
-    """Read a file or folder as the declared table ``table``.
+    """Read a file, a folder or a stored table as the declared table ``table``.
 
     Columns are matched by name and undeclared ones pass through. No types are guessed, so CSV
     is read once, not twice. A value that does not fit its type stops the job; use the loading
@@ -60,6 +62,8 @@ def read_path(spark: SparkSession, path: str, table: str, needed: Iterable[str]
     path = str(path).rstrip("/")
     if path.endswith(CSV_SUFFIXES):
         rows = spark.read.options(**CSV_INPUT_OPTIONS).csv(path)
+    elif not path.endswith(".parquet") and has_commits(spark, path):
+        rows = read_stored(spark, path)
     else:
         rows = spark.read.parquet(path)
     require_columns(rows.columns, needed, path)

@@ -5,7 +5,7 @@ WITH marked AS (
     WHERE bikeid IS NOT NULL
     WINDOW in_order AS (PARTITION BY bikeid ORDER BY starttime)
 ), numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY bikeid ORDER BY starttime) AS number
+    SELECT *, sum(if(begins, 1, 0)) OVER (PARTITION BY bikeid ORDER BY starttime) AS number
     FROM marked
 )
 SELECT bikeid, min(starttime) AS session_start, max(starttime) AS last_start,

@@ -1,5 +1,8 @@
 """Running all jobs, stopping and resuming them, from Python and from the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from spokewise import catalog, cli
@@ -107,3 +110,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
 def test_a_plan_is_described_with_its_settings(capsys):
     assert cli.main(["describe", "clean_rides"]) == 0
     assert "rules.min_seconds = 180" in capsys.readouterr().out
+
+
+def test_every_plan_is_documented():
+    page = Path(__file__).parents[1] / "docs" / "queries.md"
+    documented = re.findall(r"^### (\w+)\n\n(.+)$", page.read_text(encoding="utf-8"), re.MULTILINE)
+    plans = catalog.all_plans()
+    purposes = {name: catalog.description(plan).splitlines()[0] for name, plan in plans.items()}
+    assert dict(documented) == purposes
