@@ -56,6 +56,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

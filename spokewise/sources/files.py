@@ -62,12 +62,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode("utf-8"))
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all. An existing one is never replaced."""
         target = self._locate(name)
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
