@@ -40,9 +40,14 @@ RULES = (
     Rule("letters", "n_non_letters < 0.08 * word_chars", "n_non_letters > 0.2 * word_chars"),
     Rule("capitals", "n_capital_runs < 0.05 * n_words", "n_capital_runs > 0.3 * n_words"),
     Rule("exclamations", "n_exclamations < 0.02 * n_words", "n_exclamations > 0.2 * n_words"),
-    Rule("function_words", "n_function_words >= 4", "n_function_words < 2 AND n_words >= 50"),
+    Rule("real_words", "n_letterless_words < 0.05 * n_words", "n_letterless_words > 0.2 * n_words"),
     Rule("repeated_lines", "n_dup_lines = 0 AND n_lines >= 3", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_words", "n_repeat_words < 0.15 * n_words", "n_repeat_words > 0.4 * n_words"),
+    Rule(
+        "function_words",
+        "n_function_words > 0.1 * n_words",
+        "n_function_words < 0.03 * n_words AND n_words >= 50",
+    ),
     Rule(
         "word_length",
         "word_chars > 3.5 * n_words AND word_chars < 8 * n_words",

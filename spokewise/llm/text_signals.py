@@ -17,6 +17,7 @@ FUNCTION_WORDS = """
     le la les de et un une du en que qui dans pour pas
     el los las y del se por con para una al
 """.split()
+_LETTERLESS_WORD = r"(?<!\S)[^a-z\s\p{L}]++(?!\S)"
 _PLACE_BITS = 31
 
 
@@ -32,7 +33,8 @@ def with_signals(rows: DataFrame) -> DataFrame:
     n_non_letters        characters in words that are no letters
     n_capital_runs       runs of two or more capitals
     n_exclamations       exclamation marks
-    n_function_words     different ones of ``FUNCTION_WORDS``
+    n_function_words     words that are among ``FUNCTION_WORDS``
+    n_letterless_words   words without any letter
     ===================  ===============================================================
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
@@ -42,7 +44,6 @@ def with_signals(rows: DataFrame) -> DataFrame:
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
     )
-    function_words = F.split(F.lit(" ".join(FUNCTION_WORDS)), " ")
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -53,7 +54,8 @@ def with_signals(rows: DataFrame) -> DataFrame:
         "n_non_letters": F.regexp_count(text, F.lit(r"[^a-z\s\p{L}\p{M}]")),
         "n_capital_runs": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}++")),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-        "n_function_words": F.size(F.array_intersect(words, function_words)),
+        "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
+        "n_letterless_words": F.regexp_count(text, F.lit(_LETTERLESS_WORD)),
     }
     others = [name for name in rows.columns if name != "text"]
     return _with_repeated_places(split).select(
