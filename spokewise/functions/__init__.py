@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as ``select`` takes it, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**columns: ColumnOrName) -> list[Column]:
     """Columns under new names, in the order given, for ``select``, ``agg`` and ``struct``."""
     return [as_column(value).alias(name) for name, value in columns.items()]

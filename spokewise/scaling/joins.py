@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.session import BROADCAST_ROWS
+from spokewise.scaling.ordered import crowded_sizes
+from spokewise.session import BROADCAST_ROWS, shuffle_partitions
+
+# Fewer rows of a key are not worth a task of their own.
+MIN_LANE_ROWS = 32
 
 
 def is_small(lookup: DataFrame) -> bool:
@@ -19,3 +25,42 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits the busy keys.
     """
     return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join a pinned lookup table of any size that has one row per key.
+
+    If it is too large to broadcast, only the few rows of the crowded keys are.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key)
+    is_crowded = F.col(key).isin(list(crowded_sizes(rows, key)))
+    crowded = rows.where(is_crowded).join(F.broadcast(lookup.where(is_crowded)), key)
+    return rows.where(~is_crowded).join(lookup, key).union(crowded)
+
+
+def join_salted(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to the pinned table of their groups, which has each key once with its ``count``.
+
+    A key with more than a task's share of the rows is spread over lanes by the columns
+    ``salt_by``. There cannot be more such keys than tasks, so their list is safe to broadcast.
+    Groups that are too wide to pin can bring just their keys and counts pinned, as ``counts``.
+    """
+    counts = groups if counts is None else counts
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    share = max((total or 0) / shuffle_partitions(rows.sparkSession), MIN_LANE_ROWS)
+    if not total or largest <= share:
+        return rows.join(groups, list(keys), how)
+    lanes = F.ceil(F.col("count") / share)
+    crowded = F.broadcast(counts.where(lanes > 1).select(*keys, lanes.alias("lanes")))
+    lane = F.coalesce(F.pmod(F.xxhash64(*salt_by), "lanes"), F.lit(0))
+    salted = rows.join(crowded, list(keys), "left").withColumn("lane", lane).drop("lanes")
+    spread = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(spread, [*keys, "lane"], how).drop("lane")

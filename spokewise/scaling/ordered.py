@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from spokewise.functions import ColumnOrName, named
 from spokewise.scaling.checkpoints import materialize
 from spokewise.scaling.measures import Measures
-from spokewise.session import SLICE_ROWS
+from spokewise.session import SLICE_ROWS, shuffle_partitions
 
 MAX_SLICES = 20_000
-# Any group behind this many larger ones holds less than an ordinary task's share of the rows.
-MAX_CROWDED_GROUPS = 2_000
 # How many rows of a barely crowded group the size estimate gets to see.
 PROBE_ROWS = 200
 
@@ -105,12 +103,16 @@ def within_groups(
 
 
 def crowded_sizes(rows: DataFrame, key: str) -> dict[object, float]:
-    """The estimated size of each group that has more rows than a slice."""
-    slice_rows = SLICE_ROWS.of(rows.sparkSession)
+    """The estimated size of each group with more rows than a slice and half a task's share.
+
+    So there are at most twice as many of them as shuffle partitions.
+    """
+    slice_rows, tasks = SLICE_ROWS.of(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     share = min(1.0, PROBE_ROWS / slice_rows)
     sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    largest = sizes.where(F.col("count") > slice_rows * share).orderBy(F.desc("count"))
-    return {value: seen / share for value, seen in largest.take(MAX_CROWDED_GROUPS)}
+    half_a_task = sizes.agg(F.sum("count") / (2 * tasks)).scalar()
+    crowded = sizes.where(F.col("count") > F.greatest(F.lit(slice_rows * share), half_a_task))
+    return {value: seen / share for value, seen in crowded.collect()}
 
 
 def _folded(

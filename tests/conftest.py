@@ -3,13 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from spokewise.session import BROADCAST_ROWS, SLICE_ROWS, build_session
+from spokewise.session import BROADCAST_ROWS, LOCAL_FILES, SLICE_ROWS, build_session
 from tests import tables
 
 # With these settings small tables take the ways meant for very large ones, spread over many tasks.
 AS_IF_HUGE = {
     SLICE_ROWS.name: 7,
     BROADCAST_ROWS.name: 1,
+    LOCAL_FILES.name: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
@@ -49,6 +50,8 @@ def as_if_huge(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic system of about 24,000 trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
