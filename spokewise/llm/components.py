@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import each_of, named
-from spokewise.llm.scratch import Scratch
+from spokewise.scaling.joins import join_salted
+from spokewise.scaling.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -18,9 +19,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     downward = named(node=F.greatest("node", "root"), root=F.least("node", "root"))
     links = scratch.table(links.where("node != root").select(*downward).distinct())
-    while not _are_stars(links):
-        links = scratch.table(_small_star(_large_star(links)))
-    return links
+    while True:
+        nodes = scratch.table(_nodes(links))
+        # The links are stars once every node with a link downward has no other link.
+        if nodes.where("lowest IS NOT NULL AND count > 1").isEmpty():
+            return links
+        links = scratch.table(_small_star(_large_star(links, nodes)))
 
 
 def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -33,26 +37,21 @@ def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node as ``root``, with the ``count`` of its links and its ``lowest`` lower neighbour."""
+    ends = each_of({"end": "node", "below": "root"}, {"end": "root", "below": F.lit(None)})
+    by_node = links.select(ends).groupBy(F.col("end").alias("root"))
+    return by_node.agg(*named(lowest=F.min("below"), count=F.count("*")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each link's lower end on to that node's own least neighbour."""
-    onward = links.join(_lowest(links).withColumnRenamed("node", "root"), "root", "left")
+    onward = join_salted(links, nodes, ["root"], ["node"])
     return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the least of them."""
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     other = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest(links), "node").select(*named(node=other, root="lowest")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a link downward has no other link."""
-    ends = links.select(
-        each_of({"end": "node", "is_upper": F.lit(True)}, {"end": "root", "is_upper": F.lit(False)})
-    )
-    is_unsettled = F.bool_or("is_upper") & (F.count("*") > 1)
-    return ends.groupBy("end").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return links.join(lowest, "node").select(*named(node=other, root="lowest")).distinct()

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from spokewise.errors import InputError
 from spokewise.functions import named
 from spokewise.llm.documents import SPACES, doc_id, keyed, nulls_last, whole_text
-from spokewise.llm.scratch import Scratch, releasing_shuffles
 from spokewise.llm.snapshots import ENTRY_COLUMNS, Snapshot, write_buckets
-from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.joins import broadcast_if_small, join_salted
+from spokewise.scaling.scratch import Scratch, pinned, releasing_shuffles
 from spokewise.sources.files import join_path
 from spokewise.sources.outputs import find_outputs, publishing
 
@@ -43,7 +43,7 @@ def deduplicate_batch(docs: DataFrame, earlier: Sequence[Snapshot], output_dir:
     with Scratch(spark) as scratch, releasing_shuffles(spark):
         measured = named(digest=digest_of(F.col("text")), size=F.octet_length("text"))
         incoming = scratch.table(texts.select("doc_id", "text", *measured))
-        totals = named(rows=F.count("*"), size=F.max("size").cast("long") + _ENTRY_BYTES)
+        totals = named(count=F.count("*"), size=F.max("size").cast("long") + _ENTRY_BYTES)
         digests = scratch.table(incoming.groupBy("digest").agg(*totals))
         own = incoming.withColumn("keep_id", F.col("doc_id"))
 
@@ -51,10 +51,9 @@ def deduplicate_batch(docs: DataFrame, earlier: Sequence[Snapshot], output_dir:
         if earlier:
             found = (snapshot.entries_for(digests) for snapshot in earlier)
             stored = scratch.table(reduce(DataFrame.union, found))
-        doubtful = digests.where("rows > 1").select("digest").union(stored.select("digest"))
-        doubtful = broadcast_if_small(doubtful)
-        unique = own.join(doubtful, "digest", "left_anti")
-        suspects = scratch.table(incoming.join(doubtful, "digest", "left_semi"))
+        doubtful = broadcast_if_small(scratch.table(_doubtful(digests, stored)))
+        unique = join_salted(own, doubtful, ["digest"], ["doc_id"], "left_anti")
+        suspects = scratch.table(join_salted(own, doubtful, ["digest"], ["doc_id"], "left_semi"))
         groups = scratch.table(_byte_checked_groups(suspects, stored))
 
         with publishing(spark, output_dir) as outputs:
@@ -87,8 +86,9 @@ def duplicate_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     """Per document of one or more snapshots: keep_id, group_size, kept and text_sha256."""
     decisions = reduce(DataFrame.union, (snapshot.decisions() for snapshot in snapshots))
     decisions = decisions.withColumn("keeper", nulls_last(F.col("keep_id")))
-    sizes = decisions.groupBy("digest", "keeper").agg(F.sum("rows").alias("group_size"))
-    return decisions.join(sizes, ["digest", "keeper"]).select(
+    group, totals = ["digest", "keeper"], named(group_size=F.sum("rows"), count=F.count("*"))
+    sizes = pinned(decisions.groupBy(*group).agg(*totals).where("group_size > 1"))
+    return join_salted(decisions, sizes, group, ["doc_id"], "left").fillna(1, "group_size").select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
@@ -97,20 +97,27 @@ def digest_of(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _doubtful(digests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The digests that the batch repeats or a snapshot holds, with their count in the batch."""
+    repeated = digests.where("count > 1").select("digest", "count")
+    both = repeated.union(stored.select("digest", F.lit(1)))
+    return both.groupBy("digest").agg(F.max("count").alias("count"))
+
+
 def _byte_checked_groups(suspects: DataFrame, stored: DataFrame) -> DataFrame:
     """Per distinct text under a doubtful digest: whether it ``is_new``, and who keeps it."""
-    claims = stored.withColumn("is_new", F.lit(False)).union(
-        suspects.select("digest", "text", "doc_id", F.lit(True))
-    )
+    claims = stored.withColumn("is_new", F.lit(False))
+    claims = claims.union(suspects.select(*ENTRY_COLUMNS, F.lit(True)))
     is_new = F.bool_and("is_new")
     stored_keeper = F.min(F.when(~F.col("is_new"), F.col("keep_id")))
     keep_id = F.when(is_new, F.min("keep_id")).otherwise(stored_keeper)
-    return claims.groupBy("digest", "text").agg(*named(keep_id=keep_id, is_new=is_new))
+    summary = named(keep_id=keep_id, is_new=is_new, count=F.count("*"))
+    return claims.groupBy("digest", "text").agg(*summary)
 
 
 def _decisions(unique: DataFrame, suspects: DataFrame, groups: DataFrame) -> DataFrame:
     kept = F.col("is_new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    checked = suspects.join(groups, ["digest", "text"])
+    checked = join_salted(suspects.drop("keep_id"), groups, ["digest", "text"], ["doc_id"])
     checked = checked.groupBy("doc_id", "keep_id", kept.alias("kept"), "digest")
     return checked.agg(F.count("*").alias("rows")).union(
         unique.select("doc_id", "keep_id", F.lit(True), "digest", F.lit(1))

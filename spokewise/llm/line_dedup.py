@@ -25,8 +25,9 @@ from spokewise.errors import InputError
 from spokewise.functions import named
 from spokewise.llm.arrays import BASE, INVERSE_BASE, as_list, powers, scrambled
 from spokewise.llm.documents import KEY, WORD, keyed, unpacked
-from spokewise.llm.scratch import Scratch, pinned
 from spokewise.llm.tasks import Batches, Columns, as_rows, in_tasks, portions, sized_lists
+from spokewise.scaling.joins import join_salted
+from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.session import shuffle_partitions
 
 _VARIANTS_AT_ONCE = 100_000
@@ -110,16 +111,16 @@ def _repeated_places(texts: DataFrame, max_edits: int, scratch: Scratch) -> Data
     )
     lines = lines.where(line.rlike(WORD)).withColumn("length", F.length(line))
     lines = scratch.table(lines.select(*described))
-    summary = named(first=F.min("place"), copies=F.count("*"), segments=F.first("segments"))
+    summary = named(first=F.min("place"), count=F.count("*"), segments=F.first("segments"))
     distinct = scratch.table(lines.groupBy("digest").agg(*summary))
 
-    copied = distinct.where("copies > 1").select("digest", "first")
-    copies = lines.join(copied, "digest").where("place != first").select("place")
+    copied = distinct.where("count > 1").drop("segments")
+    copies = join_salted(lines, copied, ["digest"], ["place"]).where("place != first")
     if max_edits == 0:
-        return copies
+        return copies.select("place")
     suspects = _suspects(texts, distinct, scratch)
     near = suspects.join(_near_repeats(suspects, max_edits, scratch), "rank", "left_semi")
-    return copies.union(near.select("place"))
+    return copies.select("place").union(near.select("place"))
 
 
 def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
@@ -142,8 +143,8 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
 def _suspects(texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct lines that share a segment: ``line``, first ``place``, and ``rank`` by it."""
     segments = distinct.select("first", F.explode(F.array_distinct("segments")).alias("segment"))
-    shared = scratch.table(segments.groupBy("segment").count().where("count > 1").drop("count"))
-    places = segments.join(shared, "segment", "left_semi").select("first.*")
+    shared = scratch.table(segments.groupBy("segment").count().where("count > 1"))
+    places = join_salted(segments, shared, ["segment"], ["first"], "left_semi").select("first.*")
     wanted = scratch.table(places.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted")))
 
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")

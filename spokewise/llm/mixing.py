@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from spokewise.errors import InputError
 from spokewise.functions import ColumnOrName, named
 from spokewise.llm.documents import KEY, WORD, doc_id, keyed, whole_text
-from spokewise.llm.scratch import Scratch, pinned
-from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.joins import broadcast_if_small, join_salted
+from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.scaling.small import local_rows
 
 # By source name, or a pattern that repeats over the sources in order of their names, null last.
@@ -72,9 +72,10 @@ def mix_sources(
         sources = scratch.table(_weighted_sources(rows, weights, scratch))
         words = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
         sources = sources.withColumn("target", _target(sources, words, max_epochs))
-        sources = broadcast_if_small(sources.withColumnRenamed("source", "name"))
-        sized = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
-        sized = pinned(sized.drop("name", "weight"))
+        # Within a struct, the null source equals itself.
+        rows, sources = (each.withColumn("name", F.struct("source")) for each in (rows, sources))
+        sized = join_salted(rows, broadcast_if_small(sources.drop("source")), ["name"], KEY)
+        sized = pinned(sized.drop("name", "weight", "count"))
 
         queued = sized.where("size > 0 AND target > 0").drop("source_size")
         queued = queued.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
@@ -88,7 +89,7 @@ def mix_sources(
 
 def _weighted_sources(rows: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     """Per source: its ``source_size``, its ``weight``, and its number from 1 as ``queue``."""
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = rows.groupBy("source").agg(*named(source_size=F.sum("size"), count=F.count("*")))
     sources = _with_total(sources, F.lit(1), [], [F.asc_nulls_last("source")], scratch)
     sources = sources.withColumnRenamed("total", "queue")
     if not isinstance(weights, Mapping):

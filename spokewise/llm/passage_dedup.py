@@ -25,7 +25,6 @@ from spokewise.llm.anchors import BLOCK_WINDOWS, find_segments
 from spokewise.llm.arrays import bytes_and_offsets
 from spokewise.llm.documents import KEY, keyed, unpacked
 from spokewise.llm.passage_search import Shard, merged_spans
-from spokewise.llm.scratch import Scratch, pinned
 from spokewise.llm.tasks import (
     Batches,
     Columns,
@@ -35,6 +34,8 @@ from spokewise.llm.tasks import (
     portions,
     sized_lists,
 )
+from spokewise.scaling.joins import join_salted
+from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.session import shuffle_partitions
 
 _SPAN = "id long, version long, start long, stop long"
@@ -97,10 +98,11 @@ def _regions(texts: DataFrame, window: int, shard_bytes: int, scratch: Scratch)
     segments = scratch.table(in_tasks(texts, _segments, schema, window=window))
     summary = named(
         anchor_windows=F.sum(F.col("stop") - F.col("start")),
-        may_repeat=(F.count("*") > 1) | F.bool_or("recurs"),
+        count=F.count("*"),
+        recurs=F.bool_or("recurs"),
     )
-    repeating = segments.groupBy("anchor").agg(*summary).where("may_repeat")
-    suspects = segments.join(repeating, "anchor")
+    repeating = segments.groupBy("anchor").agg(*summary).where("count > 1 OR recurs")
+    suspects = join_salted(segments, scratch.table(repeating), ["anchor"], [*KEY, "start"])
     suspects = suspects.select(*KEY, "start", "stop", "anchor", "anchor_windows").distinct()
     in_blocks = suspects.withColumn("block", F.floor(F.col("start") / BLOCK_WINDOWS))
     outline = named(

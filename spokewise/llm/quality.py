@@ -17,8 +17,8 @@ from spokewise.errors import InputError
 from spokewise.llm import label_model
 from spokewise.llm.documents import KEY, doc_id, keyed, whole_text
 from spokewise.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
-from spokewise.llm.scratch import pinned
 from spokewise.llm.text_signals import with_signals
+from spokewise.scaling.scratch import pinned
 
 # The model is fitted on one count per pattern of votes, and n rules have 3 ** n patterns at most.
 MAX_RULES = 12

@@ -93,8 +93,9 @@ class PieceCodec:
         content, offsets = bytes_and_offsets(self._surfaces.take(ids))
         first_ids = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         added = b" " if self._model.adds_space else b""
-        texts = as_list(binary_array(content, offsets[first_ids]))
-        return pa.array([text.removeprefix(added).decode(errors="replace") for text in texts], "str")
+        spelt = as_list(binary_array(content, offsets[first_ids]))
+        texts = [text.removeprefix(added).decode(errors="replace") for text in spelt]
+        return pa.array(texts, pa.string())
 
     @cached_property
     def _words(self) -> WordCache:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spokewise.errors import InputError
 from spokewise.functions import ColumnOrName, as_column
 from spokewise.llm.documents import keyed, unpacked, whole_text
-from spokewise.llm.scratch import Scratch
+from spokewise.scaling.scratch import Scratch
 from spokewise.session import shuffle_partitions
 from spokewise.sources.outputs import Outputs, publishing
 

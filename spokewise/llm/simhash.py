@@ -22,9 +22,9 @@ from spokewise.llm import golay
 from spokewise.llm.arrays import as_list
 from spokewise.llm.components import connected_components, united
 from spokewise.llm.documents import KEY, doc_id, keyed, whole_text
-from spokewise.llm.scratch import Scratch, pinned
 from spokewise.llm.tasks import Batches, Columns, in_tasks, portions
-from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.joins import broadcast_if_small, join_salted
+from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.session import shuffle_partitions
 
 SEED = 42
@@ -75,12 +75,11 @@ def find_near_duplicates(
     schema = "id long, version long, doc_id long, fingerprint long"
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.table(in_tasks(texts, _fingerprinted, schema, shingle_words=shingle_words))
-        distinct = scratch.table(rows.select("fingerprint").distinct())
-        members = _with_root(rows, _components(distinct, max_distance, block_size, scratch))
-        groups = members.groupBy("root").agg(
-            *named(first=F.min(F.struct(*KEY, "doc_id")), component_size=F.count("*"))
-        )
-        return NearDuplicates(docs, pinned(members.join(groups, "root").drop("root")))
+        summary = named(first=F.min(F.struct(*KEY, "doc_id")), count=F.count("*"))
+        distinct = scratch.table(rows.groupBy("fingerprint").agg(*summary))
+        roots = _components(distinct.select("fingerprint"), max_distance, block_size, scratch)
+        labelled = scratch.table(_with_group(_with_root(distinct, roots), scratch))
+        return NearDuplicates(docs, pinned(join_salted(rows, labelled, ["fingerprint"], KEY)))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -134,10 +133,11 @@ def _links_across_blocks(members: DataFrame, max_distance: int) -> DataFrame:
     Most of a crowded bucket is one component by now. Any missing link has an end outside it, so
     only those strays visit all the bucket's blocks.
     """
-    sizes = members.groupBy("key", "root").count()
-    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    strays = members.join(largest, ["key", "root"], "left_anti").select(
+    sizes = members.groupBy("key", "blocks", "root").count().groupBy("key", "blocks")
+    largest = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    largest = largest.withColumn("block", every_block)
+    strays = members.join(largest, ["key", "block", "root"], "left_anti").select(
         "key", *named(block=every_block, stray="fingerprint", node="root")
     )
     is_close = F.bit_count(F.col("stray").bitwiseXOR(F.col("fingerprint"))) <= max_distance
@@ -150,6 +150,15 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _with_group(rooted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each distinct fingerprint the ``first`` document and the size of its whole component."""
+    summary = named(first=F.min("first"), component_size=F.sum("count"), count=F.count("*"))
+    groups = scratch.table(rooted.groupBy("root").agg(*summary))
+    own = rooted.select("root", "fingerprint", F.col("count").alias("copies"))
+    joined = join_salted(own, groups, ["root"], ["fingerprint"])
+    return joined.select("fingerprint", "first", "component_size", F.col("copies").alias("count"))
+
+
 def _fingerprinted(batches: Batches, shingle_words: int) -> Iterator[Columns]:
     for batch in portions(batches, "text"):
         found = [fingerprint(text, shingle_words) for text in as_list(batch["text"])]

@@ -108,8 +108,8 @@ class TokenReader:
         [entry] = self._read(part.file, part.entries_at + slot * ENTRY.itemsize, ENTRY, 1)
         if entry["fingerprint"] != fingerprint[0]:
             raise KeyError(doc_id)
-        shard, id_type = self.manifest.shards[entry["shard"]], np.dtype(self.manifest.id_type)
-        return self._read(shard.file, entry["offset"] * id_type.itemsize, id_type, entry["n_tokens"])
+        shard, kind = self.manifest.shards[entry["shard"]], np.dtype(self.manifest.id_type)
+        return self._read(shard.file, entry["offset"] * kind.itemsize, kind, entry["n_tokens"])
 
     def _read(self, name: str, offset: int, kind: np.dtype, count: int) -> np.ndarray:
         with opened(f"{self._folder}/{name}") as file:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from spokewise.errors import InputError
 from spokewise.llm.arrays import binary_array, offsets_of
 from spokewise.llm.documents import KEY, doc_id, keyed, whole_text
-from spokewise.llm.scratch import pinned, releasing_shuffles
 from spokewise.llm.storage import attempt_name, created, read_ranges
 from spokewise.llm.tasks import (
     PORTION_BYTES,
@@ -41,6 +40,7 @@ from spokewise.llm.token_files import (
     index_part_bytes,
 )
 from spokewise.llm.vocabularies import read_tokenizer
+from spokewise.scaling.scratch import pinned, releasing_shuffles
 from spokewise.session import shuffle_partitions
 from spokewise.sources.outputs import Outputs, current_outputs, publishing
 

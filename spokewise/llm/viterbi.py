@@ -93,7 +93,9 @@ class Segmenter:
                 lattice[starts[true] + length - 1, words[true], -length] = pieces[true]
         return lattice
 
-    def _trace_back(self, characters: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _trace_back(
+        self, characters: np.ndarray, back: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids end to end, and their offsets."""
         count, length = back.shape
         is_end = np.zeros(back.shape, bool)

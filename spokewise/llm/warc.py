@@ -14,16 +14,17 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions import named
 from spokewise.llm import warc_records
 from spokewise.llm.documents import nulls_last
-from spokewise.llm.scratch import Scratch, pinned, releasing_shuffles
 from spokewise.llm.storage import attempt_name, created, read_ranges, streamed
 from spokewise.llm.tasks import Batches, Columns, as_columns, as_rows, in_tasks
 from spokewise.llm.warc_records import Record
+from spokewise.scaling.joins import join_salted
+from spokewise.scaling.scratch import Scratch, pinned, releasing_shuffles
 from spokewise.scaling.small import local_rows
 from spokewise.session import shuffle_partitions
 from spokewise.sources.files import Folder
@@ -68,15 +69,15 @@ class Archives:
             records = self.records(rows.where(F.col("record_type") == record_type))
             return records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
 
-        wanted = selected.select(F.col("original_id").alias("record_id")).distinct()
-        originals = read(self.index.join(wanted, "record_id", "left_semi"), "response").select(
-            *named(original_id="record_id", refers_to="page_id"), "payload", "payload_bytes"
-        )
+        wanted = pinned(selected.groupBy(F.col("original_id").alias("record_id")).count().dropna())
+        originals = read(self.index.join(wanted, "record_id", "left_semi"), "response")
+        names = named(original_id="record_id", refers_to="page_id", count="count")
+        originals = originals.join(wanted, "record_id").select(*names, "payload", "payload_bytes")
         revisits = read(selected, "revisit").drop("payload", "payload_bytes")
-        both = read(selected, "response").unionByName(
-            revisits.join(originals, "original_id", "left"), allowMissingColumns=True
-        )
-        return both.drop("record_id", "original_id")
+        counts = wanted.withColumnRenamed("record_id", "original_id")
+        resolved = join_salted(revisits, originals, ["original_id"], ["record_id"], "left", counts)
+        both = read(selected, "response").unionByName(resolved, allowMissingColumns=True)
+        return both.drop("record_id", "original_id", "count")
 
 
 def write_archives(
@@ -132,16 +133,17 @@ def _captures(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> Dat
     page = F.struct(*named(order=nulls_last(page_id), url="url", id=page_id))
     size = F.octet_length(payload)
     # A payload too small to be revisited is a group of its own. SHA-1 alone can be forged.
-    group = named(sha256=F.unhex(F.sha2(payload, 256)), alone=F.when(size < min_revisit_bytes, page))
-    rows = pages.select(*group, *named(page=page, payload=payload, size=size))
+    sha256, alone = F.unhex(F.sha2(payload, 256)), F.when(size < min_revisit_bytes, page)
+    rows = pages.select(*named(sha256=sha256, alone=alone, page=page, payload=payload, size=size))
 
     first = F.min(F.struct("page", "payload")).alias("first")
     responses = rows.groupBy("sha256", "alone").agg(first).select("sha256", "first.*")
     large = rows.where(F.col("size") >= min_revisit_bytes)
     described = large.select("sha256", "page", "size", F.unhex(F.sha1("payload")).alias("sha1"))
     described = scratch.table(described.distinct())
-    originals = described.groupBy("sha256").agg(F.min("page").alias("original"))
-    revisits = described.join(originals, "sha256").where("page != original")
+    originals = described.groupBy("sha256").agg(*named(original=F.min("page"), count=F.count("*")))
+    originals = scratch.table(originals.where("count > 1"))
+    revisits = join_salted(described, originals, ["sha256"], ["page"]).where("page != original")
     return responses.unionByName(revisits, allowMissingColumns=True)
 
 
