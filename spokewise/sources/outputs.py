@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from spokewise.errors import InputError
+from spokewise.functions import quoted
 from spokewise.scaling.checkpoints import shared_folder
 from spokewise.scaling.small import few_rows, local_rows
 from spokewise.session import side_by_side
@@ -49,7 +50,7 @@ class Outputs:
         self.details = details or {}
 
     def path(self, name: str) -> str:
-        return self.folder.child(name)
+        return self.folder.child(self.datasets.get(name, {}).get("path", name))
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         rows.write.options(**CSV_OPTIONS).csv(self.path(name))
@@ -70,6 +71,18 @@ class Outputs:
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
         self._register(name, "parquet", rows)
 
+    def write_parquet_sets(
+        self, rows: DataFrame, partition_by: Sequence[str], **columns: Sequence[str]
+    ) -> None:
+        """Write several datasets in one pass: each row's ``dataset`` names its ``columns``."""
+        shared = "-and-".join(columns)
+        rows.write.partitionBy("dataset", *partition_by).parquet(self.path(shared))
+        for name, own in columns.items():
+            self._register(name, "parquet", rows.select(*own))
+            self.datasets[name]["path"] = path = f"{shared}/dataset={name}"
+            # This gives a dataset without rows its folder too.
+            self.folder.create_text(f"{path}/_SUCCESS", "")
+
     def write_text(self, name: str, text: str) -> None:
         self.folder.create_text(name, text)
 
@@ -80,7 +93,7 @@ class Outputs:
         reader = self.spark.read.schema(schema).format(dataset["format"])
         if dataset["format"] == "csv":
             return reader.options(**CSV_OPTIONS, **_CSV_READ_OPTIONS).load(self.path(name))
-        return reader.load(self.path(name)).select(*schema.names)
+        return reader.load(self.path(name)).select(*map(quoted, schema.names))
 
     def read_text(self, name: str) -> str:
         return self.folder.read_text(name)
