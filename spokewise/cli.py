@@ -5,17 +5,18 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from spokewise import catalog
 from spokewise.errors import InputError
-from spokewise.plans import workflow
-from spokewise.policy import FEED_YEARS, REPORT_YEAR
+from spokewise.plans import export, workflow
+from spokewise.policy import FEED_YEARS
 from spokewise.session import build_session
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import join_path
-from spokewise.sources.outputs import find_outputs, publishing
+from spokewise.sources.outputs import current_outputs, find_outputs, publishing
 
 log = logging.getLogger("spokewise")
 
@@ -50,10 +51,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True)
     run.add_argument("--jobs", nargs="+", choices=workflow.JOBS, default=list(workflow.JOBS))
     run.add_argument("--years", nargs="+", default=FEED_YEARS, help="the year folders to combine")
-    run.add_argument("--report-year", type=int, default=REPORT_YEAR, help="the year of the ages")
+    run.add_argument("--report-year", type=int, default=date.today().year, help="for the ages")
     run.add_argument("--force", action="store_true", help="also redo jobs that have finished")
     run.set_defaults(command=_run)
 
+    handover = commands.add_parser("export", help="copy their current outputs to a plain folder")
+    handover.add_argument("--output", required=True, help="the output folder of a finished run")
+    handover.add_argument("--target", required=True, help="a new or empty folder")
+    handover.set_defaults(command=_export)
+
+    path = commands.add_parser("path", help="print where one of a job's outputs currently is")
+    path.add_argument("folder", help="the job's output folder")
+    path.add_argument("name", help="the output, such as rides_combined")
+    path.set_defaults(command=_path)
+
     query = commands.add_parser("query", help="run any one job or query and show its first rows")
     query.add_argument("name", choices=catalog.all_plans(), metavar="NAME")
     query.add_argument("--input", required=True, help="the folder of the input tables")
@@ -97,9 +108,23 @@ def _run(options: argparse.Namespace) -> None:
         _print_location(spark, join_path(options.output, job))
 
 
+def _export(options: argparse.Namespace) -> None:
+    contents = export.export_current_outputs(_session(options), options.output, options.target)
+    contents.show(truncate=False)
+
+
+def _path(options: argparse.Namespace) -> None:
+    outputs = current_outputs(_session(options), options.folder)
+    if options.name not in outputs.datasets and not outputs.folder.is_file(options.name):
+        raise InputError(f"there is no '{options.name}', only: {', '.join(outputs.datasets)}")
+    print(outputs.path(options.name))
+
+
 def _query(options: argparse.Namespace) -> None:
     plan = catalog.all_plans()[options.name]
-    arguments = catalog.arguments(plan, options.set)
+    has_ages = "report_year" in catalog.arguments(plan)
+    defaults = [f"report_year={date.today().year}"] if has_ages else []
+    arguments = catalog.arguments(plan, [*defaults, *options.set])
     writes_outputs = "output_dir" in arguments
     if writes_outputs:
         arguments["output_dir"] = options.output

@@ -15,7 +15,8 @@ from spokewise.errors import InputError
 from spokewise.functions import first_match, named
 from spokewise.operators import bikes, economics
 from spokewise.policy import FleetPolicy, Tariff
-from spokewise.sources.files import Folder
+from spokewise.sources import schemas
+from spokewise.sources.files import Folder, rows_digest
 from spokewise.sources.outputs import find_outputs, output_folder, publishing
 from spokewise.sources.tables import read_trips
 
@@ -30,11 +31,16 @@ def refresh_bike_economics(
     output_dir: str | None = None,
     tariff: Tariff = Tariff(),
     fleet: FleetPolicy = FleetPolicy(),
+    load: str | None = None,
 ) -> DataFrame:
-    """Add the folder's trips to the stored statements. Every load needs a folder of its own."""
+    """Add the folder's trips to the stored statements as one load, unless they are in already.
+
+    ``load`` names the load, by default after its folder. Other trips under a used name are
+    refused, so files that are added to an applied folder are never silently ignored.
+    """
     trips = read_trips(spark, data_dir, economics.NEEDED_COLUMNS)
     folder = output_folder(spark, output_dir, "current-economics")
-    return apply_load(trips, Folder(spark, data_dir).address(), folder, tariff, fleet)
+    return apply_load(trips, load or Folder(spark, data_dir).address(), folder, tariff, fleet)
 
 
 def apply_load(
@@ -44,25 +50,29 @@ def apply_load(
     tariff: Tariff = Tariff(),
     fleet: FleetPolicy = FleetPolicy(),
 ) -> DataFrame:
-    """Merge the trips, unless a load of that name has been, and return the stored statements.
+    """Merge the trips, unless they have been under any name, and return the stored statements.
 
     Each statement also shows the bike's category and profit before the latest load, and whether
     it is 'new', 'reclassified' or the 'same'. Quartiles move, so idle bikes can change too.
     """
     spark = trips.sparkSession
     before = find_outputs(spark, output_dir)
-    loads = before.details["loads"] if before else []
+    loads = before.details["loads"] if before else {}
     if before and before.details["tariff"] != repr(tariff):
         raise InputError(f"the trips behind {output_dir} were priced under another tariff")
-    if load in loads:
-        log.info("the load %s has been applied already", load)
+    content = rows_digest(trips.select(*(name for name in schemas.TRIPS if name in trips.columns)))
+    if loads.get(load, content) != content:
+        raise InputError(f"the load {load} has changed since it was applied; offer new trips apart")
+    if content in loads.values():
+        log.info("the trips of the load %s have been applied already", load)
         return before.read(STATEMENTS)
 
     measures = economics.statement_measures(tariff)
     totals = bikes.block_totals(trips, measures)
     if before:
         totals = bikes.add_block_totals(before.read(TOTALS), totals, measures)
-    with publishing(spark, output_dir, loads=[*loads, load], tariff=repr(tariff)) as outputs:
+    details = {"loads": loads | {load: content}, "tariff": repr(tariff)}
+    with publishing(spark, output_dir, **details) as outputs:
         outputs.write_parquet(TOTALS, totals)
         per_bike = bikes.merge_blocks(outputs.read(TOTALS), measures)
         now = economics.statements(per_bike, tariff, fleet).select(*economics.STATEMENT_COLUMNS)

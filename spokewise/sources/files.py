@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -44,15 +46,16 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def extent(self, name: str = "") -> dict[str, int]:
-        """The file count, byte count and change time of a file or folder tree."""
-        path = self._locate(name)
-        summary = self._fs.getContentSummary(path)
-        return {
-            "files": summary.getFileCount(),
-            "bytes": summary.getLength(),
-            "modified": self._fs.getFileStatus(path).getModificationTime(),
-        }
+    def entries(self) -> list[str]:
+        """All names in it, hidden ones too."""
+        found = self._fs.listStatus(self._locate("")) if self.exists() else ()
+        return [status.getPath().getName() for status in found]
+
+    def become(self, target: Folder) -> None:
+        """Move a draft to a new place in one step, or into an empty folder entry by entry."""
+        for name in self.entries() if target.exists() else [""]:
+            if not self._fs.rename(self._locate(name), target._locate(name)):
+                raise OSError(f"cannot move {self.child(name)} to {target.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
@@ -82,3 +85,16 @@ class Folder:
     def _matches(self, pattern: str):
         matches = self._fs.globStatus(self._locate(pattern))
         return [] if matches is None else matches
+
+
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A value that changes with the address, size or change time of any file below the paths."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return rows_digest(files.select("path", "length", "modificationTime"))
+
+
+def rows_digest(rows: DataFrame) -> str:
+    """A value that changes with any row or its number of copies, but not with their order."""
+    hashes = F.xxhash64(*(F.struct(F.isnull(name), name) for name in rows.columns))
+    count, checksum = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38,0)"))).first()
+    return f"{count}:{checksum}"

@@ -1,14 +1,16 @@
 """Running all jobs, stopping and resuming them, from Python and from the command line."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from spokewise import catalog, cli
-from spokewise.plans import workflow
+from spokewise.plans import export, workflow
 from spokewise.sources.outputs import current_outputs, find_outputs
 from tests import tables
+from tests.compare import assert_same_rows
 from tests.failures import files_in, stopped_at_commit
 
 CONSOLIDATION, SEASONALITY, ECONOMICS = workflow.JOBS
@@ -70,6 +72,50 @@ def test_a_new_monthly_file_makes_consolidation_due(spark, command, tmp_path, ou
     assert capsys.readouterr().out.split() == [replaced]
 
 
+def test_a_correction_in_place_makes_a_job_due(spark, command, tmp_path, output_dir, capsys):
+    assert command("run", "--jobs", CONSOLIDATION) == 0
+    file = tmp_path / "in" / "2024" / "202405-rides.csv"
+    file.write_bytes(file.read_bytes().replace(b"10:01:30", b"10:11:30"))
+    assert command("run", "--jobs", CONSOLIDATION) == 0
+
+    capsys.readouterr()
+    assert cli.main(["path", str(output_dir / CONSOLIDATION), "rides_combined"]) == 0
+    assert len(tables.read_csv(capsys.readouterr().out.strip())) == 2
+    assert cli.main(["path", str(output_dir / CONSOLIDATION), "rides"]) == cli.BAD_INPUT
+
+
+def test_an_export_is_whole_or_absent(spark, command, tmp_path, output_dir, monkeypatch):
+    def export_to(folder):
+        return cli.main(["export", "--output", str(output_dir), "--target", str(folder)])
+
+    target = tmp_path / "handover"
+    assert command("run", "--jobs", CONSOLIDATION) == 0
+    assert export_to(target) == cli.BAD_INPUT
+    assert command("run") == 0
+    before = files_in(output_dir)
+    with monkeypatch.context() as patch:
+        patch.setitem(export.LAYOUT, "lost.txt", (ECONOMICS, "lost.txt"))
+        assert export_to(target) == cli.FAILED
+    assert not target.exists()
+
+    assert export_to(target) == 0
+    assert export_to(target) == export_to(output_dir / "within") == cli.BAD_INPUT
+    assert files_in(output_dir) == before
+    (tmp_path / "empty").mkdir()
+    contents = export.export_current_outputs(spark, output_dir, tmp_path / "empty").collect()
+    assert len(contents) == 11
+    for path, job, row_count in contents:
+        stored = current_outputs(spark, output_dir / job).path(export.LAYOUT[path][1])
+        if path.endswith(".txt"):
+            assert row_count is None and (target / path).read_bytes() == Path(stored).read_bytes()
+        else:
+            rows = [row.items() for row in tables.read_csv(stored)]
+            assert_same_rows([row.items() for row in tables.read_csv(target / path)], rows)
+            assert row_count == len(rows) > 0
+    ages = {row["age_years"] for row in tables.read_csv(target / "bike_sharing_readable.csv")}
+    assert ages == {str(date.today().year - 1990)}
+
+
 def test_other_years_can_be_combined(spark, command, tmp_path, output_dir):
     assert command("run", "--jobs", CONSOLIDATION, "--years", "2026") == cli.BAD_INPUT
     tables.write_csv(tmp_path / "in" / "2026" / "202601-rides.csv", [tables.ride("later")])
