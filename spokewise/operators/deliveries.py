@@ -2,40 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators import cleaning
 from spokewise.policy import CleaningRules
+from spokewise.scaling.joins import broadcast_if_small
 from spokewise.scaling.versions import greatest_per_key, without_repeats
 
 # Of several versions of a ride, the greatest in these columns is the current one.
 RIDE_PRECEDENCE = ("delivered_at", "source_file", "ended_at", "started_at")
-# The time of a file's first delivery, which is not recorded and comes before all others.
-FIRST = ""
-
+# A file's first delivery has no time, and comes before all others.
+DELIVERY = ("delivered_at", "source_file")
 
-class Delivery(NamedTuple):
-    """When a file was delivered, as ``delivery_time`` gives it, and which file it was."""
 
-    time: str
-    file: str
+def delivery_time() -> Column:
+    """``delivered_at`` as text that sorts like the time; empty for a first delivery."""
+    return F.coalesce(F.col("delivered_at").cast("string"), F.lit(""))
 
 
-def delivery_time() -> Column:
-    """``delivered_at`` as text, which sorts like the time and can be noted in a commit."""
-    return F.coalesce(F.col("delivered_at").cast("string"), F.lit(FIRST))
+def delivered_at(time: str) -> Column:
+    """Whether a row has the given ``delivery_time``, in a form that reaches the scan."""
+    return F.col("delivered_at").eqNullSafe(F.lit(time or None).cast("timestamp_ntz"))
 
 
-def rows_of(feed: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The rows of some deliveries. Naming times and files apart lets Spark skip other input."""
-    times, files = (sorted(set(values)) for values in zip(*deliveries, strict=True))
-    names = ["/".join(delivery) for delivery in deliveries]
-    candidates = feed.where(delivery_time().isin(times) & F.col("source_file").isin(files))
-    return candidates.where(F.concat_ws("/", delivery_time(), "source_file").isin(names))
+def rows_of(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of some pinned deliveries. The scan is told to skip all earlier ones."""
+    (earliest,) = deliveries.agg(F.min(delivery_time())).first()
+    if earliest:
+        feed = feed.where(F.col("delivered_at") >= F.lit(earliest).cast("timestamp_ntz"))
+    wanted = broadcast_if_small(deliveries.select(*DELIVERY).toDF("wanted_time", "wanted_file"))
+    is_wanted = F.expr("delivered_at <=> wanted_time AND source_file = wanted_file")
+    return feed.join(wanted, is_wanted, "left_semi")
 
 
 def judged(versions: DataFrame, rules: CleaningRules) -> DataFrame:

@@ -1,27 +1,30 @@
 """Keeping the stored rides current when monthly files are added or delivered again.
 
-Rows and the note of which deliveries they reflect change in one commit. A run that stops can
+Rows and the ledger of the deliveries they reflect change in one commit. A run that stops can
 therefore be started again, with the same ``output_dir``, and takes up what is left.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import groupby
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions import named
 from spokewise.operators import cleaning, deliveries
-from spokewise.operators.deliveries import FIRST, Delivery, delivery_time
+from spokewise.operators.deliveries import DELIVERY, delivery_time
 from spokewise.policy import CleaningRules
-from spokewise.scaling.small import few_rows, local_rows
+from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.scratch import Scratch
 from spokewise.sources.files import join_path
 from spokewise.sources.outputs import output_folder
-from spokewise.sources.stored import MAX_PARTITIONS, StoredTable, text_label
+from spokewise.sources.stored import StoredTable, text_label
 from spokewise.sources.tables import read_table
 
+# The ledgers: the delivery that each file holds, and the deliveries that have been merged.
+_FILES = "source_file string, delivered_at timestamp_ntz, rides_before bigint"
+_MERGED = "delivered_at timestamp_ntz, source_file string"
+
 
 def reload_reissued_months(
     spark: SparkSession,
@@ -40,7 +43,14 @@ def reload_reissued_months(
     table = StoredTable(spark, folder, schema, text_label("source_file"), rules)
     _add_new_files(table, rides, rules)
     _replace_files(table, reissues, rules)
-    return _describe_files(table)
+
+    figures = named(
+        rides_after=F.count("*"),
+        distinct_rides=F.count_distinct("ride_id"),
+        total_seconds=F.sum("ride_length_seconds"),
+    )
+    stored = table.read().groupBy("source_file").agg(*figures)
+    return table.ledger(_FILES).join(stored, "source_file", "left").fillna(0)
 
 
 def upsert_reissued_rides(
@@ -51,26 +61,24 @@ def upsert_reissued_rides(
 ) -> DataFrame:
     """Store one current row per ride, and merge the deliveries into it in their order.
 
-    A ride whose current version is invalid stays stored as ``removed``, so that an older delivery
-    that turns up late cannot bring it back. Rows without a ride id go to ``unidentified``.
-    Returns the rides that are not removed.
+    A ride whose current version is invalid is hidden from readers but remembered, so that an older
+    delivery that turns up late cannot bring it back. Rows without a ride id go to ``unidentified``.
     """
     rides, reissues = _read_feed(spark, data_dir)
     feed, folder = rides.union(reissues), output_folder(spark, output_dir, "current-rides")
-    schema = deliveries.judged(feed, rules).schema
-    table = StoredTable(spark, join_path(folder, "rides"), schema, text_label("source_file"), rules)
-    offered = _per_file(feed.select(delivery_time(), "source_file").distinct())
+    schema, by_file = deliveries.judged(feed, rules).schema, text_label("source_file")
+    table = StoredTable(spark, join_path(folder, "rides"), schema, by_file, rules, hide="removed")
+    offered = feed.select(*DELIVERY).distinct()
+    pending = materialize(offered.subtract(table.ledger(_MERGED)))
 
-    if pending := _unmerged(table, offered):
+    if not pending.isEmpty():
         _set_aside(deliveries.rows_of(feed, pending), join_path(folder, "unidentified"))
     if not table.exists:
-        first = [delivery for delivery in pending if delivery.time == FIRST]
-        table.commit(deliveries.current_versions(rides, rules), merged=first)
-    if pending := _unmerged(table, offered):
-        _merge(table, feed, pending, rules)
-
-    current = table.read().where(~F.col("removed"))
-    return current.select(
+        is_first = F.col("delivered_at").isNull()
+        table.commit(deliveries.current_versions(rides, rules), ledger=pending.where(is_first))
+        pending = pending.where(~is_first)
+    _merge(table, feed, pending, rules)
+    return table.visible().select(
         "ride_id", "source_file", "delivered_at", "started_at", "ended_at", "ride_length_seconds"
     )
 
@@ -83,70 +91,49 @@ def _read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return rides, read_table(spark, data_dir, "ride_reissues", rides.columns).select(*rides.columns)
 
 
-def _per_file(rows: DataFrame) -> list[Row]:
-    return few_rows(rows, MAX_PARTITIONS, "monthly files and deliveries")
-
-
 def _add_new_files(table: StoredTable, rides: DataFrame, rules: CleaningRules) -> None:
     """Store the first deliveries not seen before, unless a reissue has overtaken them."""
-    known, held = table.progress.get("first_rides", {}), table.progress.get("deliveries", {})
-    unseen = rides.where(~F.col("source_file").isin(list(known)))
-    is_valid = cleaning.is_plausible(cleaning.ride_length(), rules)
-    counts = dict(_per_file(unseen.groupBy("source_file").agg(F.count_if(is_valid))))
-    if counts or not table.exists:
-        rows = cleaning.valid_rides(unseen.where(~F.col("source_file").isin(list(held))), rules)
-        table.commit(rows, gather=False, first_rides=known | counts, deliveries=held)
+
+    def outside(files: DataFrame) -> DataFrame:
+        return rides.join(broadcast_if_small(files), "source_file", "left_anti")
+
+    known = table.ledger(_FILES)
+    valid = F.count_if(cleaning.is_plausible(cleaning.ride_length(), rules)).alias("rides_before")
+    unseen = outside(known.dropna(subset="rides_before"))
+    counts = materialize(unseen.groupBy("source_file").agg(valid))
+    if not (table.exists and counts.isEmpty()):
+        rows = cleaning.valid_rides(outside(known), rules)
+        table.commit(rows, gather=False, ledger=_noted(known, counts))
 
 
 def _replace_files(table: StoredTable, reissues: DataFrame, rules: CleaningRules) -> None:
-    held = table.progress["deliveries"]
-    latest = reissues.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
-    offered = _per_file(latest.select(table.partition, delivery_time(), "source_file"))
-    newer = {
-        label: Delivery(time, file) for label, time, file in offered if time > held.get(file, FIRST)
-    }
-    if newer:
-        rows = cleaning.valid_rides(deliveries.rows_of(reissues, list(newer.values())), rules)
-        applied = {file: time for time, file in newer.values()}
-        table.commit(rows, replace=newer, gather=False, deliveries=held | applied)
-
-
-def _describe_files(table: StoredTable) -> DataFrame:
-    first_rides, held = table.progress["first_rides"], table.progress["deliveries"]
-    files = local_rows(
-        table.spark,
-        [(file, held.get(file), first_rides.get(file, 0)) for file in first_rides | held],
-        "source_file string, delivered_at string, rides_before bigint",
-    ).withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
-    figures = named(
-        rides_after=F.count("*"),
-        distinct_rides=F.count_distinct("ride_id"),
-        total_seconds=F.sum("ride_length_seconds"),
-    )
-    stored = table.read().groupBy("source_file").agg(*figures)
-    return files.join(stored, "source_file", "left").fillna(0)
+    known = table.ledger(_FILES)
+    latest = _noted(known, reissues.select(*DELIVERY))
+    newer = materialize(latest.select(*DELIVERY).subtract(known.select(*DELIVERY)))
+    if not newer.isEmpty():
+        rows = cleaning.valid_rides(deliveries.rows_of(reissues, newer), rules)
+        table.commit(rows, table.partitions_of(newer), gather=False, ledger=_noted(known, newer))
 
 
-def _unmerged(table: StoredTable, offered: list[Row]) -> list[Delivery]:
-    merged = map(Delivery._make, table.progress.get("merged", ()))
-    return sorted(set(map(Delivery._make, offered)).difference(merged))
+def _noted(known: DataFrame, news: DataFrame) -> DataFrame:
+    """The ledger of files, brought up to date with counts or delivery times."""
+    by_file = known.unionByName(news, allowMissingColumns=True).groupBy("source_file")
+    return by_file.agg(*(F.max(name).alias(name) for name in ("delivered_at", "rides_before")))
 
 
-def _merge(
-    table: StoredTable, feed: DataFrame, pending: list[Delivery], rules: CleaningRules
-) -> None:
+def _merge(table: StoredTable, feed: DataFrame, pending: DataFrame, rules: CleaningRules) -> None:
     """Merge the deliveries from the earliest on, with one commit for each time of delivery."""
-    files = deliveries.affected_files(table.read(), deliveries.rows_of(feed, pending))
-    affected = defaultdict(set)
-    for time, label in _per_file(files.select(delivery_time(), table.partition)):
-        affected[time].add(label)
-
-    for time, group in groupby(pending, key=lambda delivery: delivery.time):
-        simultaneous = list(group)
-        delivered = deliveries.rows_of(feed, simultaneous)
-        current = deliveries.updated(table.read(affected[time]), delivered, rules)
-        merged = [*table.progress["merged"], *simultaneous]
-        table.commit(current, affected[time], gather=False, merged=merged)
+    times = sorted(time for (time,) in pending.select(delivery_time()).distinct().collect())
+    if not times:
+        return
+    with Scratch(table.spark) as scratch:
+        delivered = scratch.table(deliveries.rows_of(feed, pending), "delivered_at")
+        affected = materialize(deliveries.affected_files(table.read(), delivered))
+        for is_due in map(deliveries.delivered_at, times):
+            touched = table.partitions_of(affected.where(is_due))
+            current = deliveries.updated(table.read(touched), delivered.where(is_due), rules)
+            merged = table.ledger(_MERGED).unionByName(pending.where(is_due))
+            table.commit(current, touched, gather=False, ledger=merged)
 
 
 def _set_aside(rows: DataFrame, path: str) -> None:

@@ -11,14 +11,15 @@ from pyspark.sql.types import StructType
 
 from spokewise.errors import InputError
 from spokewise.functions import ColumnOrName
-from spokewise.scaling.small import few_rows, local_rows
+from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.small import local_rows
+from spokewise.scaling.versions import greatest_per_key
 from spokewise.sources.commits import CommitLog
 from spokewise.sources.files import join_path
 
-MAX_PARTITIONS = 100_000
 # A partition that has been appended to this often is rewritten in one piece by the next commit.
 MAX_FOLDERS = 32
-_PARTITION = "part"
+_PARTITION, _LEDGER = "part", "ledger"
 
 
 class StoredTable:
@@ -28,6 +29,10 @@ class StoredTable:
     A commit lists the folders that make up each partition, so rows of other partitions are
     neither read nor written when some are replaced. ``built_with`` holds the parameters that the
     rows depend on; a table cannot be continued with other ones.
+
+    ``versions`` names a key and a column that rises with each update of its row. Updates are then
+    simply appended: only a key's latest row is read, and compaction drops the others. ``hide``
+    names a flag for rows that the writer has to remember but readers are not to see.
     """
 
     def __init__(
@@ -37,10 +42,13 @@ class StoredTable:
         schema: StructType,
         partition: Column,
         built_with: object = None,
+        versions: tuple[str, str] | None = None,
+        hide: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.partition = partition.cast("string")
+        self._versions, self._hide = versions, hide
         self._log = CommitLog(spark, path)
         self._built_with = self._log.latest.get("built_with", repr(built_with))
         if built_with is not None and repr(built_with) != self._built_with:
@@ -61,25 +69,39 @@ class StoredTable:
         return self._log.latest.get("partitions", {})
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        paths = [
-            self._log.folder.child(folder, f"{_PARTITION}={label}")
-            for label in (self.partitions if partitions is None else partitions)
-            for folder in self.partitions.get(label, ())
-        ]
-        if not paths:
-            return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        """The current rows of the given partitions, or of all, hidden ones included."""
+        return self._latest(self._written(partitions))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows with the given pinned keys."""
+        found = self._written(None).join(broadcast_if_small(keys), keys.columns, "left_semi")
+        return self._latest(found)
+
+    def visible(self) -> DataFrame:
+        """The table as its readers see it."""
+        return self.read().where(~F.col(self._hide)).drop(self._hide) if self._hide else self.read()
+
+    def ledger(self, schema: str) -> DataFrame:
+        """Progress that grows with the input, such as a row per file, as it was last committed."""
+        folder = self._log.latest.get(_LEDGER)
+        if folder is None:
+            return local_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self._log.folder.child(folder, _LEDGER))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The existing partitions into which some of the rows would fall."""
         if not self.partitions:
             return set()
-        labels = few_rows(rows.select(self.partition).distinct(), MAX_PARTITIONS, "partitions")
+        labels = rows.select(self.partition).distinct().collect()
         return {label for (label,) in labels if label in self.partitions}
 
     def commit(
-        self, rows: DataFrame, replace: Iterable[str] = (), gather: bool = True, **progress: Any
+        self,
+        rows: DataFrame,
+        replace: Iterable[str] = (),
+        gather: bool = True,
+        ledger: DataFrame | None = None,
+        **progress: Any,
     ) -> None:
         """Drop the partitions ``replace``, add the rows and note the progress, all at once.
 
@@ -90,12 +112,16 @@ class StoredTable:
         replace = set(replace)
         rows = rows.select(*self.schema.names)
         if scattered - replace:
-            rows = rows.union(self.read(scattered - replace))
+            rows = self._latest(rows.union(self._written(scattered - replace)))
         rows = rows.withColumn(_PARTITION, self.partition)
         if gather:
             rows = rows.hint("rebalance", F.col(_PARTITION))
         folder = self._log.new_data_folder()
         rows.write.partitionBy(_PARTITION).parquet(self._log.folder.child(folder))
+        ledger_folder = self._log.latest.get(_LEDGER)
+        if ledger is not None:
+            ledger.hint("rebalance").write.parquet(self._log.folder.child(folder, _LEDGER))
+            ledger_folder = folder
 
         kept = self.partitions.keys() - replace - scattered
         partitions = {label: list(self.partitions[label]) for label in sorted(kept)}
@@ -105,24 +131,38 @@ class StoredTable:
             {
                 "schema": self.schema.jsonValue(),
                 "built_with": self._built_with,
+                "reading": {"versions": self._versions, "hide": self._hide},
                 "partitions": partitions,
+                _LEDGER: ledger_folder,
                 "progress": {**self.progress, **progress},
             },
-            live_folders={name for names in partitions.values() for name in names},
+            live_folders={ledger_folder}.union(*partitions.values()) - {None},
         )
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self._versions or all(len(folders) == 1 for folders in self.partitions.values()):
+            return rows
+        key, version = self._versions
+        return greatest_per_key(rows, [key], [version]).drop("copies")
+
+    def _written(self, partitions: Iterable[str] | None) -> DataFrame:
+        paths = [
+            self._log.folder.child(folder, f"{_PARTITION}={label}")
+            for label in (self.partitions if partitions is None else partitions)
+            for folder in self.partitions.get(label, ())
+        ]
+        if not paths:
+            return local_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a stored table, for readers that know nothing but its folder."""
-    schema = CommitLog(spark, path).latest.get("schema")
-    if schema is None:
+    entry = CommitLog(spark, path).latest
+    if "schema" not in entry:
         raise InputError(f"{path} holds no stored table")
-    return StoredTable(spark, path, StructType.fromJson(schema), F.lit(None)).read()
-
-
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition label for tables whose keys have no useful order."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    schema = StructType.fromJson(entry["schema"])
+    return StoredTable(spark, path, schema, F.lit(None), **entry.get("reading", {})).visible()
 
 
 def text_label(text: ColumnOrName) -> Column:
