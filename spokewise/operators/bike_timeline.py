@@ -20,6 +20,7 @@ from spokewise.scaling.ordered import Groups, within_groups
 
 MIN_IDLE = timedelta(days=7)
 SESSION_GAP = timedelta(minutes=60)
+SESSION_COLUMNS = ("bikeid", "starttime", "stoptime", "tripduration")
 _INTERVAL = ("bikeid", "starttime", "stoptime")
 _LEG = ("starttime", "stoptime", "from_station_id", "to_station_id")
 

@@ -26,7 +26,8 @@ def stream_clean_rides(
     rules: CleaningRules = CleaningRules(),
 ) -> DataFrame:
     """Append arriving rides to ``rides_combined`` if they are valid, and else to ``quarantine``."""
-    rides = cleaning.with_outcome(runner.read_arrivals(spark, data_dir, "rides", pace), rules)
+    needed = ("ride_id", "source_file", *cleaning.STATION_NAMES)
+    rides = cleaning.with_outcome(_arriving(spark, data_dir, pace, *needed), rules)
     is_kept = F.col("outcome") == cleaning.KEPT
     kept, rejected = runner.append_rows(
         output_folder(spark, output_dir, "cleaned-rides"),
@@ -50,7 +51,8 @@ def stream_unique_rides(
 
     Copies share their start, so a batch is checked only against the months that it starts in.
     """
-    rides = cleaning.valid_rides(runner.read_arrivals(spark, data_dir, "rides", pace), rules)
+    arriving = _arriving(spark, data_dir, pace, "ride_id", "source_file")
+    rides = cleaning.valid_rides(arriving, rules)
 
     def unseen(table: StoredTable, batch: DataFrame) -> tuple[DataFrame, tuple]:
         seen = table.read(table.partitions_of(batch))
@@ -76,7 +78,8 @@ def stream_station_hourly_flow(
     rules: CleaningRules = CleaningRules(),
 ) -> DataFrame:
     """Keep every station's departures and arrivals per hour current; late rides correct theirs."""
-    rides = cleaning.valid_rides(runner.read_arrivals(spark, data_dir, "rides", pace), rules)
+    arriving = _arriving(spark, data_dir, pace, "start_station_id", "end_station_id")
+    rides = cleaning.valid_rides(arriving, rules)
     ends = rides.select(
         each_of(
             {"station_id": "start_station_id", "time": "started_at", "departs": F.lit(True)},
@@ -107,7 +110,8 @@ def stream_month_profile(
     rules: CleaningRules = CleaningRules(),
 ) -> DataFrame:
     """Keep each month's rides, mean length, member share and off-station share current."""
-    rides = cleaning.valid_rides(runner.read_arrivals(spark, data_dir, "rides", pace), rules)
+    arriving = _arriving(spark, data_dir, pace, "member_casual", "start_station_name")
+    rides = cleaning.valid_rides(arriving, rules)
     months = rides.groupBy(calendar.month_start("started_at").alias("month")).agg(
         *named(
             rides=F.count("*"),
@@ -127,3 +131,7 @@ def stream_month_profile(
     return runner.replace_each_batch(
         months, folder, pace, present=lambda state: state.select(*profile), built_with=rules
     )
+
+
+def _arriving(spark: SparkSession, data_dir: str, pace: Pace, *needed: str) -> DataFrame:
+    return runner.read_arrivals(spark, data_dir, "rides", pace, ("started_at", "ended_at", *needed))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise.errors import InputError
+from spokewise.scaling.checkpoints import materialize
+from spokewise.sources.commits import has_commits
 from spokewise.sources.files import Folder, join_path
 from spokewise.sources.schemas import TABLES, ddl
 from spokewise.sources.stored import StoredTable
-from spokewise.sources.tables import CSV_INPUT_OPTIONS, CSV_SUFFIXES, locate_table
+from spokewise.sources.tables import CSV_INPUT_OPTIONS, CSV_SUFFIXES, locate_table, read_path
 
 TABLE_FOLDER, PROGRESS_FOLDER = "table", "_progress"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -35,9 +37,22 @@ class Pace:
     interval: str | None = None
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """One of the declared tables as a stream of its files."""
+def read_arrivals(
+    spark: SparkSession, data_dir: str, table: str, pace: Pace, needed: Iterable[str]
+) -> DataFrame:
+    """One of the declared tables as a stream of its files.
+
+    Spark would read a missing column as null, so the files that are there at the start have to
+    show the ``needed`` ones.
+    """
     path = locate_table(spark, data_dir, table)
+    if has_commits(spark, path) or not path.startswith(join_path(data_dir, table)):
+        raise InputError(
+            f"every run of its job replaces '{table}' in {data_dir}, "
+            "but a stream needs a folder to which files are only added"
+        )
+    if spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles():
+        read_path(spark, path, table, needed)
     reader = spark.readStream.schema(ddl(TABLES[table])).format("parquet")
     if path.endswith(CSV_SUFFIXES):
         reader = reader.format("csv").options(**CSV_INPUT_OPTIONS)
@@ -72,6 +87,7 @@ def merge_batches(
     merge: Merge,
     partition: Column,
     built_with: object,
+    versions: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Keep a stored table current, and return its rows.
 
@@ -79,14 +95,16 @@ def merge_batches(
     to add and the partitions they replace. The batch's number is committed along with them, so
     a batch that Spark repeats after a stop is recognised and left out.
     """
-    table = _table(summarise(stream), output_dir, partition, built_with)
+    table = _table(summarise(stream), output_dir, partition, built_with, versions)
 
     def apply(batch: DataFrame, number: int) -> None:
         due = table.progress.get("batch", -1) + 1
         if number > due:
             raise InputError(f"the table in {output_dir} lacks earlier batches of its stream")
         if number == due:
-            table.commit(*merge(table, summarise(batch)), batch=number)
+            # A merge looks at the summary more than once, unless there is nothing to merge with.
+            summary = materialize(summarise(batch)) if table.partitions else summarise(batch)
+            table.commit(*merge(table, summary), batch=number)
 
     with _started(stream.writeStream.foreachBatch(apply), output_dir, TABLE_FOLDER, pace) as query:
         _wait_for([query])
@@ -124,9 +142,15 @@ def replace_each_batch(
     return table.read()
 
 
-def _table(like: DataFrame, output_dir: str, partition: Column, built_with: object) -> StoredTable:
+def _table(
+    like: DataFrame,
+    output_dir: str,
+    partition: Column,
+    built_with: object,
+    versions: tuple[str, str] | None = None,
+) -> StoredTable:
     spark, path = like.sparkSession, join_path(output_dir, TABLE_FOLDER)
-    table = StoredTable(spark, path, like.schema, partition, built_with)
+    table = StoredTable(spark, path, like.schema, partition, built_with, versions)
     if table.exists and not Folder(spark, output_dir).exists(PROGRESS_FOLDER):
         raise InputError(f"{output_dir} lacks its {PROGRESS_FOLDER}, so files would be read twice")
     return table

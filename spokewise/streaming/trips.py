@@ -12,14 +12,13 @@ from spokewise.functions.numbers import total
 from spokewise.operators import bike_timeline, bikes, economics
 from spokewise.policy import Tariff
 from spokewise.scaling.measures import Measures
-from spokewise.scaling.small import few_rows
 from spokewise.sources.outputs import output_folder
-from spokewise.sources.stored import MAX_PARTITIONS, StoredTable, hash_bucket
+from spokewise.sources.stored import StoredTable
 from spokewise.streaming import runner
 from spokewise.streaming.runner import Pace
 
 WINDOW_DAYS = 7
-BIKE_BUCKETS = 16
+_PRICED_BY = ("starttime", "tripduration", "usertype")
 
 
 def stream_rolling_revenue(
@@ -34,7 +33,7 @@ def stream_rolling_revenue(
 
     The state holds daily totals. These are spread over the windows, rather than every trip.
     """
-    trips = runner.read_arrivals(spark, data_dir, "trips", pace)
+    trips = runner.read_arrivals(spark, data_dir, "trips", pace, _PRICED_BY)
     days = trips.groupBy(*named(day=calendar.date_of("starttime"), payer=pricing.payer())).agg(
         *named(trips=F.count("*"), revenue=total(pricing.trip_price(tariff)))
     )
@@ -57,11 +56,10 @@ def stream_bike_economics(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     tariff: Tariff = Tariff(),
-    buckets: int = BIKE_BUCKETS,
 ) -> DataFrame:
     """Keep every bike's trips, service time, revenues and last known station current.
 
-    A batch rewrites the ``buckets`` that hold its bikes, so give a very large fleet more of them.
+    A batch writes new rows for its own bikes only, and readers get the latest row of each.
     """
     last_stop = F.struct("stoptime", "to_station_id")
     measures = bikes.earning_measures(tariff) | Measures(last_stop=(F.max, last_stop))
@@ -70,14 +68,22 @@ def stream_bike_economics(
         earning = economics.with_revenue(totals, tariff)
         return earning.withColumn("last_station_id", F.col("last_stop.to_station_id"))
 
+    def updated(table: StoredTable, totals: DataFrame) -> tuple[DataFrame, tuple]:
+        if table.partitions:
+            both = table.read_keys(totals.select("bikeid")).unionByName(totals)
+            totals = described(measures.merge(both, "bikeid"))
+        return totals, ()
+
+    needed = (*_PRICED_BY, "bikeid", "stoptime", "to_station_id")
     stored = runner.merge_batches(
-        runner.read_arrivals(spark, data_dir, "trips", pace),
+        runner.read_arrivals(spark, data_dir, "trips", pace, needed),
         output_folder(spark, output_dir, "live-economics"),
         pace,
         summarise=lambda batch: described(bikes.bike_totals(batch, measures)),
-        merge=runner.combining(lambda totals: described(measures.merge(totals, "bikeid"))),
-        partition=hash_bucket("bikeid", buckets),
-        built_with=(tariff, buckets),
+        merge=updated,
+        partition=F.lit("all"),
+        built_with=tariff,
+        versions=("bikeid", "total_trips"),
     )
     return stored.select(
         "bikeid",
@@ -109,7 +115,7 @@ def stream_bike_sessions(
         return bike_timeline.join_sessions(table.read(touched).unionByName(parts), gap), touched
 
     return runner.merge_batches(
-        runner.read_arrivals(spark, data_dir, "trips", pace),
+        runner.read_arrivals(spark, data_dir, "trips", pace, bike_timeline.SESSION_COLUMNS),
         output_folder(spark, output_dir, "bike-sessions"),
         pace,
         summarise=lambda batch: bike_timeline.session_parts(batch, gap),
@@ -128,7 +134,7 @@ def _partitions_near(table: StoredTable, parts: DataFrame, gap: timedelta) -> li
     if not table.partitions:
         return []
     reach = _month_span(F.col("session_start") - gap, F.col("last_start") + gap)
-    spans = few_rows(parts.select(reach).distinct(), MAX_PARTITIONS, "months in a batch")
+    spans = parts.select(reach).distinct().collect()
     reached = [span.split("-to-") for (span,) in spans]
 
     def is_reached(label: str) -> bool:
