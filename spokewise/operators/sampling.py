@@ -1,9 +1,9 @@
-"""A stratified random sample of exact size that depends only on the rows and a seed.
+"""A stratified random sample of exact size that depends only on the input and a seed.
 
 Every row gets a random priority, and each stratum keeps its rows of lowest priority. Priorities
-are hashes of the rows' values, so neither the layout of the files nor a retried task changes the
-sample. Only the few rows whose priority could be low enough are sorted (Meng, "Scalable simple
-random sampling and stratified sampling", 2013).
+are hashes, so neither the number of tasks nor a retried one changes the sample. Only the few rows
+whose priority could be low enough are sorted (Meng, "Scalable simple random sampling and
+stratified sampling", 2013).
 """
 
 from __future__ import annotations
@@ -23,8 +23,14 @@ from spokewise.scaling.versions import numbered_copies
 _STRATA = range(1, 2 * len(labels.SEASONS) + 1)
 
 
-def by_season_and_payer(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """One row in ``one_in``, rounded up, of every season and payer, with its ``weight``."""
+def by_season_and_payer(
+    trips: DataFrame, one_in: int = 100, seed: int = 0, all_differ: bool = False
+) -> DataFrame:
+    """One row in ``one_in``, rounded up, of every season and payer, with its ``weight``.
+
+    If ``all_differ``, as rows do that carry their place in a file, nearly all are dropped as they
+    are read. Otherwise equal rows have to be brought together first, to be drawn independently.
+    """
     stratum = calendar.season("starttime") * 2 - pricing.pays_as_customer().cast("int")
     rows = trips.withColumn("stratum", stratum)
     counted = dict(rows.groupBy("stratum").count().take(len(_STRATA)))
@@ -36,7 +42,7 @@ def by_season_and_payer(trips: DataFrame, one_in: int = 100, seed: int = 0) -> D
         for size, quota in zip(sizes, quotas, strict=True)
     ]
 
-    candidates = materialize(_with_priority_below(rows, nth(cutoffs, "stratum"), seed))
+    candidates = materialize(candidates_below(rows, nth(cutoffs, "stratum"), seed, all_differ))
     ahead = Measures(ahead=(F.sum, F.lit(1)))
     ranked = within_groups(
         candidates, "stratum", lambda some, strata: strata.fold_earlier(some, ["priority"], ahead)
@@ -53,7 +59,7 @@ def by_season_and_payer(trips: DataFrame, one_in: int = 100, seed: int = 0) -> D
     )
 
 
-def _with_priority_below(rows: DataFrame, cutoff: Column, seed: int) -> DataFrame:
+def candidates_below(rows: DataFrame, cutoff: Column, seed: int, all_differ: bool) -> DataFrame:
     """The rows whose ``priority`` is below the cutoff; equal rows get independent priorities.
 
     The lowest priority among a row's copies is drawn directly, so most rows are dropped before
@@ -63,6 +69,8 @@ def _with_priority_below(rows: DataFrame, cutoff: Column, seed: int) -> DataFram
     def uniform(*more: ColumnOrName) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, *more), 11) / 2.0**53
 
+    if all_differ:
+        return rows.withColumn("priority", uniform()).where(F.col("priority") < cutoff)
     copies, lowest = F.col("count"), F.col("lowest")
     priority = F.when(F.col("copy") == 0, lowest).otherwise(lowest + (1 - lowest) * uniform("copy"))
     promising = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.operators import estimates, sampling
 from spokewise.policy import FleetPolicy
 from spokewise.sources.outputs import output_folder, publishing
-from spokewise.sources.tables import read_trips
+from spokewise.sources.tables import place_in_file, read_trips
 
 
 def approx_active_bikes(
@@ -47,5 +47,7 @@ def stratified_trip_sample(
 ) -> DataFrame:
     """A repeatable weighted sample of trips in which every season and payer is represented."""
     columns = ("trip_id", "starttime", "stoptime", "bikeid", "usertype")
-    trips = read_trips(spark, data_dir, columns).select(*columns)
-    return sampling.by_season_and_payer(trips, one_in, seed).drop("usertype")
+    trips = read_trips(spark, data_dir, columns)
+    place = place_in_file(trips)
+    drawn = sampling.by_season_and_payer(trips.select(*columns, *place), one_in, seed, bool(place))
+    return drawn.drop("usertype", "file_name", "row_index")

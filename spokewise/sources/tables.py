@@ -76,6 +76,13 @@ def read_path(spark: SparkSession, path: str, table: str, needed: Iterable[str]
     return rows.withColumns(casts) if casts else rows
 
 
+def place_in_file(table: DataFrame) -> list[str]:
+    """The hidden columns ``file_name`` and ``row_index`` of a table, which only Parquet has."""
+    files = table.inputFiles()
+    is_parquet = files and all(file.endswith(".parquet") for file in files)
+    return ["_metadata.file_name", "_metadata.row_index"] if is_parquet else []
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], where: str) -> None:
     present = set(present)
     missing = [name for name in needed if name not in present]
