@@ -1,75 +1,97 @@
 """How customers respond to price, and which fare multipliers follow from that.
 
-Busy seasons are also dear ones, so comparing seasons would suggest that high prices attract
-riders. The usable evidence is a change of tariff: it moves the customers' price per trip but
-not the subscribers', while weather and growth move both. Within each slot (a season, weekday and
-time of day), the elasticity is therefore the slope of log(customer trips / subscriber trips) on
-log(price) across the years. Slots with little evidence lean on the slope of all slots together.
+Prices and demand both rise over the years and in warm months, so a plain comparison would suggest
+that high prices attract riders. Each slot (a season, weekday and time of day) therefore gets its
+own level for every calendar month and its own trend. Only the price changes that these cannot
+explain count as evidence. There are two sources of them:
+
+- A change of tariff moves the customers' price but not the subscribers'. The elasticity is the
+  step that it leaves in the odds of a trip being a customer's, whatever the weather did to both.
+- A trial draws each period's fare at random. The elasticity follows from the customers' trips.
+
+Slots lean on the elasticity of all slots together as far as their own evidence is thin.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import calendar, labels, named, pricing
-from spokewise.functions.numbers import clamped, nth, total
+from spokewise.functions.numbers import clamped, finite, nth, total
 from spokewise.operators.revenue import usable_plans
 from spokewise.policy import PricingAssumptions, Tariff
-from spokewise.scaling.checkpoints import materialize
-from spokewise.scaling.small import few_rows
-
-_SLOT = ("season", "weekday", "period", "current_multiplier")
-_SLOTS = len(labels.SEASONS) * len(labels.WEEKDAYS) * len(labels.TIME_PERIODS)
+from spokewise.scaling.small import local_rows
+
+_SLOT = ["season", "weekday", "period", "current_multiplier"]
+_ESTIMATES = (
+    "season int, weekday int, period int, current_multiplier double, customer_trips bigint, "
+    "customer_revenue double, usual_trips double, usual_revenue double, elasticity double, "
+    "elasticity_error double, has_evidence boolean"
+)
 # The hours of the morning, afternoon, evening and night.
 _PERIOD_HOURS = (7, 5, 5, 7)
+# Levels and trends are left free; this only keeps them finite where a slot has no customers.
+_FREE_SPREAD = 10.0
+_MAX_STEPS = 50
 
 
 def elasticities(
     trips: DataFrame, tariff: Tariff = Tariff(), assumed: PricingAssumptions = PricingAssumptions()
 ) -> DataFrame:
-    """Per slot, the customers' trips and revenue, their ``elasticity`` and its standard error.
+    """Per slot, the ``elasticity`` that changes of tariff show, as estimated, and its error.
 
-    A higher price is never taken to attract riders, so an estimate above 0 counts as 0.
+    ``has_evidence`` says that the slot's customers have met different prices, and that the
+    estimate lies at least two standard errors below 0.
     """
-    evidence, response, everywhere = F.col("evidence"), F.col("response"), Window.partitionBy()
-    pooled, pooled_variance = _belief(
-        assumed.elasticity,
-        assumed.elasticity_spread,
-        F.sum(evidence).over(everywhere),
-        F.sum(response).over(everywhere),
+    is_customer = pricing.is_customer()
+    cells = trips.groupBy(*_calendar(tariff), pricing.customer_base_fee(tariff).alias("price")).agg(
+        *_customer_totals(tariff),
+        F.count_if(is_customer | pricing.is_subscriber()).alias("exposure"),
     )
-    own, variance = _belief(pooled, assumed.slot_spread, evidence, response)
-    return _slot_evidence(_slot_years(trips, tariff)).select(
-        *_SLOT,
-        "customer_trips",
-        "customer_revenue",
-        F.least(own, F.lit(0.0)).alias("elasticity"),
-        F.sqrt(variance + pooled_variance).alias("elasticity_error"),
+    cells = cells.where("exposure > 0 AND price > 0").withColumn("multiplier", F.lit(1.0))
+    return _estimates(cells, assumed, as_share=True)
+
+
+def trial_elasticities(
+    periods: DataFrame,
+    trips: DataFrame,
+    tariff: Tariff = Tariff(),
+    assumed: PricingAssumptions = PricingAssumptions(),
+) -> DataFrame:
+    """``elasticities`` from a trial. Periods without trips count, free or unpriced ones do not."""
+    billed = trips.groupBy("period_id").agg(*_customer_totals(tariff))
+    hours = calendar.seconds_between("period_start", "period_end") / 3600
+    priced = periods.where((finite("fare_multiplier") > 0) & (hours > 0)).select(
+        "period_id", *named(starttime="period_start", multiplier="fare_multiplier", exposure=hours)
     )
+    cells = priced.join(billed, "period_id", "left").groupBy(*_calendar(tariff), "multiplier")
+    cells = cells.agg(*(total(name).alias(name) for name in ("customers", "fares", "exposure")))
+    return _estimates(cells.withColumn("price", F.col("multiplier")), assumed, as_share=False)
 
 
 def recommend_multipliers(
-    trips: DataFrame,
+    estimates: DataFrame,
     fare_plans: DataFrame,
     tariff: Tariff = Tariff(),
     assumed: PricingAssumptions = PricingAssumptions(),
 ) -> DataFrame:
     """A multiplier for each slot's customer fares, in place of the tariff's season factor.
 
-    Fares rise where a rise earns most per hour and fall where it earns least. Their average over
-    all hours stays as it is, and none leaves the range of the factors in the candidate plans.
+    Slots without evidence keep their fares. Among the others, fares rise where a rise earns most
+    per hour and fall where it earns least. Their average over all hours stays as it is, and none
+    leaves the range of the factors in the candidate plans.
     """
     elasticity, current = F.col("elasticity"), F.col("current_multiplier")
-    saved_costs = -elasticity * F.col("customer_trips") * assumed.cost_per_trip
-    earned = F.try_divide(F.col("customer_revenue") * (1 + elasticity) + saved_costs, current)
-    slots = materialize(
-        elasticities(trips, tariff, assumed)
-        .withColumn("hours", nth(_PERIOD_HOURS, "period"))
-        .withColumn("gain", F.coalesce(earned, F.lit(0.0)) / F.col("hours"))
-    )
-    multiplier = _rebalanced(slots, *_factor_range(fare_plans, tariff), assumed.step)
+    saved_costs = -elasticity * F.col("usual_trips") * assumed.cost_per_trip
+    earned = F.try_divide(F.col("usual_revenue") * (1 + elasticity) + saved_costs, current)
+    slots = estimates.withColumn("hours", nth(_PERIOD_HOURS, "period"))
+    slots = slots.withColumn("gain", F.coalesce(earned, F.lit(0.0)) / F.col("hours"))
+    low, high = _factor_range(fare_plans, tariff)
+    moved = _rebalanced(slots.where("has_evidence"), low, high, assumed.step)
+    multiplier = F.when(F.col("has_evidence"), moved).otherwise(current)
     ratio = F.try_divide(F.col("multiplier"), current)
     return slots.withColumn("multiplier", multiplier).select(
         *named(
@@ -81,56 +103,97 @@ def recommend_multipliers(
         "customer_revenue",
         "elasticity",
         "elasticity_error",
+        "has_evidence",
         "current_multiplier",
         *named(
             recommended_multiplier="multiplier",
-            expected_trips=F.col("customer_trips") * F.pow(ratio, elasticity),
-            expected_revenue=F.col("customer_revenue") * F.pow(ratio, 1 + elasticity),
+            expected_trips=F.col("usual_trips") * F.pow(ratio, elasticity),
+            expected_revenue=F.col("usual_revenue") * F.pow(ratio, 1 + elasticity),
         ),
     )
 
 
-def _slot_years(trips: DataFrame, tariff: Tariff) -> DataFrame:
-    """Per slot and year, the customers' price, both kinds of trips and the customers' fares."""
-    is_customer = pricing.is_customer()
-    keys = named(
+def _calendar(tariff: Tariff) -> list[Column]:
+    return named(
         season=calendar.season("starttime"),
         weekday=F.weekday("starttime") + 1,
         period=calendar.time_period(F.hour("starttime")),
         current_multiplier=pricing.season_factor(tariff),
-        year=F.year("starttime"),
-        log_price=F.log(pricing.customer_base_fee(tariff)),
+        month=calendar.month_number("starttime"),
     )
-    totals = named(
-        customers=F.count_if(is_customer),
-        subscribers=F.count_if(pricing.is_subscriber()),
-        revenue=total(F.when(is_customer, pricing.trip_price(tariff))),
-    )
-    return trips.groupBy(*keys).agg(*totals)
-
-
-def _slot_evidence(years: DataFrame) -> DataFrame:
-    """Per slot, the sums of a weighted regression whose slope is ``response`` / ``evidence``."""
-    # Half a trip keeps empty counts usable; the weight is the log ratio's inverse variance.
-    customers, subscribers = F.col("customers") + 0.5, F.col("subscribers") + 0.5
-    weight, slot = 1 / (1 / customers + 1 / subscribers), Window.partitionBy(*_SLOT)
-    mean_price = F.sum(weight * F.col("log_price")).over(slot) / F.sum(weight).over(slot)
-    contrast = F.col("contrast")
-    sums = named(
-        customer_trips=F.sum("customers"),
-        customer_revenue=F.sum("revenue"),
-        evidence=total(weight * contrast * contrast),
-        response=total(weight * contrast * F.log(customers / subscribers)),
-    )
-    return years.withColumn("contrast", F.col("log_price") - mean_price).groupBy(*_SLOT).agg(*sums)
 
 
-def _belief(
-    prior: Column | float, spread: float, evidence: Column, response: Column
-) -> tuple[Column, Column]:
-    """The mean and variance of a slope, once a normal prior has met the regression's sums."""
-    precision = spread**-2 + evidence
-    return (prior * spread**-2 + response) / precision, 1 / precision
+def _customer_totals(tariff: Tariff) -> list[Column]:
+    is_customer = pricing.is_customer()
+    fares = total(F.when(is_customer, pricing.trip_price(tariff)))
+    return named(customers=F.count_if(is_customer), fares=fares)
+
+
+def _estimates(counted: DataFrame, assumed: PricingAssumptions, as_share: bool) -> DataFrame:
+    """Fit cells of a slot, month and price. There are at most four per date, whatever the trips.
+
+    The ``usual`` figures are those that the tariff's own prices would have brought.
+    """
+    cells = counted.toPandas().sort_values([*_SLOT, "month", "price"])
+    if cells.empty:
+        return local_rows(counted.sparkSession, [], _ESTIMATES)
+    slots = cells.groupby(_SLOT).ngroup().to_numpy()
+    elasticity, error = _fit(cells, slots, assumed, as_share)
+
+    to_usual = cells.multiplier ** -elasticity[slots]
+    sums = cells[_SLOT].assign(
+        trips=cells.customers,
+        revenue=cells.fares * cells.multiplier,
+        usual_trips=cells.customers * to_usual,
+        usual_revenue=cells.fares * to_usual,
+    )
+    sums = sums.groupby(_SLOT, as_index=False).sum()
+    is_tested = (cells.groupby(_SLOT).price.nunique().to_numpy() > 1) & (sums.trips > 0)
+    found = sums.assign(value=elasticity, error=error, clear=is_tested & (elasticity < -2 * error))
+    return local_rows(counted.sparkSession, found.itertuples(index=False), _ESTIMATES)
+
+
+def _fit(
+    cells: pd.DataFrame, slots: np.ndarray, assumed: PricingAssumptions, as_share: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot's elasticity and its standard error, by a logistic or else a Poisson regression."""
+
+    def indicators(values: np.ndarray) -> np.ndarray:
+        return values[:, None] == np.unique(values)
+
+    def centred(values: pd.Series) -> np.ndarray:
+        return (values - values.groupby(slots).transform("mean")).to_numpy()[:, None]
+
+    months, own = cells.month.to_numpy(), indicators(slots)
+    years, price = centred(cells.month / 12), centred(np.log(cells.price))
+    free = [np.ones_like(years), indicators(slots * 12 + months % 12), years, own * years]
+    if not as_share:
+        # Without subscribers to compare with, each month's own weather and growth need a term.
+        free.append(indicators(months))
+    design = np.hstack([*free, price, own * price])
+    count = own.shape[1]
+    spreads = np.full(design.shape[1], _FREE_SPREAD)
+    spreads[-count - 1], spreads[-count:] = assumed.elasticity_spread, assumed.slot_spread
+
+    customers, exposure = cells.customers.to_numpy(float), cells.exposure.to_numpy(float)
+    linear = np.log((customers + 0.5) / (exposure - customers + 0.5 if as_share else exposure))
+    for _ in range(_MAX_STEPS):
+        rate = 1 / (1 + np.exp(-linear)) if as_share else np.exp(linear)
+        variance = exposure * rate * (1 - rate if as_share else 1)
+        residuals = customers - exposure * rate
+        precision = design.T * variance @ design + np.diag(spreads**-2)
+        terms = np.linalg.solve(precision, design.T @ (variance * linear + residuals))
+        before, linear = linear, np.clip(design @ terms, -30, 30)
+        if np.abs(linear - before).max() < 1e-6:
+            break
+
+    # Counts scatter more than chance alone would make them, and the errors grow accordingly.
+    covariance = np.linalg.inv(precision)
+    fitted_terms = len(spreads) - np.diag(covariance) @ spreads**-2
+    scatter = max(1.0, np.sum(residuals**2 / variance) / max(len(cells) - fitted_terms, 1))
+    of_slot = np.hstack([np.ones((count, 1)), np.eye(count)])
+    variances = np.diag(of_slot @ covariance[-count - 1 :, -count - 1 :] @ of_slot.T)
+    return of_slot @ terms[-count - 1 :], np.sqrt(scatter * variances)
 
 
 def _factor_range(fare_plans: DataFrame, tariff: Tariff) -> tuple[float, float]:
@@ -143,7 +206,7 @@ def _factor_range(fare_plans: DataFrame, tariff: Tariff) -> tuple[float, float]:
 
 def _rebalanced(slots: DataFrame, low: float, high: float, step: float) -> Column:
     """Move each multiplier with its slot's gain, and shift all so that their average is kept."""
-    found = few_rows(slots.select("current_multiplier", "gain", "hours"), _SLOTS, "time slots")
+    found = slots.select("current_multiplier", "gain", "hours").collect()
     current, gain, hours = np.array(sorted(found), dtype=float).reshape(-1, 3).T
     if not gain.any():
         return F.col("current_multiplier")

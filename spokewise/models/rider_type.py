@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import labels, named, pricing
-from spokewise.functions.numbers import round_half_even, total
+from spokewise.functions.numbers import total
 from spokewise.models.scorecard import (
     UNTRAINED,
     Scorecard,
@@ -18,9 +18,8 @@ from spokewise.models.scorecard import (
     rider_and_time,
 )
 from spokewise.scaling.checkpoints import materialize
-
-# Probabilities that agree to this many decimals count as tied in the area under the curve.
-_AUC_DECIMALS = 4
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.ordered import within_groups
 
 
 def is_labelled() -> Column:
@@ -48,10 +47,9 @@ def predict(model: Scorecard, trips: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve and the accuracy over the labelled ones of the scored trips."""
     probability, customers, subscribers = map(F.col, ("probability", "customers", "subscribers"))
-    rounded = round_half_even("customer_probability", _AUC_DECIMALS)
     steps = (
         scored.where(is_labelled() & F.col("customer_probability").isNotNull())
-        .groupBy(rounded.alias("probability"))
+        .groupBy(F.col("customer_probability").alias("probability"))
         .agg(
             *named(
                 customers=F.count_if(pricing.is_customer()),
@@ -59,7 +57,13 @@ def quality(scored: DataFrame) -> DataFrame:
             )
         )
     )
-    outranked = F.sum(subscribers).over(Window.orderBy(probability)) - subscribers / 2
+    below = Measures(below=(F.sum, subscribers))
+    steps = within_groups(
+        materialize(steps.withColumn("curve", F.lit(1))),
+        "curve",
+        lambda some, curve: curve.fold_earlier(some, ["probability"], below),
+    )
+    outranked = F.coalesce("below", F.lit(0)) + subscribers / 2
     right = F.when(probability >= 0.5, customers).otherwise(subscribers)
     return steps.withColumn("outranked", outranked).agg(
         *named(

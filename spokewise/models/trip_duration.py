@@ -20,6 +20,7 @@ from spokewise.models.scorecard import (
 )
 from spokewise.operators.stations import at_both_ends, located
 from spokewise.scaling.checkpoints import materialize
+from spokewise.scaling.quantiles import exact_quantiles, value_counts
 
 
 def fit(trips: DataFrame, stations: DataFrame) -> Scorecard:
@@ -39,7 +40,8 @@ def predict(model: Scorecard, trips: DataFrame, stations: DataFrame) -> DataFram
 
 def errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     """The model's error on rows with ``actual_seconds``, and that of the median training trip."""
-    median = training.agg(F.percentile_approx("tripduration", 0.5)).scalar()
+    durations = value_counts(training, [F.lit("all").alias("trips")], F.col("tripduration"))
+    median = exact_quantiles(durations, ["trips"], {"median": 0.5}).agg(F.max("median")).scalar()
 
     def miss(method: str, seconds: str) -> dict[str, Column]:
         ratio = F.col(seconds) / F.col("actual_seconds")

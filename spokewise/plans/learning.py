@@ -160,9 +160,27 @@ def dynamic_price_recommendation(
     tariff: Tariff = Tariff(),
     assumed: PricingAssumptions = PricingAssumptions(),
 ) -> DataFrame:
-    """Fare multipliers by season, weekday and time of day, from how customers met past prices."""
+    """Fare multipliers by season, weekday and time of day, from how customers met past prices.
+
+    A slot in which no response to price can be told from the trend is marked and keeps its fare.
+    """
     trips, plans = read_trips(spark, data_dir), read_table(spark, data_dir, "fare_plans")
-    return price_response.recommend_multipliers(trips, plans, tariff, assumed)
+    estimates = price_response.elasticities(trips, tariff, assumed)
+    return price_response.recommend_multipliers(estimates, plans, tariff, assumed)
+
+
+def trial_price_recommendation(
+    spark: SparkSession,
+    data_dir: str,
+    tariff: Tariff = Tariff(),
+    assumed: PricingAssumptions = PricingAssumptions(),
+) -> DataFrame:
+    """Fare multipliers by season, weekday and time of day, from a trial of random fares."""
+    periods, trips, plans = (
+        read_table(spark, data_dir, name) for name in ("trial_periods", "trial_trips", "fare_plans")
+    )
+    estimates = price_response.trial_elasticities(periods, trips, tariff, assumed)
+    return price_response.recommend_multipliers(estimates, plans, tariff, assumed)
 
 
 def _starts_before(year: int) -> Column:

@@ -186,12 +186,12 @@ class ServiceHours:
 class PricingAssumptions:
     """What is believed about customers' response to price before the trips are looked at.
 
-    The spreads are standard deviations: of that belief, and of one time slot around the others.
-    ``step`` is how far a multiplier moves in a slot that gains twice as much as the average one.
+    The spreads are standard deviations: of the elasticity around 0, and of one time slot's around
+    the others'. ``step`` is how far a multiplier moves in a slot that gains twice as much as the
+    average one.
     """
 
-    elasticity: float = -0.4
-    elasticity_spread: float = 0.3
-    slot_spread: float = 0.1
+    elasticity_spread: float = 2.0
+    slot_spread: float = 0.3
     cost_per_trip: float = FlatCostPolicy.maintenance_per_trip
     step: float = 0.1

@@ -62,6 +62,19 @@ TABLES: dict[str, Schema] = {
         "summer_factor": "double",
         "winter_factor": "double",
     },
+    "trial_periods": {
+        "period_id": "bigint",
+        "period_start": "timestamp_ntz",
+        "period_end": "timestamp_ntz",
+        "fare_multiplier": "double",
+    },
+    "trial_trips": {
+        "trip_id": "bigint",
+        "period_id": "bigint",
+        "starttime": "timestamp_ntz",
+        "tripduration": "double",
+        "usertype": "string",
+    },
 }
 
 
