@@ -48,6 +48,11 @@ STATEMENT_COLUMNS = (
 )
 
 
+def profit_measures(tariff: Tariff) -> Measures:
+    """What ``statements`` needs to know about a bike's trips, if it may leave out the flavor."""
+    return bikes.load_measures() | bikes.earning_measures(tariff)
+
+
 def statement_measures(tariff: Tariff) -> Measures:
     """Everything that ``statements`` needs to know about a bike's trips."""
     return bikes.load_measures() | bikes.habit_measures() | bikes.earning_measures(tariff)
@@ -66,7 +71,7 @@ def profit_and_loss(
     trips: DataFrame, tariff: Tariff = Tariff(), fleet: FleetPolicy = FleetPolicy()
 ) -> DataFrame:
     """``unit_economics`` without the flavor, which saves counting every bike's stations."""
-    totals = bikes.bike_totals(trips, bikes.load_measures() | bikes.earning_measures(tariff))
+    totals = bikes.bike_totals(trips, profit_measures(tariff))
     columns = (name for name in STATEMENT_COLUMNS if name != "flavor")
     return statements(totals, tariff, fleet).select(*columns)
 
@@ -98,12 +103,11 @@ def statements(totals: DataFrame, tariff: Tariff, fleet: FleetPolicy) -> DataFra
 
 
 def flat_economics(
-    trips: DataFrame, tariff: Tariff = Tariff(), costs: FlatCostPolicy = FlatCostPolicy()
+    totals: DataFrame, tariff: Tariff = Tariff(), costs: FlatCostPolicy = FlatCostPolicy()
 ) -> DataFrame:
-    """One statement per bike if all bikes cost the same to own and to run."""
-    earning = with_revenue(bikes.bike_totals(trips, bikes.earning_measures(tariff)), tariff)
+    """The statements of per-bike totals if all bikes cost the same to own and to run."""
     costed = _with_profit(
-        earning,
+        with_revenue(totals, tariff),
         maintenance_cost=F.col("total_trips") * float(costs.maintenance_per_trip),
         **_standing_costs(costs),
         depreciation_cost=_depreciation(F.lit(float(costs.yearly_depreciation))),

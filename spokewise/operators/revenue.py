@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import bitsets, calendar, each_of, first_match, labels, named, pricing
 from spokewise.functions.labels import ALL
-from spokewise.functions.numbers import finite, nth, share_of_total, total
+from spokewise.functions.numbers import finite, nth, one_if, share_of_total, total
 from spokewise.policy import Tariff
+from spokewise.scaling.checkpoints import materialize
 from spokewise.scaling.joins import broadcast_if_small
 from spokewise.scaling.measures import Measures
 
@@ -32,14 +33,16 @@ def price_trips(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
 
 def season_totals(trips: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """The trips and fares of each season, all years together."""
-    totals = named(
-        trips=F.count("*"),
-        numbered_trips=F.count("trip_id"),
-        priced_trips=F.count("price"),
-        revenue=total("price"),
-    )
-    priced = trips.withColumn("price", pricing.trip_price(tariff))
-    return priced.groupBy(calendar.season("starttime").alias("season")).agg(*totals)
+    return _season_measures(tariff).total(trips, calendar.season("starttime").alias("season"))
+
+
+def bike_and_season_totals(
+    trips: DataFrame, measures: Measures, tariff: Tariff = Tariff()
+) -> tuple[DataFrame, DataFrame]:
+    """The measures of every bike and the ``season_totals``, from one pass over the trips."""
+    seasonal, season = _season_measures(tariff), calendar.season("starttime").alias("season")
+    cells = materialize((measures | seasonal).total(trips, "bikeid", season))
+    return measures.merge(cells.dropna(subset="bikeid"), "bikeid"), seasonal.merge(cells, "season")
 
 
 def by_season(seasons: DataFrame) -> DataFrame:
@@ -175,3 +178,12 @@ def _rates(fare_plans: DataFrame) -> DataFrame:
 
 def _timed(trips: DataFrame) -> DataFrame:
     return trips.where(finite("tripduration").isNotNull())
+
+
+def _season_measures(tariff: Tariff) -> Measures:
+    return Measures(
+        trips=(F.sum, F.lit(1)),
+        numbered_trips=(F.sum, one_if(F.col("trip_id").isNotNull())),
+        priced_trips=(F.sum, one_if(finite("tripduration").isNotNull())),
+        revenue=(F.sum, F.coalesce(pricing.trip_price(tariff), F.lit(0.0))),
+    )

@@ -32,16 +32,15 @@ def bike_unit_economics(
     """
     trips = read_trips(spark, data_dir, economics.NEEDED_COLUMNS)
     bikes = economics.unit_economics(trips, tariff, fleet)
-    summaries = {
-        "category_summary": fleet_summary.by_category(bikes).orderBy("category"),
-        "sensitivity_analysis": fleet_summary.scenarios(bikes, grid).orderBy("scenario"),
-    }
+    categories = fleet_summary.by_category(bikes).orderBy("category")
+    scenarios = fleet_summary.scenarios(bikes, grid).orderBy("scenario")
     with publishing(spark, output_folder(spark, output_dir, "economics")) as outputs:
         figures, *_ = side_by_side(
             spark,
             lambda: fleet_summary.report_figures(bikes, fleet, grid).collect(),
             lambda: outputs.write_csv("bike_economics_detailed", bikes),
-            lambda: outputs.write_summaries(**summaries),
+            lambda: outputs.write_summary("category_summary", categories),
+            lambda: outputs.write_csv("sensitivity_analysis", scenarios),
         )
         outputs.write_text("economics_report.txt", reports.economics_report(figures, fleet))
         if charts:
@@ -64,12 +63,12 @@ def flat_cost_economics(
     trips = read_trips(spark, data_dir, (*economics.NEEDED_COLUMNS, "to_station_id"))
     listed = read_table(spark, data_dir, "stations", ("station_id", "station_name"))
     with publishing(spark, output_folder(spark, output_dir, "flat-economics")) as outputs:
-        bikes, seasons, _ = side_by_side(
+        (totals, seasons), _ = side_by_side(
             spark,
-            lambda: materialize(economics.flat_economics(trips, tariff, costs)),
-            lambda: materialize(revenue.season_totals(trips, tariff)),
+            lambda: _bike_and_season_totals(trips, tariff),
             lambda: outputs.write_csv("station_activity", stations.activity(trips, listed)),
         )
+        bikes = materialize(economics.flat_economics(totals, tariff, costs))
         priced = bikes.withColumn("bike_price", F.lit(costs.list_price))
         by_season = revenue.by_season(seasons).orderBy(F.desc("revenue"))
         headline, structure, *_ = side_by_side(
@@ -143,9 +142,8 @@ def fleet_headline(
     fleet: FleetPolicy = FleetPolicy(),
 ) -> DataFrame:
     """Mean profit and margin, profitable share, payback time and seasonal swing in one row."""
-    trips = read_trips(spark, data_dir)
-    bikes = economics.profit_and_loss(trips, tariff, fleet)
-    return fleet_summary.headline(bikes, revenue.season_totals(trips, tariff))
+    totals, seasons = _bike_and_season_totals(read_trips(spark, data_dir), tariff)
+    return fleet_summary.headline(economics.statements(totals, tariff, fleet), seasons)
 
 
 def revenue_cost_structure(
@@ -263,6 +261,10 @@ def _write_chart_data(outputs: Outputs, bikes: DataFrame, fleet: FleetPolicy) ->
     )
 
 
+def _bike_and_season_totals(trips: DataFrame, tariff: Tariff) -> tuple[DataFrame, DataFrame]:
+    return revenue.bike_and_season_totals(trips, economics.profit_measures(tariff), tariff)
+
+
 def _statements(
     spark: SparkSession, data_dir: str, tariff: Tariff, fleet: FleetPolicy
 ) -> DataFrame:
