@@ -1,15 +1,14 @@
-"""Figures for the decisions that follow from the analyses: upkeep, docks and subscriptions."""
+"""Figures for the decisions that follow from the analyses: upkeep and subscriptions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import calendar, first_match, labels, named, pricing
+from spokewise.functions import first_match, labels, named, pricing
 from spokewise.functions.numbers import clamped, nth, percent
 from spokewise.operators.stations import time_at_station, trip_ends
 from spokewise.policy import ServiceHours, Tariff
-from spokewise.scaling.joins import broadcast_if_small
 
 TARGET_SUBSCRIBER_PCT = 80
 
@@ -48,34 +47,6 @@ def maintenance_windows(trips: DataFrame, service: ServiceHours = ServiceHours()
     )
 
 
-def dock_pressure(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """How often each used station's stock swings further within a date than it has docks.
-
-    The swing is the range of its arrivals minus departures since midnight, taken at the full
-    hours. If that exceeds the docks, no morning stock gets the station through without a truck.
-    """
-    time, day = time_at_station(), ["station_id", "day"]
-    hours = (
-        trip_ends(trips)
-        .groupBy("station_id", *named(day=calendar.date_of(time), hour=F.hour(time)))
-        .agg(F.sum(F.when(F.col("departs"), -1).otherwise(1)).alias("change"))
-    )
-    level, none = F.col("level"), F.lit(0)
-    swings = (
-        hours.withColumn("level", F.sum("change").over(Window.partitionBy(*day).orderBy("hour")))
-        .groupBy(*day)
-        .agg((F.greatest(F.max(level), none) - F.least(F.min(level), none)).alias("swing"))
-    )
-    docks = broadcast_if_small(stations.select("station_id", "docks"))
-    figures = named(
-        active_dates=F.count("*"),
-        avg_swing=F.avg("swing"),
-        max_swing=F.max("swing"),
-        dates_over_docks=F.sum((F.col("swing") > F.col("docks")).cast("int")),
-    )
-    return swings.join(docks, "station_id", "left").groupBy("station_id", "docks").agg(*figures)
-
-
 def subscriber_gap(
     trips: DataFrame, tariff: Tariff = Tariff(), target_pct: float = TARGET_SUBSCRIBER_PCT
 ) -> DataFrame:

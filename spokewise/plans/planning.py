@@ -1,11 +1,11 @@
-"""What to do about it: when to service stations, where docks fall short, whom to win over."""
+"""What to do about it: service stations, stock them, rotate and renew bikes, win riders over."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import planning
-from spokewise.policy import ServiceHours, Tariff
+from spokewise.operators import economics, fleet_plans, planning, stock
+from spokewise.policy import FleetPolicy, ServiceHours, Tariff
 from spokewise.sources.tables import read_table, read_trips
 
 
@@ -19,7 +19,40 @@ def station_maintenance_windows(
 def station_dock_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations swing further within a day than their docks allow, and how often."""
     stations = read_table(spark, data_dir, "stations")
-    return planning.dock_pressure(read_trips(spark, data_dir), stations)
+    return stock.dock_pressure(read_trips(spark, data_dir), stations)
+
+
+def station_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to spread each month's fleet over the docks so that the fewest riders find no bike."""
+    stations = read_table(spark, data_dir, "stations")
+    return stock.allocate_fleet(read_trips(spark, data_dir), stations)
+
+
+def bike_rotation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which heavily and lightly used bikes should swap stations at each month's end."""
+    return fleet_plans.rotation_pairs(read_trips(spark, data_dir))
+
+
+def station_fleet_renewal(
+    spark: SparkSession,
+    data_dir: str,
+    tariff: Tariff = Tariff(),
+    fleet: FleetPolicy = FleetPolicy(),
+) -> DataFrame:
+    """Per station and year, the bike life used up, the bikes falling due and what they cost."""
+    return fleet_plans.renewal_by_station(read_trips(spark, data_dir), tariff, fleet)
+
+
+def premium_fleet_target(
+    spark: SparkSession,
+    data_dir: str,
+    tariff: Tariff = Tariff(),
+    fleet: FleetPolicy = FleetPolicy(),
+    target_share: float = fleet_plans.TARGET_PREMIUM_SHARE,
+) -> DataFrame:
+    """What a larger share of the busiest category would mean for bikes, trips and profit."""
+    statements = economics.profit_and_loss(read_trips(spark, data_dir), tariff, fleet)
+    return fleet_plans.premium_scenarios(statements, fleet.labels[0], target_share)
 
 
 def subscriber_target_gap(

@@ -1,12 +1,7 @@
 -- How far each station's stock swings within a date, against its docks.
-WITH levels AS (
-    SELECT station_id, instant::DATE AS visit_date,
-        sum(if(departs, -1, 1))
-            OVER (PARTITION BY station_id, instant::DATE ORDER BY hour(instant)) AS level
-    FROM {trip_ends}
-), swings AS (
+WITH swings AS (
     SELECT station_id, (greatest(max(level), 0) - least(min(level), 0))::BIGINT AS swing
-    FROM levels
+    FROM {station_levels}
     GROUP BY station_id, visit_date
 )
 SELECT station_id, docks, count(*) AS active_dates, avg(swing) AS avg_swing,
