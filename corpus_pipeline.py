@@ -13,10 +13,10 @@ from spokewise.llm import quality
 from spokewise.llm.line_dedup import remove_repeated_lines
 from spokewise.llm.mixing import mix_sources
 from spokewise.llm.queries import LINE_EDITS, MIX, PIECE_MODEL, SIMHASH, read_documents
-from spokewise.llm.scratch import releasing_shuffles
 from spokewise.llm.sentence_pieces import encode_pieces
 from spokewise.llm.simhash import find_near_duplicates
 from spokewise.llm.vocabularies import tokenizer_file
+from spokewise.scaling.scratch import releasing_shuffles
 from spokewise.sources.outputs import output_folder, publishing
 
 
