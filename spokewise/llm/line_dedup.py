@@ -147,9 +147,9 @@ def _suspects(texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFr
     places = join_salted(segments, shared, ["segment"], ["first"], "left_semi").select("first.*")
     wanted = scratch.table(places.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted")))
 
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = texts.join(wanted, KEY).select(*KEY, "wanted", numbered)
-    lines = lines.where(F.array_contains("wanted", F.col("line_no")))
+    picked = F.transform("wanted", lambda n: F.struct(*named(line_no=n, line=F.col("lines")[n])))
+    lines = texts.join(wanted, KEY).withColumn("lines", F.split("text", "\n"))
+    lines = lines.select(*KEY, F.inline(picked))
     lines = lines.select(F.struct(*KEY, "line_no").alias("place"), "line").distinct()
     return scratch.table(lines.orderBy("place").withColumn("rank", F.monotonically_increasing_id()))
 

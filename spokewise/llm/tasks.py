@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -29,20 +30,22 @@ PORTION_BYTES = 4 << 20
 _ROW_BYTES = 1000
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE = "spokewise-tasks.zip"
+_SHARING = threading.Lock()
 
 
 def share_code(spark: SparkSession) -> None:
     """Let executors import the library, whether or not it is installed there."""
     context = spark.sparkContext
-    if not _LIBRARY.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _LIBRARY.rglob("*.py"):
-            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, output_folder(spark, None, "code"))
-    folder.create(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.child(_ARCHIVE))
+    with _SHARING:
+        if not _LIBRARY.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in _LIBRARY.rglob("*.py"):
+                archive.writestr(file.relative_to(_LIBRARY.parent).as_posix(), file.read_bytes())
+        folder = Folder(spark, output_folder(spark, None, "code"))
+        folder.create(_ARCHIVE, content.getvalue())
+        context.addPyFile(folder.child(_ARCHIVE))
 
 
 def in_tasks(

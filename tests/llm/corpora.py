@@ -12,7 +12,8 @@ COMMON_WORDS = "the of and to in is".split()
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING = """
     id version row key size shard slot cell position rank line lines words start stop
-    spans kept ids decoded result root fingerprint digest rows total votes quality page a.b count lane
+    spans kept ids decoded result root fingerprint digest rows total votes quality page a.b
+    count lane
 """.split()
 
 
