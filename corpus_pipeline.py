@@ -6,6 +6,8 @@ same columns, so stages can be left out or inspected on their own.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from spokewise.llm.sentence_pieces import encode_pieces
 from spokewise.llm.simhash import find_near_duplicates
 from spokewise.llm.vocabularies import tokenizer_file
 from spokewise.scaling.scratch import releasing_shuffles
-from spokewise.sources.outputs import output_folder, publishing
+from spokewise.session import build_session
+from spokewise.sources.outputs import current_outputs, output_folder, publishing
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 outputs.write_parquet(name, stage(spark, docs, sf_dir))
             docs = outputs.read(name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder of documents.parquet")
+    parser.add_argument("output", help="where to publish the result of every stage")
+    options, spark = parser.parse_args(), build_session()
+    run(spark, options.input, options.output)
+    print("outputs:", current_outputs(spark, options.output).folder.path)
+
+
+if __name__ == "__main__":
+    main()
