@@ -10,8 +10,9 @@ from spokewise.functions.labels import ALL
 from spokewise.functions.numbers import finite, nth, one_if, share_of_total, total
 from spokewise.policy import Tariff
 from spokewise.scaling.checkpoints import materialize
-from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.joins import is_small
 from spokewise.scaling.measures import Measures
+from spokewise.session import shuffle_partitions
 
 # The upper limits, in minutes, of the length classes by which revenue is broken down.
 BRACKET_MINUTES = (30, 60, 90, 180)
@@ -142,7 +143,7 @@ def reprice(trips: DataFrame, fare_plans: DataFrame, tariff: Tariff = Tariff())
 
     plan_revenue, actual_revenue = revenue_at(price), revenue_at(F.col("actual_price"))
     return (
-        demand.join(broadcast_if_small(_rates(fare_plans)), ["customer", "season"])
+        _with_rates(demand, _rates(fare_plans))
         .groupBy("plan_id", "year")
         .agg(
             *named(
@@ -163,6 +164,16 @@ def usable_plans(fare_plans: DataFrame) -> DataFrame:
     return fare_plans
 
 
+def _with_rates(demand: DataFrame, rates: DataFrame) -> DataFrame:
+    """There are only eight keys to join on, so a long list of plans is dealt into lanes."""
+    if is_small(rates):
+        return demand.join(F.broadcast(rates), ["customer", "season"])
+    lanes = F.lit(shuffle_partitions(demand.sparkSession))
+    everywhere = demand.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = rates.withColumn("lane", F.pmod(F.hash("plan_id"), lanes))
+    return everywhere.join(dealt, ["customer", "season", "lane"])
+
+
 def _rates(fare_plans: DataFrame) -> DataFrame:
     """What each plan charges each payer in each season."""
     payers = each_of(

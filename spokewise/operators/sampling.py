@@ -42,7 +42,7 @@ def by_season_and_payer(
         for size, quota in zip(sizes, quotas, strict=True)
     ]
 
-    candidates = materialize(candidates_below(rows, nth(cutoffs, "stratum"), seed, all_differ))
+    candidates = materialize(_candidates(rows, nth(cutoffs, "stratum"), seed, all_differ))
     ahead = Measures(ahead=(F.sum, F.lit(1)))
     ranked = within_groups(
         candidates, "stratum", lambda some, strata: strata.fold_earlier(some, ["priority"], ahead)
@@ -59,7 +59,7 @@ def by_season_and_payer(
     )
 
 
-def candidates_below(rows: DataFrame, cutoff: Column, seed: int, all_differ: bool) -> DataFrame:
+def _candidates(rows: DataFrame, cutoff: Column, seed: int, all_differ: bool) -> DataFrame:
     """The rows whose ``priority`` is below the cutoff; equal rows get independent priorities.
 
     The lowest priority among a row's copies is drawn directly, so most rows are dropped before

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import bitsets, calendar, each_of, geo, labels, named
 from spokewise.functions.numbers import finite, nth, one_if, percent
 from spokewise.scaling.checkpoints import materialize
-from spokewise.scaling.joins import broadcast_if_small, is_small
+from spokewise.scaling.joins import broadcast_if_small, join_lookup
 from spokewise.scaling.measures import Measures
 from spokewise.scaling.quantiles import exact_quantiles, value_counts
 
@@ -172,9 +172,9 @@ def with_nearest_station(
     touches. A row is compared only with the list of its own cube, and rows are never grouped,
     so it does not matter how many of them share a spot.
     """
-    cubes = _stations_by_cube(stations, within_m)
+    cubes = materialize(_stations_by_cube(stations, within_m))
     usable, point = geo.is_position(latitude, longitude), geo.point_in_space(latitude, longitude)
-    own_cube = [F.when(usable, _cube(metres, within_m)) for metres in point]
+    own_cube = F.xxhash64(*(F.when(usable, _cube(metres, within_m)) for metres in point))
 
     def measured(spot: Column) -> Column:
         metres = geo.distance_m(latitude, longitude, spot.latitude, spot.longitude)
@@ -182,8 +182,7 @@ def with_nearest_station(
 
     in_reach = F.filter(F.transform("candidates", measured), lambda spot: spot.metres <= within_m)
     return (
-        rows.withColumns(dict(zip(_CUBE, own_cube, strict=True)))
-        .join(F.broadcast(cubes) if is_small(stations) else cubes, list(_CUBE), "left")
+        join_lookup(rows.withColumn("cube", own_cube), cubes, "cube", "left")
         .withColumn("nearest", F.array_min(in_reach))
         .select(*rows.columns, "nearest.station.*", F.col("nearest.metres").alias("distance_m"))
     )
@@ -197,7 +196,7 @@ def _stations_by_cube(stations: DataFrame, within_m: float) -> DataFrame:
         reach = F.sequence(_cube(metres - within_m, within_m), _cube(metres + within_m, within_m))
         spots = spots.withColumn(axis, F.explode(reach))
     candidates = F.collect_list(F.struct("latitude", "longitude", "station"))
-    return spots.groupBy(*_CUBE).agg(candidates.alias("candidates"))
+    return spots.groupBy(F.xxhash64(*_CUBE).alias("cube")).agg(candidates.alias("candidates"))
 
 
 def _cube(metres: Column, within_m: float) -> Column:

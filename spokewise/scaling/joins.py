@@ -27,16 +27,16 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Join a pinned lookup table of any size that has one row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a pinned lookup table of any size that has one row per key, which is never null.
 
     If it is too large to broadcast, only the few rows of the crowded keys are.
     """
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), key, how)
     is_crowded = F.col(key).isin(list(crowded_sizes(rows, key)))
-    crowded = rows.where(is_crowded).join(F.broadcast(lookup.where(is_crowded)), key)
-    return rows.where(~is_crowded).join(lookup, key).union(crowded)
+    crowded = rows.where(is_crowded).join(F.broadcast(lookup.where(is_crowded)), key, how)
+    return rows.where(~is_crowded).join(lookup, key, how).union(crowded)
 
 
 def join_salted(
