@@ -32,7 +32,7 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._cache = WordCache(self._encode_words) if by_word else None
         if by_word:
-            word_by_word = b"".join(self._encode_words(_SPACED_WORDS.encode().split()))
+            word_by_word = b"".join(self._encode_words(_SPACED_WORDS.split()))
             if word_by_word != self._encode_texts([_SPACED_WORDS])[0].tobytes():
                 raise InputError("this tokenizer keeps white space, so it cannot go word by word")
 
@@ -51,9 +51,9 @@ class TokenEncoder:
         ids = itertools.chain.from_iterable(encoding.ids for encoding in encodings)
         return np.fromiter(ids, np.int32), offsets_of(np.fromiter(map(len, encodings), np.int64))
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = list(map(bytes.decode, words[start : start + _WORDS_AT_ONCE]))
+            some = words[start : start + _WORDS_AT_ONCE]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             yield from as_list(binary_array(np.array(encoding.ids, np.int32), offsets_of(lengths)))

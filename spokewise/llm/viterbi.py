@@ -41,17 +41,17 @@ class Segmenter:
             *_, whole = _substring_hashes(characters, length)
             self._by_hash[length] = SortedKeys(whole[:, 0], pieces, NO_PIECE)
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each non-empty, normalised word, as the bytes of 32-bit integers."""
-        texts, encoded = [word.decode() for word in words], {}
-        for length, alike in _by_length(texts).items():
+        encoded = {}
+        for length, alike in _by_length(words).items():
             at_once = max(_CHARACTERS_AT_ONCE // length, 1)
             for start in range(0, len(alike), at_once):
                 some = alike[start : start + at_once]
                 characters = _matrix(some)
                 ids, offsets = self._trace_back(characters, self._backpointers(characters))
                 encoded.update(zip(some, as_list(binary_array(ids, offsets)), strict=True))
-        return [encoded[text] for text in texts]
+        return [encoded[word] for word in words]
 
     def _backpointers(self, characters: np.ndarray) -> np.ndarray:
         """For each word and character, the last piece of the best path that ends there."""

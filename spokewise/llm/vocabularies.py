@@ -7,15 +7,15 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from spokewise.errors import InputError
 from spokewise.llm.arrays import as_list, bytes_and_offsets
 from spokewise.llm.storage import opened
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CACHE_BYTES = 128 << 20
-# What Python spends on a cached word besides its letters and ids.
-_ENTRY_BYTES = 130
+CACHE_BYTES = 64 << 20
+_ENTRIES = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,31 +36,38 @@ def read_tokenizer(path: str) -> bytes:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers words until ``max_bytes`` of memory are used.
+    """Encodes texts word by word, and remembers words until they fill ``max_bytes``.
 
-    ``encode_words`` gives each word's ids as the bytes of 32-bit integers.
+    ``encode_words`` gives each word's ids as the bytes of 32-bit integers. The words are kept in
+    Arrow arrays, which hold four times as many as a dictionary would in the same memory.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = CACHE_BYTES
+        self, encode_words: Callable[[list[str]], Iterable[bytes]], max_bytes: int = CACHE_BYTES
     ):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._used_bytes = 0
+        self._known = _ENTRIES.empty_table()
 
     def encode(self, words: pa.Array, first_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end and each text's offset in them, given its offset in the words."""
-        if self._used_bytes > self._max_bytes:
-            self._known, self._used_bytes = {}, 0
-        numbered = words.cast(pa.large_binary()).dictionary_encode()
-        distinct = as_list(numbered.dictionary)
-        encoded = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        new_words = [distinct[place] for place in missing]
-        for place, word, ids in zip(missing, new_words, self._encode_words(new_words), strict=True):
-            encoded[place] = self._known[word] = ids
-            self._used_bytes += len(word) + len(ids) + _ENTRY_BYTES
-        in_order = pa.array(encoded, pa.large_binary()).take(numbered.indices)
+        numbered = words.dictionary_encode()
+        in_order = self._ids_of(numbered.dictionary.cast(pa.string())).take(numbered.indices)
         content, offsets = bytes_and_offsets(in_order)
         return content.view(np.int32), offsets[first_words] // 4
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > self._max_bytes:
+            self._known = _ENTRIES.empty_table()
+        places = pc.index_in(self._known["word"], distinct)
+        found = self._known["ids"].filter(places.is_valid())
+        hits = places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(distinct)), hits)
+
+        new_words = distinct.take(misses)
+        new_ids = pa.array(list(self._encode_words(as_list(new_words))), pa.binary())
+        if len(misses):
+            new = pa.table([new_words, new_ids], schema=_ENTRIES)
+            self._known = pa.concat_tables([self._known, new])
+        ids = pa.concat_arrays([*found.chunks, new_ids]).cast(pa.large_binary())
+        return ids.take(np.argsort(np.concatenate([hits, misses])))
