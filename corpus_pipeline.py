@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the stage before has kept. All but the last return rows of the
 same columns, so stages can be left out or inspected on their own.
+
+In every stage a null text has no words, a null id sorts after all others, extra columns pass
+through whatever they are called or hold, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -24,7 +27,10 @@ from spokewise.sources.outputs import current_outputs, output_folder, publishing
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and blank ones among them.
+
+    Each row is judged by its own text, so repeated rows all stay or all go.
+    """
     return quality.assess(docs).kept_documents()
 
 
@@ -32,7 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines within one edit of an earlier one, and count the characters anew.
 
     A copy loses all its lines here. The empty texts are then one group of near duplicates, and
-    the one that is left of them has no words for the mix to draw.
+    the one that is left of them has no words for the mix to draw. Rows equal in id and text keep
+    the same lines, and a null text stays null, as does its count.
     """
     shortened = remove_repeated_lines(docs, LINE_EDITS, count_as=None)
     if "n_chars" not in docs.columns:
@@ -41,17 +48,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of close fingerprints."""
+    """Keep one row of each group of close fingerprints: that with the smallest id.
+
+    Equal ids go by a hash of the text. Repeated rows are a group, and so are all blank texts.
+    """
     return find_near_duplicates(docs, **SIMHASH).kept_documents()
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources in their target shares. A document drawn twice appears twice."""
+    """Draw the sources in their target shares. A document drawn twice appears twice.
+
+    The null source is one like any other. Repeated rows count once, and blank texts are not drawn.
+    """
     return mix_sources(docs, **MIX).documents()
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say whether they decode to it again."""
+    """Replace each text by its SentencePiece ids, and say whether they decode to it again.
+
+    Every row is encoded, and a null text has no ids. Input columns named ids, n_tokens, round_trip
+    or decoded do not survive.
+    """
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode_again=True)
     checks = {
         "n_tokens": F.size("ids").cast("long"),
