@@ -19,12 +19,13 @@ def is_small(lookup: DataFrame) -> bool:
     return lookup.count() <= BROADCAST_ROWS.of(lookup.sparkSession)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if it has few rows.
+def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast if it has few rows. They are counted if ``size`` is None.
 
     A larger one is joined by shuffle, where adaptive execution splits the busy keys.
     """
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    size = lookup.count() if size is None else size
+    return F.broadcast(lookup) if size <= BROADCAST_ROWS.of(lookup.sparkSession) else lookup
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
