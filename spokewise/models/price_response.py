@@ -19,17 +19,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import calendar, labels, named, pricing
+from spokewise.functions import ColumnOrName, calendar, labels, named, pricing
 from spokewise.functions.numbers import clamped, finite, nth, total
 from spokewise.operators.revenue import usable_plans
 from spokewise.policy import PricingAssumptions, Tariff
 from spokewise.scaling.small import local_rows
 
 _SLOT = ["season", "weekday", "period", "current_multiplier"]
+_FINDINGS = ["elasticity", "elasticity_error", "has_evidence", "learned_from"]
 _ESTIMATES = (
     "season int, weekday int, period int, current_multiplier double, customer_trips bigint, "
     "customer_revenue double, usual_trips double, usual_revenue double, elasticity double, "
-    "elasticity_error double, has_evidence boolean"
+    "elasticity_error double, has_evidence boolean, learned_from string"
 )
 # The hours of the morning, afternoon, evening and night.
 _PERIOD_HOURS = (7, 5, 5, 7)
@@ -72,6 +73,25 @@ def trial_elasticities(
     return _estimates(cells.withColumn("price", F.col("multiplier")), assumed, as_share=False)
 
 
+def preferring_trial(own: DataFrame, tried: DataFrame) -> DataFrame:
+    """The slots and demand of ``own``, with a trial's estimate unless only theirs has evidence."""
+    trial = tried.select(*_SLOT, F.struct(*_FINDINGS).alias("trial"))
+    is_better = F.col("trial").isNotNull() & (F.col("trial.has_evidence") | ~F.col("has_evidence"))
+    best = F.when(is_better, F.col("trial")).otherwise(F.struct(*_FINDINGS))
+    both = own.join(trial, _SLOT, "left")
+    return both.withColumns({name: best[name] for name in _FINDINGS}).drop("trial")
+
+
+def labelled(estimates: DataFrame, *more: ColumnOrName) -> DataFrame:
+    """Each slot by name, with its customers' trips and revenue and what was learned about it."""
+    names = named(
+        season_ru=nth(labels.SEASONS, "season"),
+        day_of_week_ru=nth(labels.WEEKDAYS, "weekday"),
+        time_period=nth(labels.TIME_PERIODS, "period"),
+    )
+    return estimates.select(*names, "customer_trips", "customer_revenue", *_FINDINGS, *more)
+
+
 def recommend_multipliers(
     estimates: DataFrame,
     fare_plans: DataFrame,
@@ -93,17 +113,8 @@ def recommend_multipliers(
     moved = _rebalanced(slots.where("has_evidence"), low, high, assumed.step)
     multiplier = F.when(F.col("has_evidence"), moved).otherwise(current)
     ratio = F.try_divide(F.col("multiplier"), current)
-    return slots.withColumn("multiplier", multiplier).select(
-        *named(
-            season_ru=nth(labels.SEASONS, "season"),
-            day_of_week_ru=nth(labels.WEEKDAYS, "weekday"),
-            time_period=nth(labels.TIME_PERIODS, "period"),
-        ),
-        "customer_trips",
-        "customer_revenue",
-        "elasticity",
-        "elasticity_error",
-        "has_evidence",
+    return labelled(
+        slots.withColumn("multiplier", multiplier),
         "current_multiplier",
         *named(
             recommended_multiplier="multiplier",
@@ -150,6 +161,7 @@ def _estimates(counted: DataFrame, assumed: PricingAssumptions, as_share: bool)
     sums = sums.groupby(_SLOT, as_index=False).sum()
     is_tested = (cells.groupby(_SLOT).price.nunique().to_numpy() > 1) & (sums.trips > 0)
     found = sums.assign(value=elasticity, error=error, clear=is_tested & (elasticity < -2 * error))
+    found["source"] = "tariff" if as_share else "trial"
     return local_rows(counted.sparkSession, found.itertuples(index=False), _ESTIMATES)
 
 

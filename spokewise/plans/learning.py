@@ -21,7 +21,7 @@ from spokewise.models.scorecard import Scorecard
 from spokewise.operators import cleaning, demand
 from spokewise.policy import CleaningRules, FleetPolicy, PricingAssumptions, Tariff
 from spokewise.sources.outputs import Outputs, current_outputs, output_folder, publishing
-from spokewise.sources.tables import read_table, read_trips
+from spokewise.sources.tables import find_table, read_table, read_trips
 
 log = logging.getLogger(__name__)
 
@@ -159,28 +159,36 @@ def dynamic_price_recommendation(
     data_dir: str,
     tariff: Tariff = Tariff(),
     assumed: PricingAssumptions = PricingAssumptions(),
+    use_trial: bool = True,
 ) -> DataFrame:
     """Fare multipliers by season, weekday and time of day, from how customers met past prices.
 
-    A slot in which no response to price can be told from the trend is marked and keeps its fare.
+    The demand is the archive's. Its response to price is learned from changes of tariff, and from
+    a price trial if the folder has one. A slot without evidence is marked and keeps its fare.
     """
     trips, plans = read_trips(spark, data_dir), read_table(spark, data_dir, "fare_plans")
     estimates = price_response.elasticities(trips, tariff, assumed)
+    if use_trial and find_table(spark, data_dir, "trial_periods"):
+        tried = _trial_estimates(spark, data_dir, tariff, assumed)
+        estimates = price_response.preferring_trial(estimates, tried)
     return price_response.recommend_multipliers(estimates, plans, tariff, assumed)
 
 
-def trial_price_recommendation(
+def price_trial_elasticities(
     spark: SparkSession,
     data_dir: str,
     tariff: Tariff = Tariff(),
     assumed: PricingAssumptions = PricingAssumptions(),
 ) -> DataFrame:
-    """Fare multipliers by season, weekday and time of day, from a trial of random fares."""
-    periods, trips, plans = (
-        read_table(spark, data_dir, name) for name in ("trial_periods", "trial_trips", "fare_plans")
-    )
-    estimates = price_response.trial_elasticities(periods, trips, tariff, assumed)
-    return price_response.recommend_multipliers(estimates, plans, tariff, assumed)
+    """How strongly customers reacted to the random fares of a trial, by season, day and time."""
+    return price_response.labelled(_trial_estimates(spark, data_dir, tariff, assumed))
+
+
+def _trial_estimates(
+    spark: SparkSession, data_dir: str, tariff: Tariff, assumed: PricingAssumptions
+) -> DataFrame:
+    periods, trips = (read_table(spark, data_dir, f"trial_{name}") for name in ("periods", "trips"))
+    return price_response.trial_elasticities(periods, trips, tariff, assumed)
 
 
 def _starts_before(year: int) -> Column:
