@@ -31,6 +31,8 @@ from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.session import shuffle_partitions
 
 _VARIANTS_AT_ONCE = 100_000
+# Not 0, or a gap at the end of a line would hash like no character at all.
+_GAP = 1
 
 
 def remove_repeated_lines(
@@ -87,15 +89,16 @@ def _edited(
     """The variants with further deletions from ``start`` on, as polynomial hashes."""
     if closed + gaps == max_edits:
         return
-    terms = characters * powers(BASE, len(characters))
+    weights = powers(BASE, len(characters))
+    terms = characters * weights
     through = np.cumsum(terms)
     before, after = (through - terms)[start:], (through[-1:] - through)[start:]
     yield before + after * INVERSE_BASE, closed + 1, gaps
-    yield before + after, closed, gaps + 1
+    yield before + _GAP * weights[start:] + after, closed, gaps + 1
     if closed + gaps + 1 < max_edits:
         for place in range(start, len(characters)):
             with_gap = characters.copy()
-            with_gap[place] = 0
+            with_gap[place] = _GAP
             yield from _edited(np.delete(characters, place), place, closed + 1, gaps, max_edits)
             yield from _edited(with_gap, place + 1, closed, gaps + 1, max_edits)
 
