@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from spokewise.errors import InputError
 from spokewise.scaling.checkpoints import materialize
@@ -22,6 +25,14 @@ TABLE_FOLDER, PROGRESS_FOLDER = "table", "_progress"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Every state partition costs files in every batch, and a row per day needs few.
 _STATE_PARTITIONS = 4
+# What the Parquet reader is told to put in a column that a file lacks: values that no feed holds.
+_ABSENT = {
+    "string": "'<no such column 5be0a1c2>'",
+    "bigint": "-7305812946037158421L",
+    "double": "-7.305812946037158E-301D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-02-29 07:30:58.129460'",
+}
+_LACKING = "an arriving file lacks the column"
 
 Merge = Callable[[StoredTable, DataFrame], tuple[DataFrame, Iterable[str]]]
 
@@ -38,12 +49,12 @@ class Pace:
 
 
 def read_arrivals(
-    spark: SparkSession, data_dir: str, table: str, pace: Pace, needed: Iterable[str]
+    spark: SparkSession, data_dir: str, table: str, pace: Pace, needed: Sequence[str]
 ) -> DataFrame:
     """One of the declared tables as a stream of its files.
 
-    Spark would read a missing column as null, so the files that are there at the start have to
-    show the ``needed`` ones.
+    Spark would read a missing column as null. A table that lacks a ``needed`` one is refused at
+    once, and a single file that does stops the stream before its batch is committed.
     """
     path = locate_table(spark, data_dir, table)
     if has_commits(spark, path) or not path.startswith(join_path(data_dir, table)):
@@ -53,7 +64,12 @@ def read_arrivals(
         )
     if spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles():
         read_path(spark, path, table, needed)
-    reader = spark.readStream.schema(ddl(TABLES[table])).format("parquet")
+    schema, checked = StructType.fromDDL(ddl(TABLES[table])), {}
+    for name in needed:
+        absent = schema[name].metadata["EXISTS_DEFAULT"] = _ABSENT[TABLES[table][name]]
+        complaint = F.raise_error(F.lit(f"{_LACKING} {name}"))
+        checked[name] = F.when(F.col(name) == F.expr(absent), complaint).otherwise(F.col(name))
+    reader = spark.readStream.schema(schema).format("parquet")
     if path.endswith(CSV_SUFFIXES):
         reader = reader.format("csv").options(**CSV_INPUT_OPTIONS)
     if Folder(spark, path).is_file():
@@ -61,7 +77,8 @@ def read_arrivals(
         folder, _, name = path.rpartition("/")
         path = join_path(folder, f"{{{name}}}")
     # Spark would skip a file that is copied in with a change time a week behind the newest one.
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").load(path)
+    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+    return reader.load(path).withColumns(checked)
 
 
 def append_rows(output_dir: str, pace: Pace, **streams: DataFrame) -> list[DataFrame]:
@@ -171,8 +188,13 @@ def _started(
 
 def _wait_for(queries: list[StreamingQuery]) -> None:
     """Wait until all queries have ended, and raise as soon as one of them fails."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(1)]
+    try:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+    except StreamingQueryException as error:
+        if lacking := re.search(rf"USER_RAISED_EXCEPTION\] ({_LACKING} \w+)", str(error)):
+            raise InputError(lacking[1]) from error
+        raise
 
 
 @contextmanager
