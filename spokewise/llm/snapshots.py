@@ -1,8 +1,8 @@
 """Immutable snapshots of texts already seen, stored so that a new batch reads little of them.
 
 A snapshot is divided into buckets by digest. Each bucket has a binary fuse filter and a Parquet
-folder of exact texts, which is opened only if an incoming digest passes the filter. The stored
-texts are never shuffled, so a batch costs by its own size rather than by that of the history.
+folder of exact texts, which is opened only if an incoming digest passes the filter. Even then just
+its digests and the small row groups with a match are read, and the history is never shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from spokewise.session import shuffle_partitions
 from spokewise.sources.outputs import Outputs, current_outputs
 
 MAX_BUCKET_BYTES = 256 << 20
-MIN_BUCKET_BYTES = 1 << 20
+ROW_GROUP_BYTES = 1 << 20
 ENTRY_COLUMNS = ["digest", "text", "keep_id"]
 
 
@@ -56,11 +56,12 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 def write_buckets(outputs: Outputs, entries: DataFrame, size: int) -> None:
     """Store entries of about ``size`` bytes with their filters."""
     spark = outputs.spark
-    parallel = min(shuffle_partitions(spark), size // MIN_BUCKET_BYTES + 1)
+    parallel = min(shuffle_partitions(spark), size // ROW_GROUP_BYTES + 1)
     buckets = outputs.details["buckets"] = max(math.ceil(size / MAX_BUCKET_BYTES), parallel)
 
     texts = _hashed(entries, buckets).repartitionById(buckets, "bucket")
-    texts.write.parquet(outputs.path("texts"), partitionBy="bucket", compression="zstd")
+    writer = texts.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(outputs.path("texts"), partitionBy="bucket", compression="zstd")
     keys = spark.read.schema(texts.schema).parquet(outputs.path("texts")).select("bucket", "key")
     keys = keys.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
     filters = in_tasks(keys, _filters, "bucket int, seed int, segment_length int, cells binary")
@@ -93,22 +94,30 @@ def _screened(batches: Batches, folder: str) -> Iterator[Columns]:
             [batch["digest"].filter(fuse.may_contain(batch["key"].to_numpy())) for batch in members]
         )
         if len(positives):
-            for stored in _read_folder(f"{folder}/texts/bucket={bucket}"):
-                found = stored.filter(pc.is_in(stored["digest"], positives))
-                yield {name: found[name] for name in ENTRY_COLUMNS}
+            for file in _parquet_files(f"{folder}/texts/bucket={bucket}"):
+                yield from _entries_under(positives, file)
+
+
+def _entries_under(digests: pa.Array, file: pq.ParquetFile) -> Iterator[Columns]:
+    is_wanted = pc.is_in(file.read(["digest"], use_threads=False)["digest"], digests).to_numpy()
+    sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
+    for group, wanted in enumerate(np.split(is_wanted, np.cumsum(sizes)[:-1])):
+        if wanted.any():
+            found = file.read_row_group(group, ENTRY_COLUMNS, use_threads=False).filter(wanted)
+            yield {name: found[name].combine_chunks() for name in ENTRY_COLUMNS}
 
 
 def _read_filter(address: str) -> FuseFilter | None:
     """A bucket's filter. A bucket without texts has none."""
-    for batch in _read_folder(address):
-        [row] = batch.to_pylist()
+    for file in _parquet_files(address):
+        [row] = file.read(use_threads=False).to_pylist()
         return FuseFilter(row["seed"], row["segment_length"], np.frombuffer(row["cells"], CELL))
     return None
 
 
-def _read_folder(address: str) -> Batches:
+def _parquet_files(address: str) -> Iterator[pq.ParquetFile]:
     system, path = locate(address)
     for found in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         if found.extension == "parquet":
-            with pq.ParquetFile(found.path, filesystem=system, buffer_size=1 << 20) as file:
-                yield from file.iter_batches(batch_size=1024, use_threads=False)
+            with pq.ParquetFile(found.path, filesystem=system, pre_buffer=True) as file:
+                yield file

@@ -40,7 +40,7 @@ class TokenEncoder:
         return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts end to end, and the offsets at which each text's start."""
+        """The ids of non-null texts end to end, and each text's offset in them."""
         if self._cache is None:
             return self._encode_texts(as_list(texts))
         words = pc.ascii_split_whitespace(texts)
