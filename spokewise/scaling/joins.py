@@ -1,4 +1,4 @@
-"""Joins against lookup tables whose size is not known in advance."""
+"""Joins against lookup tables whose size is not known in advance, and on crowded keys."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """The record of which written data is current.
 
-Nothing that a job has written is ever changed or removed. A run writes into a folder of its
+Nothing that a job has published is ever changed or removed. A run writes into a folder of its
 own and then adds a numbered commit that points to it. Readers follow the latest commit, so they
 see the previous state in full until the new one is complete, and a run that stops halfway
 leaves nothing that could be mistaken for a result.

@@ -84,8 +84,10 @@ class StoredTable:
     def ledger(self, schema: str) -> DataFrame:
         """Progress that grows with the input, such as a row per file, as it was last committed."""
         folder = self._log.latest.get(_LEDGER)
-        if folder is None:
+        if not self.exists:
             return local_rows(self.spark, [], schema)
+        if folder is None:
+            raise InputError(f"{self._log.folder.path} has no ledger, so it cannot be continued")
         return self.spark.read.schema(schema).parquet(self._log.folder.child(folder, _LEDGER))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
