@@ -35,7 +35,7 @@ def odd_rows(long_words=30_000):
         (901, None),
         (902, ""),
         (903, " \t\n\x0b\x0c\r \n"),
-        (904, "\x00 İ x y 😀 é"),
+        (904, "\x00 İ\u00a0x\u2028y 😀 e\u0301"),
         (905, prose(905, long_words)),
         (906, prose(906, 60)),
         (906, prose(907, 60)),
