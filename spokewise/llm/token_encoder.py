@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,8 @@ from spokewise.errors import InputError
 from spokewise.llm.arrays import as_list, binary_array, offsets_of
 from spokewise.llm.vocabularies import WordCache
 
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 128
+_MARK = "~"
 _SPACED_WORDS = " One  word,\tthen\nothers. "
 
 
@@ -31,6 +33,8 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = WordCache(self._encode_words) if by_word else None
+        mark, _ = self._encode_texts([_MARK])
+        self._mark = mark[0] if len(mark) == 1 else -1
         if by_word:
             word_by_word = b"".join(self._encode_words(_SPACED_WORDS.split()))
             if word_by_word != self._encode_texts([_SPACED_WORDS])[0].tobytes():
@@ -52,14 +56,22 @@ class TokenEncoder:
         return np.fromiter(ids, np.int32), offsets_of(np.fromiter(map(len, encodings), np.int64))
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """One text with a mark after each word costs the library a third less than many texts."""
         for start in range(0, len(words), _WORDS_AT_ONCE):
             some = words[start : start + _WORDS_AT_ONCE]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield from as_list(binary_array(np.array(encoding.ids, np.int32), offsets_of(lengths)))
+            ids, _ = self._encode_texts([f" {_MARK} ".join([*some, ""])])
+            marks = np.flatnonzero(ids == self._mark)
+            if len(marks) == len(some):
+                ids, offsets = ids[ids != self._mark], np.append(0, marks - np.arange(len(some)))
+            else:
+                # Some word holds the mark itself.
+                ids, offsets = self._encode_texts(some)
+            yield from as_list(binary_array(ids, offsets))
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: bytes, by_word: bool) -> TokenEncoder:
     """One encoder per Python worker, so that its tasks share the words it has seen."""
+    # A task has one core, whatever the machine has.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenEncoder(definition, by_word)
