@@ -8,21 +8,22 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.errors import InputError
 from spokewise.functions import first_match, named
 from spokewise.operators import bikes, economics
 from spokewise.policy import FleetPolicy, Tariff
+from spokewise.scaling.checkpoints import materialize
 from spokewise.sources import schemas
-from spokewise.sources.files import Folder, rows_digest
+from spokewise.sources.files import Folder, checksums, joint_digest
 from spokewise.sources.outputs import find_outputs, output_folder, publishing
 from spokewise.sources.tables import read_trips
 
 log = logging.getLogger(__name__)
 
-TOTALS, STATEMENTS = "bike_totals", "bike_economics"
+TOTALS, STATEMENTS, FILES = "bike_totals", "bike_economics", "applied_files"
 
 
 def refresh_bike_economics(
@@ -36,11 +37,13 @@ def refresh_bike_economics(
     """Add the folder's trips to the stored statements as one load, unless they are in already.
 
     ``load`` names the load, by default after its folder. Other trips under a used name are
-    refused, so files that are added to an applied folder are never silently ignored.
+    refused, so files that are added to an applied folder are never silently ignored. So is a new
+    load that repeats a file of an earlier one, whose trips would count twice.
     """
     trips = read_trips(spark, data_dir, economics.NEEDED_COLUMNS)
     folder = output_folder(spark, output_dir, "current-economics")
-    return apply_load(trips, load or Folder(spark, data_dir).address(), folder, tariff, fleet)
+    load = load or Folder(spark, data_dir).address()
+    return apply_load(trips, load, folder, tariff, fleet, file=F.input_file_name())
 
 
 def apply_load(
@@ -49,23 +52,29 @@ def apply_load(
     output_dir: str,
     tariff: Tariff = Tariff(),
     fleet: FleetPolicy = FleetPolicy(),
+    file: Column | None = None,
 ) -> DataFrame:
     """Merge the trips, unless they have been under any name, and return the stored statements.
 
     Each statement also shows the bike's category and profit before the latest load, and whether
     it is 'new', 'reclassified' or the 'same'. Quartiles move, so idle bikes can change too.
+    ``file`` tells which file a trip came in; without it the load counts as one file.
     """
     spark = trips.sparkSession
     before = find_outputs(spark, output_dir)
     loads = before.details["loads"] if before else {}
     if before and before.details["tariff"] != repr(tariff):
         raise InputError(f"the trips behind {output_dir} were priced under another tariff")
-    content = rows_digest(trips.select(*(name for name in schemas.TRIPS if name in trips.columns)))
+    declared = trips.select(*(name for name in schemas.TRIPS if name in trips.columns))
+    files = materialize(checksums(declared, (F.lit(load) if file is None else file).alias("file")))
+    content = joint_digest(files)
     if loads.get(load, content) != content:
         raise InputError(f"the load {load} has changed since it was applied; offer new trips apart")
     if content in loads.values():
         log.info("the trips of the load %s have been applied already", load)
         return before.read(STATEMENTS)
+    if before and FILES in before.datasets:
+        files = _added_to(before.read(FILES), files)
 
     measures = economics.statement_measures(tariff)
     totals = bikes.block_totals(trips, measures)
@@ -73,6 +82,7 @@ def apply_load(
         totals = bikes.add_block_totals(before.read(TOTALS), totals, measures)
     details = {"loads": loads | {load: content}, "tariff": repr(tariff)}
     with publishing(spark, output_dir, **details) as outputs:
+        outputs.write_parquet(FILES, files)
         outputs.write_parquet(TOTALS, totals)
         per_bike = bikes.merge_blocks(outputs.read(TOTALS), measures)
         now = economics.statements(per_bike, tariff, fleet).select(*economics.STATEMENT_COLUMNS)
@@ -82,6 +92,14 @@ def apply_load(
     return outputs.read(STATEMENTS)
 
 
+def _added_to(applied: DataFrame, files: DataFrame) -> DataFrame:
+    """Both lists of files as one, unless a new file holds the same trips as an applied one."""
+    original = applied.withColumnRenamed("file", "original")
+    if copy := files.join(original, ["row_count", "checksum"]).first():
+        raise InputError(f"{copy.file} repeats the applied {copy.original}; offer new trips apart")
+    return applied.unionByName(files)
+
+
 def _with_change(now: DataFrame, before: DataFrame) -> DataFrame:
     previous = before.select(
         "bike_id", *named(previous_category="category", previous_profit="profit")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -95,6 +95,17 @@ def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def rows_digest(rows: DataFrame) -> str:
     """A value that changes with any row or its number of copies, but not with their order."""
+    return joint_digest(checksums(rows))
+
+
+def checksums(rows: DataFrame, *parts: Column) -> DataFrame:
+    """The ``row_count`` and ``checksum`` of each part of the rows. Both add up over parts."""
     hashes = F.xxhash64(*(F.struct(F.isnull(name), name) for name in rows.columns))
-    count, checksum = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38,0)"))).first()
-    return f"{count}:{checksum}"
+    checksum = F.sum(hashes.cast("decimal(38,0)"))
+    return rows.groupBy(*parts).agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
+
+
+def joint_digest(parts: DataFrame) -> str:
+    """The ``rows_digest`` of all the rows behind some ``checksums``."""
+    count, checksum = parts.agg(F.sum("row_count"), F.sum("checksum")).first()
+    return f"{count or 0}:{checksum}"
