@@ -23,7 +23,9 @@ from spokewise.llm.simhash import find_near_duplicates
 from spokewise.llm.vocabularies import tokenizer_file
 from spokewise.scaling.scratch import releasing_shuffles
 from spokewise.session import build_session
-from spokewise.sources.outputs import current_outputs, output_folder, publishing
+from spokewise.sources.files import join_path, listing_digest
+from spokewise.sources.outputs import current_outputs, find_outputs, output_folder, publishing
+from spokewise.sources.tables import locate_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,17 +88,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, and publish each result under its stage's name.
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to the folder's documents. Each publishes ``documents`` in its own folder.
 
     A stage reads what the one before has written, so a lost executor never repeats earlier stages.
+    With ``resume``, neither does a stopped run: a stage that has finished on the same files is
+    skipped. Changed parameters are not noticed, so run without it after changing any.
     """
-    docs = read_documents(spark, sf_dir)
-    with publishing(spark, output_folder(spark, output_dir, "corpus")) as outputs:
-        for name, stage in STAGES:
-            with releasing_shuffles(spark):
-                outputs.write_parquet(name, stage(spark, docs, sf_dir))
-            docs = outputs.read(name)
+    root, docs = output_folder(spark, output_dir, "corpus"), read_documents(spark, sf_dir)
+    basis = listing_digest(spark, [locate_table(spark, sf_dir, "documents")])
+    for name, stage in STAGES:
+        folder = join_path(root, name)
+        outputs = find_outputs(spark, folder) if resume else None
+        if outputs is None or outputs.details["basis"] != basis:
+            with publishing(spark, folder, basis=basis) as outputs, releasing_shuffles(spark):
+                outputs.write_parquet("documents", stage(spark, docs, sf_dir))
+        docs, basis = outputs.read("documents"), outputs.folder.address()
     return docs
 
 
@@ -104,9 +113,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="the folder of documents.parquet")
     parser.add_argument("output", help="where to publish the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     options, spark = parser.parse_args(), build_session()
-    run(spark, options.input, options.output)
-    print("outputs:", current_outputs(spark, options.output).folder.path)
+    run(spark, options.input, options.output, resume=options.resume)
+    for name, _ in STAGES:
+        outputs = current_outputs(spark, join_path(options.output, name))
+        print(f"{name}: {outputs.read('documents').count():,} rows in {outputs.path('documents')}")
 
 
 if __name__ == "__main__":
