@@ -2,11 +2,13 @@
 
 Two lines within k edits become equal when at most k characters are deleted from each. So a line
 emits all such variants as hashed keys, equal variants are joined, the edit distance is verified,
-and the earliest line stays. Three things keep that affordable, and none loses a match:
+and the earliest line stays. Four things keep that affordable, and none loses a match:
 
 - Exact copies are folded first, so a line that fills a third of the corpus counts once.
 - k edits cannot touch all of k + 1 segments. A line that shares no segment with another has no
   neighbour, and its variants are not made.
+- Lines from one template do share segments. But a single edit leaves all blocks of a line intact
+  except one, so deletions are made only in blocks outside which the line equals another.
 - A variant may leave a gap where it deletes, which stands for a replacement. Lines that meet in a
   key are then known to be close, so each is compared with the key's earliest line, not with all.
 """
@@ -14,8 +16,9 @@ and the earliest line stays. Three things keep that affordable, and none loses a
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from os.path import commonprefix
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,7 +33,12 @@ from spokewise.scaling.joins import join_salted
 from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.session import shuffle_partitions
 
+# Hashes of variants, with how many deletions were closed up and how many left gaps.
+Variants = tuple[np.ndarray, int, int]
+
 _VARIANTS_AT_ONCE = 100_000
+_MAX_BLOCKS = 16
+_MIN_BLOCK_LENGTH = 8
 # Not 0, or a gap at the end of a line would hash like no character at all.
 _GAP = 1
 
@@ -67,8 +75,8 @@ def remove_repeated_lines(
     return unpacked(marked, text=text, **count)
 
 
-def variant_keys(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
-    """The hashes of all variants, with how many deletions were closed up and how many left gaps."""
+def variant_keys(line: str, max_edits: int) -> Iterator[Variants]:
+    """The line itself and all its variants. Those with one deletion come as one hash per place."""
     characters = scrambled(np.frombuffer(line.encode("utf-32-le"), np.uint32))
     yield np.sum(characters * powers(BASE, len(line)), keepdims=True), 0, 0
     yield from _edited(characters, 0, 0, 0, max_edits)
@@ -85,7 +93,7 @@ def is_within(first: str, second: str, edits: int) -> bool:
 
 def _edited(
     characters: np.ndarray, start: int, closed: int, gaps: int, max_edits: int
-) -> Iterator[tuple[np.ndarray, int, int]]:
+) -> Iterator[Variants]:
     """The variants with further deletions from ``start`` on, as polynomial hashes."""
     if closed + gaps == max_edits:
         return
@@ -157,10 +165,33 @@ def _suspects(texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFr
     return scratch.table(lines.orderBy("place").withColumn("rank", F.monotonically_increasing_id()))
 
 
+def _open_blocks(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """By ``rank``, the ``blocks`` of a line in which a single edit can lead to another line.
+
+    Two neighbours are cut into the blocks of the shorter one, so each line is cut twice: as it is,
+    and as if it had one ``surplus`` character in the block.
+    """
+    line, length, start, surplus = map(F.col, ("line", "length", "start", "surplus"))
+    width = F.greatest(F.ceil(length / _MAX_BLOCKS), F.lit(_MIN_BLOCK_LENGTH)).cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), width)
+    stop = F.least(start + width, length)
+    described = named(
+        outside=F.xxhash64(length, start, F.left(line, start), F.right(line, length - stop)),
+        block=F.struct(*named(start=start, stop=stop + surplus)),
+    )
+    cut = lines.withColumn("surplus", F.explode(F.lit([0, 1])))
+    cut = cut.withColumn("length", F.length(line) - surplus).withColumn("start", F.explode(starts))
+    blocks = scratch.table(cut.select("rank", *described))
+    shared = scratch.table(blocks.groupBy("outside").count().where("count > 1"))
+    found = join_salted(blocks, shared, ["outside"], ["rank"], "left_semi")
+    return scratch.table(found.groupBy("rank").agg(F.collect_list("block").alias("blocks")))
+
+
 def _near_repeats(suspects: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     """The ranks of the suspects that have an earlier neighbour."""
     lines = suspects.select("rank", "line")
-    spread = lines.repartition(shuffle_partitions(lines.sparkSession), "rank")
+    edited = lines.join(_open_blocks(lines, scratch), "rank") if max_edits == 1 else lines
+    spread = edited.repartition(shuffle_partitions(lines.sparkSession), "rank")
     schema = "key long, closed byte, gaps byte, rank long"
     variants = in_tasks(spread, _variants, schema, max_edits=max_edits)
     partners = variants.select("key", *named(also_closed="closed", earlier="rank"))
@@ -190,11 +221,22 @@ def _earliest(variants: DataFrame, max_edits: int) -> DataFrame:
     return shared.select("key", F.posexplode("firsts").alias("also_closed", "earlier")).dropna()
 
 
+def _possible_variants(row: Mapping[str, Any], max_edits: int) -> Iterator[Variants]:
+    """The variants of the row's ``line``. If it has ``blocks``, they delete only within those."""
+    places = slice(None)
+    if "blocks" in row:
+        places = np.zeros(len(row["line"]), bool)
+        for block in row["blocks"]:
+            places[block["start"] : block["stop"]] = True
+    for keys, closed, gaps in variant_keys(row["line"], max_edits):
+        yield keys[places] if closed + gaps else keys, closed, gaps
+
+
 def _variants(batches: Batches, max_edits: int) -> Iterator[Columns]:
     found = (
         (keys, closed, gaps, row["rank"])
         for row in as_rows(batches)
-        for keys, closed, gaps in variant_keys(row["line"], max_edits)
+        for keys, closed, gaps in _possible_variants(row, max_edits)
     )
     for some in sized_lists(found, lambda variants: len(variants[0]), _VARIANTS_AT_ONCE):
         keys, closed, gaps, ranks = zip(*some, strict=True)
