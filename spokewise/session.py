@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are a few kilobytes each, so a task can hold many before it resorts to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs share many steps, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job brings classes of its own, so compiling need not look for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
