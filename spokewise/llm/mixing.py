@@ -20,10 +20,13 @@ from spokewise.llm.documents import KEY, WORD, doc_id, keyed, whole_text
 from spokewise.scaling.joins import broadcast_if_small, join_salted
 from spokewise.scaling.scratch import Scratch, pinned
 from spokewise.scaling.small import local_rows
+from spokewise.session import shuffle_partitions
 
 # By source name, or a pattern that repeats over the sources in order of their names, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
+MIN_TASK_WORDS = 200_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -42,9 +45,17 @@ class Mix:
         return every.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
-        """The input rows in the order of the mix, once for each time that they are drawn."""
+        """The input rows in the order of the mix, once for each time that they are drawn.
+
+        Each draw's place is known, so the texts go straight to partitions of equally many words.
+        ``orderBy`` would join them twice, the first time only to sample its boundaries.
+        """
+        words = (self._draws.agg(F.max("start")).first()[0] or 0) + 1
+        tasks = min(shuffle_partitions(self.docs.sparkSession), math.ceil(words / MIN_TASK_WORDS))
+        task = F.expr(f"start DIV {math.ceil(words / tasks)}").cast("int")
         once = keyed(self.docs, "source").dropDuplicates(KEY)
-        return once.join(self._draws.select(*KEY, "start"), KEY).orderBy("start").select("row.*")
+        drawn = once.join(self._draws.select(*KEY, "start"), KEY)
+        return drawn.repartitionById(tasks, task).sortWithinPartitions("start").select("row.*")
 
 
 def mix_sources(
