@@ -20,7 +20,9 @@ from spokewise.llm.viterbi import Segmenter
 from spokewise.llm.vocabularies import WordCache, read_tokenizer
 from spokewise.sources.tables import require_columns
 
-_PORTION_BYTES = 2 << 20
+# A worker outlives its tasks, so what it holds is lost to every later job on its executor.
+_PORTION_BYTES = 1 << 20
+_CACHE_BYTES = 16 << 20
 
 
 def encode_pieces(docs: DataFrame, model_path: str, *, decode_again: bool = False) -> DataFrame:
@@ -43,6 +45,7 @@ def encode_pieces(docs: DataFrame, model_path: str, *, decode_again: bool = Fals
                 ids = _codec(model).encode(texts[bounds])
                 again = _codec(model).decode(ids) if decode_again else pa.nulls(len(ids), "string")
                 yield pa.StructArray.from_arrays([ids, again], ["ids", "decoded"])
+                pa.default_memory_pool().release_unused()
 
     rows = docs.select(*named(row=F.struct("*"), result=encoded(whole_text())))
     wanted = ["ids", "decoded"] if decode_again else ["ids"]
@@ -99,7 +102,7 @@ class PieceCodec:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(Segmenter(self._model).encode_words)
+        return WordCache(Segmenter(self._model).encode_words, _CACHE_BYTES)
 
     @cached_property
     def _surfaces(self) -> pa.Array:

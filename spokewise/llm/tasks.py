@@ -66,6 +66,8 @@ def in_tasks(
                 count = len(next(iter(columns.values())))
                 nulls = {field.name: pa.nulls(count, field.type) for field in arrow_schema}
                 yield pa.RecordBatch.from_pydict(nulls | dict(columns), arrow_schema)
+            # The worker stays alive, and Arrow would keep its freed memory.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

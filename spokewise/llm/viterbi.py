@@ -21,7 +21,7 @@ from spokewise.llm.piece_model import MergeRule, PieceModel, SortedKeys
 
 # As an index it reaches the extra last entry of the scores, which is minus infinity.
 NO_PIECE = -1
-_CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 class Segmenter:
