@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spokewise.functions import ColumnOrName, named
 from spokewise.scaling.checkpoints import materialize
 from spokewise.scaling.measures import Measures
-from spokewise.session import SLICE_ROWS, shuffle_partitions
+from spokewise.session import SLICE_ROWS, TASK_ROWS, shuffle_partitions
 
 MAX_SLICES = 20_000
 # How many rows of a barely crowded group the size estimate gets to see.
@@ -90,12 +90,15 @@ def within_groups(
     """Apply ``compute`` to the rows of the ordinary groups and to those of the crowded ones.
 
     Ordinary groups are shuffled by their key up front, so all aggregations and windows within
-    them share this one shuffle. Group sizes are estimated, but that only decides which way a
-    group takes: every row is processed, and both ways give the same result.
+    them share this one shuffle. Its tasks are counted by rows: adaptive execution would go by
+    their compressed bytes, a small part of the memory that those steps take together.
+
+    Sizes are estimated, but that only decides which way and which task a group takes: every row
+    is processed, and both ways give the same result.
     """
-    sizes = crowded_sizes(rows, key)
+    tasks, sizes = _spread(rows, key)
     is_crowded = F.col(key).isin(list(sizes))
-    ordinary = compute(rows.where(~is_crowded).repartition(key), Groups(key))
+    ordinary = compute(rows.where(~is_crowded).repartition(tasks, key), Groups(key))
     if not sizes:
         return ordinary
     crowded = compute(rows.where(is_crowded), CrowdedGroups(key, sum(sizes.values())))
@@ -105,14 +108,31 @@ def within_groups(
 def crowded_sizes(rows: DataFrame, key: str) -> dict[object, float]:
     """The estimated size of each group with more rows than a slice and half a task's share.
 
-    So there are at most twice as many of them as shuffle partitions.
+    So there are at most twice as many of them as tasks.
+    """
+    return _spread(rows, key)[1]
+
+
+def _spread(rows: DataFrame, key: str) -> tuple[int, dict[object, float]]:
+    """Over how many tasks to spread the groups, and the ``crowded_sizes``, from one sample.
+
+    A large table gets the session's shuffle partitions, or more where those would be overfull.
     """
-    slice_rows, tasks = SLICE_ROWS.of(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    slice_rows = SLICE_ROWS.of(spark)
     share = min(1.0, PROBE_ROWS / slice_rows)
-    sizes = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    half_a_task = sizes.agg(F.sum("count") / (2 * tasks)).scalar()
-    crowded = sizes.where(F.col("count") > F.greatest(F.lit(slice_rows * share), half_a_task))
-    return {value: seen / share for value, seen in crowded.collect()}
+    seen = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    size = F.col("count") / share
+    total = F.coalesce(F.sum("count"), F.lit(0)) / share
+    needed = F.least(F.ceil(total / TASK_ROWS.of(spark)), F.lit(MAX_SLICES))
+    tasks = F.greatest(needed, F.lit(shuffle_partitions(spark)))
+    half_a_task = seen.agg(total / (2 * tasks)).scalar()
+    is_crowded = size > F.greatest(F.lit(slice_rows), half_a_task)
+    marked = seen.withColumn("crowded", F.when(is_crowded, F.struct(key, size)))
+    # A small table is not worth more tasks than it has slices.
+    used = F.greatest(needed, F.least(tasks, F.ceil(total / slice_rows)), F.lit(1))
+    count, crowded = marked.agg(used, F.collect_list("crowded")).first()
+    return count, dict(crowded)
 
 
 def _folded(

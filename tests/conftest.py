@@ -47,6 +47,20 @@ def as_if_huge(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def set_limit(spark):
+    """Give size limits other values until the test ends."""
+    names = []
+
+    def change(limit, value):
+        names.append(limit.name)
+        spark.conf.set(limit.name, value)
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic system of about 24,000 trips."""
