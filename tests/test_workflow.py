@@ -1,5 +1,6 @@
 """Running all jobs, stopping and resuming them, from Python and from the command line."""
 
+import csv
 import re
 from datetime import date
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 
 from spokewise import catalog, cli
 from spokewise.plans import export, workflow
+from spokewise.session import CSV_FILE_ROWS
 from spokewise.sources.outputs import current_outputs, find_outputs
 from tests import tables
 from tests.compare import assert_same_rows
@@ -116,6 +118,26 @@ def test_an_export_is_whole_or_absent(spark, command, tmp_path, output_dir, monk
     assert ages == {str(date.today().year - 1990)}
 
 
+def records_per_file(folder):
+    counts = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            counts.append(len(list(csv.DictReader(file))))
+    return sorted(counts)
+
+
+def test_a_long_table_is_exported_in_short_files(spark, set_limit, data_dir, output_dir, tmp_path):
+    workflow.run_all_jobs(spark, data_dir, output_dir)
+    set_limit(CSV_FILE_ROWS, 2)
+    contents = export.export_current_outputs(spark, output_dir, tmp_path / "handover").collect()
+    assert ("bike_sharing_readable.csv", SEASONALITY, 3) in contents
+    exported = tmp_path / "handover" / "bike_sharing_readable.csv"
+    assert records_per_file(exported) == [1, 2]
+    stored = current_outputs(spark, output_dir / SEASONALITY).path("readable_trips")
+    rows = [row.items() for row in tables.read_csv(stored)]
+    assert_same_rows([row.items() for row in tables.read_csv(exported)], rows)
+
+
 def test_other_years_can_be_combined(spark, command, tmp_path, output_dir):
     assert command("run", "--jobs", CONSOLIDATION, "--years", "2026") == cli.BAD_INPUT
     tables.write_csv(tmp_path / "in" / "2026" / "202601-rides.csv", [tables.ride("later")])
