@@ -138,6 +138,20 @@ def test_a_long_table_is_exported_in_short_files(spark, set_limit, data_dir, out
     assert_same_rows([row.items() for row in tables.read_csv(exported)], rows)
 
 
+def test_what_one_task_wrote_is_counted_by_many(spark, set_limit, tmp_path, output_dir):
+    set_limit(CSV_FILE_ROWS, 2)
+    names = [f'Quay,\n"{number}"' for number in range(5)]
+    trips = [tables.trip(from_station_name=name) for name in names]
+    archive = tables.write(tmp_path / "in", trips=trips)
+    counts = workflow.run_all_jobs(spark, archive, output_dir, [SEASONALITY]).collect()
+    assert ("readable_trips", SEASONALITY, 5) in counts
+    outputs = current_outputs(spark, output_dir / SEASONALITY)
+    assert records_per_file(outputs.path("readable_trips")) == [1, 2, 2]
+    assert outputs.read("readable_trips").rdd.getNumPartitions() > 1
+    assert_same_rows(outputs.read("readable_trips").select("from_station_name"), zip(names))
+    assert records_per_file(outputs.path("hourly_analysis")) == [4]
+
+
 def test_other_years_can_be_combined(spark, command, tmp_path, output_dir):
     assert command("run", "--jobs", CONSOLIDATION, "--years", "2026") == cli.BAD_INPUT
     tables.write_csv(tmp_path / "in" / "2026" / "202601-rides.csv", [tables.ride("later")])
