station_stock_allocation: shuffle the events once

Symptom: The query shuffled almost four times the bytes of the trips it read.
Evidence: Daily levels took three shuffles, by instant, hour and date (68, 93 and 48 MB on 2.4 million trips), and totalling by instant merged only 1% of the events.
Fix: A station's date is now sorted whole after one shuffle of the bare events. Only dates that would crowd a task still go by instant and hour; a narrow extra scan finds them. station_dock_pressure shares this step and was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 278 s, shuffle 1.94 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 443 MB; at 6 GB of input CPU 1492 -> 868 s, shuffle 10.33 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 5.54 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 705 -> 639 MB; with hot keys, at 1 GB of input CPU 387 -> 248 s, shuffle 1.88 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 445 MB.

@@ -9,30 +9,25 @@ from spokewise.functions import calendar, named
 from spokewise.functions.numbers import clamped
 from spokewise.operators.stations import flow_measures, net_arrivals, time_at_station, trip_ends
 from spokewise.scaling.joins import broadcast_if_small
+from spokewise.scaling.measures import Measures
+from spokewise.scaling.ordered import crowded_sizes
 
 
 def daily_levels(trips: DataFrame) -> DataFrame:
     """Per station and ``day``: its departures, and the ``lowest`` and ``highest`` level it reaches.
 
     The level is arrivals minus departures since midnight, so it starts at 0. Events of one instant
-    count together. Each hour is followed on its own and then raised by its opening level, so no
-    task sorts more than an hour of even the busiest station.
+    count together. A station's date is sorted whole, after one shuffle, unless it would crowd a
+    task. Its size is estimated, but that only chooses between two ways to the same result.
     """
-    events = trip_ends(trips).withColumn("time", time_at_station())
-    instants = flow_measures().total(events, "station_id", "time")
-    day, hour = ["station_id", "day"], ["station_id", "day", "hour"]
-    timed = instants.withColumns({"day": calendar.date_of("time"), "hour": F.hour("time")})
-    level = F.sum(net_arrivals()).over(Window.partitionBy(*hour).orderBy("time"))
-    departures = F.sum("departures").alias("departures")
-    course = named(change=F.sum(net_arrivals()), low=F.min("level"), high=F.max("level"))
-    hours = timed.withColumn("level", level).groupBy(*hour).agg(departures, *course)
-
-    opening = F.sum("change").over(Window.partitionBy(*day).orderBy("hour")) - F.col("change")
-    extremes = named(
-        lowest=F.least(F.min(F.col("opening") + F.col("low")), F.lit(0)),
-        highest=F.greatest(F.max(F.col("opening") + F.col("high")), F.lit(0)),
-    )
-    return hours.withColumn("opening", opening).groupBy(*day).agg(departures, *extremes)
+    events = trip_ends(trips).select("station_id", "departs", time_at_station().alias("time"))
+    station_day = F.xxhash64("station_id", calendar.date_of("time"))
+    crowded = crowded_sizes(events.withColumn("station_day", station_day), "station_day")
+    if not crowded:
+        return _levels_by_day(events)
+    is_crowded = station_day.isin(list(crowded))
+    ordinary = _levels_by_day(events.where(~is_crowded))
+    return ordinary.unionByName(_levels_by_hour(events.where(is_crowded)))
 
 
 def dock_pressure(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -83,3 +78,38 @@ def allocate_fleet(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
     planned = given.withColumn("bikes", stock)
     return planned.groupBy("year_month", "station_id", "docks", "fleet").agg(*outcome)
+
+
+def _levels_by_day(events: DataFrame) -> DataFrame:
+    """``daily_levels`` from one shuffle of the bare events."""
+    day, date = ["station_id", "day"], calendar.date_of("time")
+    dated = events.repartition("station_id", date).withColumn("day", date)
+    # The window's frame takes in all events of the current instant.
+    level = F.sum(net_arrivals()).over(Window.partitionBy(*day).orderBy("time"))
+    course = flow_measures().of_each(dated).withColumn("level", level)
+    measures = flow_measures() | Measures(
+        lowest=(F.min, F.least("level", F.lit(0))), highest=(F.max, F.greatest("level", F.lit(0)))
+    )
+    return measures.total(course, *day).drop("arrivals")
+
+
+def _levels_by_hour(events: DataFrame) -> DataFrame:
+    """``daily_levels`` for dates of any size.
+
+    Instants are totalled before they are shuffled. Each hour is followed on its own and then raised
+    by its opening level, so no task sorts more than an hour of even the busiest station.
+    """
+    instants = flow_measures().total(events, "station_id", "time")
+    day, hour = ["station_id", "day"], ["station_id", "day", "hour"]
+    timed = instants.withColumns({"day": calendar.date_of("time"), "hour": F.hour("time")})
+    level = F.sum(net_arrivals()).over(Window.partitionBy(*hour).orderBy("time"))
+    departures = F.sum("departures").alias("departures")
+    course = named(change=F.sum(net_arrivals()), low=F.min("level"), high=F.max("level"))
+    hours = timed.withColumn("level", level).groupBy(*hour).agg(departures, *course)
+
+    opening = F.sum("change").over(Window.partitionBy(*day).orderBy("hour")) - F.col("change")
+    extremes = named(
+        lowest=F.least(F.min(F.col("opening") + F.col("low")), F.lit(0)),
+        highest=F.greatest(F.max(F.col("opening") + F.col("high")), F.lit(0)),
+    )
+    return hours.withColumn("opening", opening).groupBy(*day).agg(departures, *extremes)
