@@ -1,14 +1,18 @@
 """Immutable snapshots of texts already seen, stored so that a new batch reads little of them.
 
-A snapshot is divided into buckets by digest. Each bucket has a binary fuse filter and a Parquet
-folder of exact texts, which is opened only if an incoming digest passes the filter. Even then just
-its digests and the small row groups with a match are read, and the history is never shuffled.
+A snapshot's digests are divided into buckets. Each bucket has a binary fuse filter and an index,
+which is opened only if an incoming digest passes the filter. The index names the Parquet file that
+holds the exact text, so texts are stored without a shuffle. Of such a file just the digests and the
+small row groups with a match are read, and the history is never shuffled.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +24,16 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.fuse_filter import CELL, FuseFilter
 from spokewise.llm.storage import locate
-from spokewise.llm.tasks import Batches, Columns, grouped, in_tasks
+from spokewise.llm.tasks import Batches, Columns, as_rows, grouped, in_tasks
 from spokewise.session import shuffle_partitions
 from spokewise.sources.outputs import Outputs, current_outputs
 
 MAX_BUCKET_BYTES = 256 << 20
 ROW_GROUP_BYTES = 1 << 20
 ENTRY_COLUMNS = ["digest", "text", "keep_id"]
+_ENTRY_SCHEMA = "digest binary, text string, keep_id long"
+_INDEX_SCHEMA = "digest binary, file string"
+_TEXTS = "texts/indexed"
 
 
 class Snapshot:
@@ -45,8 +52,15 @@ class Snapshot:
         wanted = _hashed(digests.select("digest"), self._outputs.details["buckets"])
         # Ranges spread a large batch over all tasks even if the snapshot has only a few buckets.
         wanted = wanted.repartitionByRange(tasks, "bucket", "key").sortWithinPartitions("bucket")
-        schema = "digest binary, text string, keep_id long"
-        return in_tasks(wanted, _screened, schema, folder=self._outputs.folder.address())
+        folder = self._outputs.folder.address()
+        look_up = partial(in_tasks, wanted, _screened, folder=folder)
+        if "index" not in self._outputs.datasets:
+            # Snapshots of earlier versions hold the texts themselves in their buckets.
+            return look_up(_ENTRY_SCHEMA, table="texts", columns=ENTRY_COLUMNS)
+        places = look_up(_INDEX_SCHEMA, table="index", columns=["digest", "file"])
+        # The tasks are counted here, since adaptive execution cannot see the texts behind the rows.
+        places = places.repartition(tasks, "file").sortWithinPartitions("file")
+        return in_tasks(places, _fetched, _ENTRY_SCHEMA, folder=folder)
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -54,15 +68,18 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def write_buckets(outputs: Outputs, entries: DataFrame, size: int) -> None:
-    """Store entries of about ``size`` bytes with their filters."""
+    """Store entries of about ``size`` bytes with their buckets' indexes and filters."""
     spark = outputs.spark
     parallel = min(shuffle_partitions(spark), size // ROW_GROUP_BYTES + 1)
     buckets = outputs.details["buckets"] = max(math.ceil(size / MAX_BUCKET_BYTES), parallel)
 
-    texts = _hashed(entries, buckets).repartitionById(buckets, "bucket")
-    writer = texts.write.option("parquet.block.size", ROW_GROUP_BYTES)
-    writer.parquet(outputs.path("texts"), partitionBy="bucket", compression="zstd")
-    keys = spark.read.schema(texts.schema).parquet(outputs.path("texts")).select("bucket", "key")
+    writer = entries.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.parquet(outputs.path(_TEXTS), compression="zstd")
+    texts = spark.read.schema(entries.schema).parquet(outputs.path(_TEXTS))
+    places = texts.select("digest", F.col("_metadata.file_name").alias("file"))
+    index = _hashed(places, buckets).drop("key").repartitionById(buckets, "bucket")
+    outputs.write_parquet("index", index, ["bucket"])
+    keys = _hashed(outputs.read("index"), buckets).select("bucket", "key")
     keys = keys.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
     filters = in_tasks(keys, _filters, "bucket int, seed int, segment_length int, cells binary")
     outputs.write_parquet("filters", filters, ["bucket"])
@@ -85,7 +102,7 @@ def _filters(batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _screened(batches: Batches, folder: str) -> Iterator[Columns]:
+def _screened(batches: Batches, folder: str, table: str, columns: list[str]) -> Iterator[Columns]:
     for bucket, members in grouped(batches, "bucket"):
         fuse = _read_filter(f"{folder}/filters/bucket={bucket}")
         if fuse is None:
@@ -94,17 +111,27 @@ def _screened(batches: Batches, folder: str) -> Iterator[Columns]:
             [batch["digest"].filter(fuse.may_contain(batch["key"].to_numpy())) for batch in members]
         )
         if len(positives):
-            for file in _parquet_files(f"{folder}/texts/bucket={bucket}"):
-                yield from _entries_under(positives, file)
+            for file in _parquet_files(f"{folder}/{table}/bucket={bucket}"):
+                yield from _entries_under(positives, file, columns)
 
 
-def _entries_under(digests: pa.Array, file: pq.ParquetFile) -> Iterator[Columns]:
+def _fetched(batches: Batches, folder: str) -> Iterator[Columns]:
+    system, path = locate(f"{folder}/{_TEXTS}")
+    for name, places in itertools.groupby(as_rows(batches), itemgetter("file")):
+        digests = pa.array([place["digest"] for place in places], pa.binary())
+        with pq.ParquetFile(f"{path}/{name}", filesystem=system, pre_buffer=True) as file:
+            yield from _entries_under(digests, file, ENTRY_COLUMNS)
+
+
+def _entries_under(
+    digests: pa.Array, file: pq.ParquetFile, columns: list[str]
+) -> Iterator[Columns]:
     is_wanted = pc.is_in(file.read(["digest"], use_threads=False)["digest"], digests).to_numpy()
     sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
     for group, wanted in enumerate(np.split(is_wanted, np.cumsum(sizes)[:-1])):
         if wanted.any():
-            found = file.read_row_group(group, ENTRY_COLUMNS, use_threads=False).filter(wanted)
-            yield {name: found[name].combine_chunks() for name in ENTRY_COLUMNS}
+            found = file.read_row_group(group, columns, use_threads=False).filter(wanted)
+            yield {name: found[name].combine_chunks() for name in columns}
 
 
 def _read_filter(address: str) -> FuseFilter | None:
