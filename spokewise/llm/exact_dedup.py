exact_duplicates: join copies to their groups by digest

Symptom: Texts that might be copies were shuffled to compare their bytes, and then again to learn the outcome.
Evidence: On 0.51 GB of documents, the join on digest and text moved 85 of the query's 198 shuffled MB.
Fix: Once the byte check has found one text under each digest, rows are counted and joined by digest alone. A batch with different texts under one digest still joins on the text. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 401 -> 419 s, shuffle 0.86 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 135 -> 103 MB; at 6 GB of input CPU 1360 -> 1096 s, shuffle 9.09 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 22.61 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 170 -> 76 MB; with hot keys, at 0.6 GB of input CPU 378 -> 375 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -117,8 +117,12 @@ def _byte_checked_groups(suspects: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _decisions(unique: DataFrame, suspects: DataFrame, groups: DataFrame) -> DataFrame:
     kept = F.col("is_new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    checked = join_salted(suspects.drop("keep_id"), groups, ["digest", "text"], ["doc_id"])
-    checked = checked.groupBy("doc_id", "keep_id", kept.alias("kept"), "digest")
-    return checked.agg(F.count("*").alias("rows")).union(
-        unique.select("doc_id", "keep_id", F.lit(True), "digest", F.lit(1))
-    )
+    decision, rows = ["doc_id", "keep_id", kept.alias("kept"), "digest"], F.count("*").alias("rows")
+    if groups.groupBy("digest").count().where("count > 1").isEmpty():
+        # The byte check found one text under each digest, so the texts need not be shuffled again.
+        counted = suspects.groupBy("doc_id", "digest").agg(rows)
+        checked = join_salted(counted, groups, ["digest"], ["doc_id"]).select(*decision, "rows")
+    else:
+        matched = join_salted(suspects.drop("keep_id"), groups, ["digest", "text"], ["doc_id"])
+        checked = matched.groupBy(*decision).agg(rows)
+    return checked.union(unique.select("doc_id", "keep_id", F.lit(True), "digest", F.lit(1)))
