station_stock_allocation: plan dates of equal need as one row

Symptom: Every date of every station was shuffled to its month's task, although most of them offer no bike to hand out.
Evidence: On 2.4 million trips that shuffle moved 784,788 rows (8.3 MB), which hold only 173,428 different needs by station and month.
Fix: The window that ranks a station's needs keeps one row per need with its number of dates, and the shortfall is weighted by that number. No stage, sort or broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 278 s, shuffle 1.94 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 443 MB; at 6 GB of input CPU 1492 -> 868 s, shuffle 10.33 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 5.54 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 705 -> 639 MB; with hot keys, at 1 GB of input CPU 387 -> 248 s, shuffle 1.88 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 445 MB.

@@ -59,12 +59,7 @@ def allocate_fleet(trips: DataFrame, stations: DataFrame) -> DataFrame:
     month = calendar.month_key("starttime").alias("year_month")
     fleets = trips.groupBy(month).agg(F.count_distinct("bikeid").alias("fleet"))
 
-    # The bikes between a station's g-th highest need and the next one all gain g.
-    by_need = Window.partitionBy("year_month", "station_id").orderBy(F.desc("need"))
-    useful = F.least("need", "docks")
-    lots = needs.withColumns(
-        {"gain": F.row_number().over(by_need), "lot": useful - F.lead(useful, 1, 0).over(by_need)}
-    )
+    lots = _lots(needs)
     # A month has at most one lot per listed station and date, however many trips there are.
     ahead = Window.partitionBy("year_month").orderBy(F.desc("gain"), "station_id")
     left = F.col("fleet") - (F.sum("lot").over(ahead) - F.col("lot"))
@@ -74,12 +69,32 @@ def allocate_fleet(trips: DataFrame, stations: DataFrame) -> DataFrame:
     outcome = named(
         peak_need=F.max("need"),
         bikes=F.max("bikes"),
-        shortfall=F.sum(F.greatest(F.col("need") - F.col("bikes"), F.lit(0))),
+        shortfall=F.sum(F.col("dates") * F.greatest(F.col("need") - F.col("bikes"), F.lit(0))),
     )
     planned = given.withColumn("bikes", stock)
     return planned.groupBy("year_month", "station_id", "docks", "fleet").agg(*outcome)
 
 
+def _lots(needs: DataFrame) -> DataFrame:
+    """One row per different need of a station's month, with the number of ``dates`` that have it.
+
+    The bikes between the g-th highest need and the next one are a ``lot``, and all ``gain`` g.
+    No bike lies between equal needs, so the last of them can stand for all.
+    """
+    by_need = Window.partitionBy("year_month", "station_id").orderBy(F.desc("need"), "docks")
+    place, useful = F.row_number().over(by_need), F.least("need", "docks")
+    ranked = needs.withColumns(
+        {
+            "gain": place,
+            "lot": useful - F.lead(useful, 1, 0).over(by_need),
+            "dates": place - F.rank().over(by_need) + 1,
+            # The count's frame takes in all dates of the current need.
+            "is_last": place == F.count("*").over(by_need),
+        }
+    )
+    return ranked.where("is_last").drop("is_last")
+
+
 def _levels_by_day(events: DataFrame) -> DataFrame:
     """``daily_levels`` from one shuffle of the bare events."""
     day, date = ["station_id", "day"], calendar.date_of("time")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def counted_work(spark):
-    """The ``rows_read`` and ``shuffled_bytes`` of the block's jobs, filled in when it ends."""
+    """The block's ``rows_read``, ``shuffled_bytes`` and ``shuffled_rows``, known once it ends."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,3 +22,4 @@ def counted_work(spark):
     stages = list(map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers)))
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
