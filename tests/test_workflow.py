@@ -11,9 +11,11 @@ from spokewise import catalog, cli
 from spokewise.plans import export, workflow
 from spokewise.session import CSV_FILE_ROWS
 from spokewise.sources.outputs import current_outputs, find_outputs
+from spokewise.sources.tables import read_trips
 from tests import tables
 from tests.compare import assert_same_rows
 from tests.failures import files_in, stopped_at_commit
+from tests.work import counted_work
 
 CONSOLIDATION, SEASONALITY, ECONOMICS = workflow.JOBS
 
@@ -61,6 +63,13 @@ def test_a_stopped_run_redoes_only_what_is_unfinished(spark, data_dir, output_di
     assert files_in(output_dir) == everything
 
 
+def test_a_run_lists_the_archive_once_for_both_of_its_jobs(spark, data_dir, output_dir):
+    workflow.run_all_jobs(spark, data_dir, output_dir, [SEASONALITY, ECONOMICS])
+    with counted_work(spark) as work:
+        workflow.run_all_jobs(spark, data_dir, output_dir, [SEASONALITY, ECONOMICS])
+    assert work.rows_read == len(read_trips(spark, data_dir).inputFiles())
+
+
 def test_a_new_monthly_file_makes_consolidation_due(spark, command, tmp_path, output_dir, capsys):
     assert command("run", "--jobs", CONSOLIDATION) == 0
     replaced = current_outputs(spark, output_dir / CONSOLIDATION).folder.path
